@@ -11,21 +11,21 @@ from stellate.functions.columns import (
 from stellate.functions.scalars import (
     MONTH_NAMES,
     cast_columns,
-    exact_mean,
+    exact_decimal,
     fill_null,
     lowercase_values,
     map_values,
     month_number,
     replace_whole,
     round_half_even,
-    scaled_long,
+    mean_of_sum,
     strict_int,
     truncate_to_int,
 )
 
 __all__ = [
-    "MONTH_NAMES", "cast_columns", "drop_columns", "exact_mean", "fill_null", "lowercase_columns",
+    "MONTH_NAMES", "cast_columns", "drop_columns", "exact_decimal", "fill_null", "lowercase_columns",
     "lowercase_values", "map_values", "month_number", "rename_by_position", "replace_whole",
-    "require_columns", "round_half_even", "scaled_long", "select_columns", "strict_int",
+    "require_columns", "round_half_even", "mean_of_sum", "select_columns", "strict_int",
     "truncate_to_int", "union_by_name",
 ]

@@ -88,17 +88,17 @@ def truncate_to_int(c: str | Column) -> Column:
     return _col(c).cast("int")
 
 
-def scaled_long(c: str | Column, decimals: int = 1) -> Column:
-    """A reading recorded to ``decimals`` places as an exact whole number of units."""
-    return F.round(_col(c) * F.lit(10**decimals)).cast("long")
+def exact_decimal(c: str | Column, scale: int = 6) -> Column:
+    """A reading as an exact decimal with ``scale`` places, for order-independent sums."""
+    return _col(c).cast(f"decimal({18 + scale},{scale})")
 
 
-def exact_mean(units_sum: str | Column, count: str | Column, decimals: int = 1) -> Column:
-    """Mean of readings summed as whole units; the nearest double of the exact average.
+def mean_of_sum(total: str | Column, count: str | Column) -> Column:
+    """Mean from an exact decimal sum and a count; null when the count is zero.
 
-    Summing whole units is exact and independent of the order of summation, and one IEEE
-    division then rounds correctly.  An exact half therefore stays an exact half, which
-    makes a later round-half-even decide ties on the true average.
+    The sum does not depend on the order of summation, and an exact half stays an exact
+    half through the division, so a later round-half-even decides ties on the true
+    average rather than on a floating-point approximation.
     """
     n = _col(count)
-    return F.when(n > 0, _col(units_sum).cast("double") / (n * F.lit(10**decimals)).cast("double"))
+    return F.when(n > 0, _col(total).cast("double") / n.cast("double"))

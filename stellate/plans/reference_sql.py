@@ -3,7 +3,7 @@
 Each constant is one statement over the raw tables registered as views under their own
 names (``incident_reports``, ``weather_hourly``, ``climate_export_lines``).  The shared
 ``WITH`` parts spell out the cleaning and the daily rollup once.  Means are computed from
-whole tenths exactly as the jobs do, so both sides give the same doubles.
+exact decimal sums as the jobs do, so both sides give the same doubles.
 """
 
 _MONTH_CASE = """CASE lower({c})
@@ -40,8 +40,8 @@ FIRST_HOURS_CTE = """hours AS (
     FROM weather_hourly) WHERE rn = 1
 )"""
 
-_EXACT_MEAN = ("CASE WHEN count(temp_c) > 0 THEN CAST(sum(CAST(round(temp_c * 10) AS BIGINT)) AS DOUBLE)"
-               " / CAST(10 * count(temp_c) AS DOUBLE) END")
+_EXACT_MEAN = ("CASE WHEN count(temp_c) > 0 THEN CAST(sum(CAST(temp_c AS DECIMAL(24, 6))) AS DOUBLE)"
+               " / CAST(count(temp_c) AS DOUBLE) END")
 
 DAILY_WEATHER_CTE = FIRST_HOURS_CTE + """,
 daily AS (

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stellate.functions import exact_mean, fill_null, require_columns, scaled_long
+from stellate.functions import exact_decimal, fill_null, mean_of_sum, require_columns
 from stellate.operators import fill_gaps_nearest, keep_first, mark_first
 
 FILE_ORDER = ("source_file", "line_number")
@@ -43,9 +43,6 @@ FILL_DISTANCE = 8
 
 DAILY_COLUMNS = ("year", "month", "day", "temperature_mean", "temperature_min", "temperature_max", "weather")
 
-# Decimal places the temperatures are recorded to.
-TEMPERATURE_DECIMALS = 1
-
 
 def dedup_hourly_readings(raw: DataFrame) -> DataFrame:
     """The first line in file order for every station hour, with all columns."""
@@ -62,11 +59,11 @@ def daily_rollup(
 
     The label is lower-cased, a missing one counts as ``null_label``, and "greatest" is
     binary string order, not the commonest label.  The mean is the exact average of the
-    readings (summed as whole tenths), so rounding it later decides ties correctly.
+    readings (summed as exact decimals), so rounding it later decides ties correctly.
     """
     label = fill_null(F.lower("weather"), null_label)
     aggs = [
-        F.sum(scaled_long("temp_c", TEMPERATURE_DECIMALS)).alias("_units"),
+        F.sum(exact_decimal("temp_c")).alias("_units"),
         F.count("temp_c").alias("_n"),
         F.min("temp_c").alias("temperature_min"),
         F.max("temp_c").alias("temperature_max"),
@@ -78,7 +75,7 @@ def daily_rollup(
     return daily.select(
         *[F.col(k).cast("int").alias(k) if k in DAY_KEY else F.col(k) for k in keys],
         *(["readings"] if with_count else []),
-        exact_mean("_units", "_n", TEMPERATURE_DECIMALS).alias("temperature_mean"),
+        mean_of_sum("_units", "_n").alias("temperature_mean"),
         "temperature_min",
         "temperature_max",
         "weather",
