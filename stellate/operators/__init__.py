@@ -12,7 +12,16 @@ from stellate.operators.constraints import (
     restrict_delete,
 )
 from stellate.operators.dedup import first_of_each, keep_first, mark_first
-from stellate.operators.keys import dense_number, row_index, surrogate_keys, surrogate_keys_first_seen
+from stellate.operators.keys import (
+    Numbered,
+    dense_number,
+    dense_number_counted,
+    row_index,
+    surrogate_keys,
+    surrogate_keys_counted,
+    surrogate_keys_first_seen,
+    surrogate_keys_first_seen_counted,
+)
 from stellate.operators.relational import (
     bounded_broadcast,
     distinct_first_seen,
@@ -25,7 +34,8 @@ from stellate.operators.relational import (
 from stellate.operators.series import fill_gaps_nearest
 
 __all__ = [
-    "DeleteRestricted", "ForeignKey", "PrimaryKey", "bounded_broadcast", "cascade_delete",
+    "DeleteRestricted", "ForeignKey", "Numbered", "dense_number_counted", "surrogate_keys_counted",
+    "surrogate_keys_first_seen_counted", "PrimaryKey", "bounded_broadcast", "cascade_delete",
     "dense_number", "distinct_first_seen", "fill_gaps_nearest", "first_of_each", "keep_first",
     "mark_first", "null_safe_join", "orphan_count", "orphans", "partition_count",
     "primary_key_groups", "primary_key_violation_count", "restrict_delete", "row_index",

@@ -3,9 +3,9 @@
 A global ``row_number()`` window moves all rows into one task.  ``dense_number`` instead
 range-partitions the rows by the order columns, sorts each partition, and tags each row
 with ``monotonically_increasing_id`` (partition id in the high bits, position in the low
-bits).  That result is checkpointed, so the sampled range boundaries and the positions
-are fixed; then the per-partition row counts (one row per partition, a proven small
-table) give each partition its offset.  Keys are therefore 1..N without gaps, in order,
+bits).  That result is written once to the shared checkpoint folder, so the sampled range
+boundaries and the positions are fixed; then the per-partition row counts (one number per
+partition, a bounded list) give each partition its offset.  Keys are therefore 1..N without gaps, in order,
 and independent of how the input was partitioned.
 """
 
@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stellate.session import checkpoint_root
+from stellate.session import materialize
 
 _POSITION_BITS = 33
 
@@ -25,41 +25,67 @@ def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def dense_number(
+class Numbered:
+    """A numbered DataFrame and its exact row count (known from the numbering itself)."""
+
+    def __init__(self, df: DataFrame, rows: int):
+        self.df = df
+        self.rows = rows
+
+
+def dense_number_counted(
     df: DataFrame,
     order_by: Sequence[str | Column],
     name: str,
     start: int = 1,
     partitions: int | None = None,
-) -> DataFrame:
-    """Add ``name`` = start, start+1, ... following ``order_by`` over all rows of ``df``.
+) -> Numbered:
+    """``dense_number`` that also returns how many rows were numbered.
 
-    ``order_by`` should order the rows totally; rows that tie get consecutive numbers in
-    an unspecified order.  The output keeps every input column.
+    The per-partition row counts (one number per range partition, a bounded list) are
+    the only thing brought to the driver; each partition's offset is then a literal, so
+    numbering needs no join.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = max(1, partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
     order = _cols(order_by)
-    tagged = (
-        df.repartitionByRange(max(1, n_parts), *order)
+    tagged = materialize(
+        df.repartitionByRange(n_parts, *order)
         .sortWithinPartitions(*order)
-        .withColumn("_dense_tag", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_dense_tag", F.monotonically_increasing_id()),
+        "dense-keys",
     )
     part = F.shiftright(F.col("_dense_tag"), _POSITION_BITS)
     pos = F.col("_dense_tag").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    counts = tagged.groupBy(part.alias("_dense_part")).agg(F.count(F.lit(1)).alias("_dense_rows"))
-    before = Window.orderBy("_dense_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_dense_part", F.coalesce(F.sum("_dense_rows").over(before), F.lit(0)).alias("_dense_offset")
-    )
-    return (
-        tagged.withColumn("_dense_part", part)
-        .join(F.broadcast(offsets), "_dense_part")
-        .withColumn(name, F.col("_dense_offset") + pos + F.lit(start))
-        .drop("_dense_tag", "_dense_part", "_dense_offset")
-    )
+    counts = dict(tagged.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, total = {}, 0
+    for p in sorted(counts):
+        offsets[p] = total
+        total += counts[p]
+    if offsets:
+        pairs = []
+        for p, off in offsets.items():
+            pairs += [F.lit(p), F.lit(off)]
+        offset = F.element_at(F.create_map(*pairs), part)
+    else:
+        offset = F.lit(0)
+    numbered = tagged.withColumn(name, (offset + pos + F.lit(start)).cast("long")).drop("_dense_tag")
+    return Numbered(numbered, total)
+
+
+def dense_number(
+    df: DataFrame,
+    order_by: Sequence[str | Column],
+    name: str,
+    start: int = 1,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = start, start+1, ... following ``order_by`` over all rows of ``df``.
+
+    ``order_by`` should order the rows totally; rows that tie get consecutive numbers in
+    an unspecified order.  The output keeps every input column.
+    """
+    return dense_number_counted(df, order_by, name, start, partitions).df
 
 
 def surrogate_keys(
@@ -73,9 +99,19 @@ def surrogate_keys(
     ``order_by`` may give another total order over the natural key columns (for example
     ``asc_nulls_last``); by default the key columns ascending.
     """
+    return surrogate_keys_counted(df, natural_key, name, order_by).df
+
+
+def surrogate_keys_counted(
+    df: DataFrame,
+    natural_key: Sequence[str],
+    name: str,
+    order_by: Sequence[str | Column] | None = None,
+) -> Numbered:
+    """``surrogate_keys`` with the number of keys."""
     distinct = df.select(*natural_key).distinct()
-    numbered = dense_number(distinct, order_by or list(natural_key), name)
-    return numbered.select(name, *natural_key)
+    numbered = dense_number_counted(distinct, order_by or list(natural_key), name)
+    return Numbered(numbered.df.select(name, *natural_key), numbered.rows)
 
 
 def surrogate_keys_first_seen(
@@ -86,10 +122,17 @@ def surrogate_keys_first_seen(
     The first appearance is a grouped minimum (partially aggregated before the shuffle);
     the natural key breaks ties between keys first seen on the same position.
     """
+    return surrogate_keys_first_seen_counted(df, natural_key, order_by, name).df
+
+
+def surrogate_keys_first_seen_counted(
+    df: DataFrame, natural_key: Sequence[str], order_by: Sequence[str], name: str
+) -> Numbered:
+    """``surrogate_keys_first_seen`` with the number of keys."""
     firsts = df.groupBy(*natural_key).agg(F.min(F.struct(*[F.col(c) for c in order_by])).alias("_first_seen"))
     order = [F.col(f"_first_seen.{c}") for c in order_by] + [F.col(c) for c in natural_key]
-    numbered = dense_number(firsts, order, name)
-    return numbered.select(name, *natural_key)
+    numbered = dense_number_counted(firsts, order, name)
+    return Numbered(numbered.df.select(name, *natural_key), numbered.rows)
 
 
 def row_index(df: DataFrame, order_by: Sequence[str | Column], name: str = "index") -> DataFrame:

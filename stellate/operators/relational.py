@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stellate.operators.keys import dense_number
-from stellate.session import checkpoint_root
+from stellate.session import materialize as _materialize
 
 # Largest number of rows a lookup side may have to be broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -21,15 +21,13 @@ def _cols(cols: Sequence[str | Column]) -> list[Column]:
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, materialize: bool = True) -> DataFrame:
     """Mark a lookup side for broadcast only if it is proven small enough.
 
-    The side is checkpointed (so it is computed once and survives executor loss; skip
-    with ``materialize=False`` for a side that is already stored) and counted; above
+    The side is written once to the shared checkpoint folder (so it is computed once and
+    survives executor loss; skip with ``materialize=False`` for a side that is already
+    stored) and counted; above
     ``max_rows`` it is returned unmarked and Spark falls back to a shuffle join.  Size
     estimates of aggregated plans are unreliable, so the count is the check.
     """
-    side = df
-    if materialize:
-        checkpoint_root(df.sparkSession)
-        side = df.checkpoint(eager=True)
+    side = _materialize(df, "lookup") if materialize else df
     if side.count() <= max_rows:
         return F.broadcast(side)
     return side

@@ -33,6 +33,7 @@ from stellate.plans.warehouse import (
     WIDE_COLUMNS,
     WarehouseFrames,
 )
+from stellate.session import run_concurrently
 from stellate.sources.store import TableStore, Transaction
 
 CONSTRAINT_SCHEMA = StructType([
@@ -94,8 +95,11 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def table_report(spark: SparkSession, tables: Mapping[str, DataFrame]) -> list[tuple]:
     """Rows of ``REPORT_SCHEMA`` for the given tables (a few rows, collected)."""
-    counts = {r.table_name: r.row_count for r in row_counts(tables).collect()}
-    checks = constraint_checks(tables).collect()
+    count_rows, checks = run_concurrently([
+        lambda: row_counts(tables).collect(),
+        lambda: constraint_checks(tables).collect(),
+    ])
+    counts = {r.table_name: r.row_count for r in count_rows}
     pk = {n: 0 for n in tables}
     fk = {n: 0 for n in tables}
     for r in checks:
@@ -128,9 +132,11 @@ def build_warehouse(
             return written[name]
 
         frames = WarehouseFrames(incidents, weather, smoothed=smoothed, materialize=materialize)
-        for name, df in frames.tables().items():
-            if name not in written:
-                materialize(name, df)
+        # The four key maps are independent; number them side by side, then write every
+        # table that is not yet stored, also side by side.
+        frames.prepare_keys()
+        pending = [(name, df) for name, df in frames.tables().items() if name not in written]
+        run_concurrently([lambda n=name, d=df: materialize(n, d) for name, df in pending])
         for name in STAGING_TABLES:
             tx.drop(name)
         stored = {name: tx.read(name) for name in STORED_TABLES}

@@ -24,12 +24,14 @@ from stellate.functions import (
     truncate_to_int,
 )
 from stellate.operators import (
+    ForeignKey,
+    Numbered,
+    PrimaryKey,
     bounded_broadcast,
     distinct_first_seen,
     orphan_count,
     orphans,
     partition_count,
-    primary_key_violation_count,
     row_index,
     sort_with_position,
     surrogate_keys,
@@ -39,7 +41,7 @@ from stellate.operators import (
 )
 from stellate.plans import build, incidents, reports, warehouse, weather
 from stellate.plans.warehouse import DAY_KEY, WarehouseFrames
-from stellate.session import scratch_folder
+from stellate.session import materialize, run_concurrently, scratch_folder
 from stellate.sources import TableExistsError, TableStore, parse_csv_lines, read_jdbc_ranges, read_table, write_jdbc
 
 INCIDENTS = "incident_reports"
@@ -209,15 +211,15 @@ def daily_extremes_truncated(spark: SparkSession, folder: str) -> DataFrame:
 def wide_with_climate_key(spark: SparkSession, folder: str) -> DataFrame:
     """The wide table with the climate surrogate key (null where the day has no climate row)."""
     f = _frames(spark, folder)
-    return warehouse.attach(f.wide, f.climate_surrogate, DAY_KEY)
+    return warehouse.attach_map(f.wide, f.climate_keys, DAY_KEY, ("climate_surrogate_key",))
 
 
 def incidents_with_date_key(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned incidents inner-joined to the date surrogate map by explicit equality."""
     f = _frames(spark, folder)
-    keys = bounded_broadcast(f.date_surrogate.select(
+    keys = warehouse.lookup_side(Numbered(f.date_surrogate.select(
         "date_surrogate_key", *[F.col(c).alias(f"key_{c}") for c in DAY_KEY]
-    ))
+    ), f.date_numbered.rows))
     cond = (F.col("year") == F.col("key_year")) & (F.col("month") == F.col("key_month")) & (F.col("day") == F.col("key_day"))
     return f.clean.join(keys, cond, "inner").select("event_id", "year", "month", "day", "date_surrogate_key")
 
@@ -266,7 +268,7 @@ def replace_crime_source(spark: SparkSession, folder: str) -> DataFrame:
 def append_weather_twice(spark: SparkSession, folder: str) -> DataFrame:
     """Append the daily weather to a new table twice; every day then has two copies."""
     store = new_store(spark, "append")
-    daily = weather.daily_weather(_weather(spark, folder)).checkpoint(eager=True)
+    daily = materialize(weather.daily_weather(_weather(spark, folder)), "daily-weather")
     store.append("weather_source_table", daily)
     store.append("weather_source_table", daily)
     stored = store.read("weather_source_table")
@@ -332,7 +334,7 @@ def jdbc_daily_weather(spark: SparkSession, folder: str, url: str | None = None,
     return back.toDF(*[c.lower() for c in back.columns]).select(
         F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"),
         "temperature_mean", "temperature_min", "temperature_max", "weather",
-    ).checkpoint(eager=True)
+    )
 
 
 CLIMATE_DAILY_SCHEMA = StructType([
@@ -391,29 +393,27 @@ def wide_incident_weather(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("crime_weather_source_table")
 
 
-def _store_dimension(spark: SparkSession, tables: dict[str, DataFrame], checks: list) -> TableStore:
+def _store_dimension(
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    primary_keys: list[PrimaryKey],
+    foreign_keys: list[ForeignKey],
+) -> TableStore:
+    """Write a dimension's tables and their key check results (one job for all checks)."""
     store = new_store(spark, "dimension")
     with store.begin() as tx:
-        for name, df in tables.items():
-            tx.write(name, df)
+        run_concurrently([lambda n=name, d=df: tx.write(n, d) for name, df in tables.items()])
         stored = {name: tx.read(name) for name in tables}
-        results = checks_run(stored, checks)
-        tx.write("key_checks", spark.createDataFrame(results, "constraint_name string, violations bigint"))
+        tx.write("key_checks", build.constraint_checks(stored, primary_keys, foreign_keys))
     return store
 
 
-def checks_run(tables: dict[str, DataFrame], checks: list) -> list[tuple[str, int]]:
-    """Run (label, kind, args) key checks against stored tables; returns violation counts."""
-    out = []
-    for label, kind, args in checks:
-        if kind == "pk":
-            table, key = args
-            n = primary_key_violation_count(tables[table], key).collect()[0][0]
-        else:
-            child, parent, cols, pcols = args
-            n = orphan_count(tables[child], tables[parent], cols, pcols).collect()[0][0]
-        out.append((label, int(n)))
-    return out
+def _keys_of(dimension: str, surrogate: str) -> tuple[list[PrimaryKey], list[ForeignKey]]:
+    """The declared keys among a dimension table and its surrogate map."""
+    names = {dimension, surrogate}
+    pks = [pk for pk in warehouse.PRIMARY_KEYS if pk.table in names]
+    fks = [fk for fk in warehouse.FOREIGN_KEYS if fk.table in names and fk.parent in names]
+    return pks, fks
 
 
 def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -423,11 +423,7 @@ def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
         "date_source_table": f.date_source,
         "date_dimension_table": f.date_dimension,
         "date_surrogate_table": f.date_surrogate,
-    }, [
-        ("date pk", "pk", ("date_dimension_table", DAY_KEY)),
-        ("date map pk", "pk", ("date_surrogate_table", ("date_surrogate_key",))),
-        ("date map fk", "fk", ("date_surrogate_table", "date_dimension_table", DAY_KEY, DAY_KEY)),
-    ])
+    }, *_keys_of("date_dimension_table", "date_surrogate_table"))
     return f.date_dimension_keyed
 
 
@@ -438,12 +434,7 @@ def event_dimension(spark: SparkSession, folder: str) -> DataFrame:
         "crime_event_source_table": f.event_source,
         "crime_event_dimension_table": f.event_dimension,
         "crime_event_surrogate_table": f.event_surrogate,
-    }, [
-        ("event pk", "pk", ("crime_event_dimension_table", ("event_id",))),
-        ("event map pk", "pk", ("crime_event_surrogate_table", ("event_surrogate_key",))),
-        ("event map fk", "fk", ("crime_event_surrogate_table", "crime_event_dimension_table",
-                                ("event_id",), ("event_id",))),
-    ])
+    }, *_keys_of("crime_event_dimension_table", "crime_event_surrogate_table"))
     return f.event_dimension_keyed
 
 
@@ -453,11 +444,7 @@ def climate_dimension(spark: SparkSession, folder: str) -> DataFrame:
     _store_dimension(spark, {
         "climate_dimension_table": f.climate_dimension,
         "climate_surrogate_table": f.climate_surrogate,
-    }, [
-        ("climate pk", "pk", ("climate_dimension_table", DAY_KEY)),
-        ("climate map pk", "pk", ("climate_surrogate_table", ("climate_surrogate_key",))),
-        ("climate map fk", "fk", ("climate_surrogate_table", "climate_dimension_table", DAY_KEY, DAY_KEY)),
-    ])
+    }, *_keys_of("climate_dimension_table", "climate_surrogate_table"))
     return f.climate_dimension_keyed
 
 
@@ -467,19 +454,14 @@ def neighbourhood_dimension(spark: SparkSession, folder: str) -> DataFrame:
     _store_dimension(spark, {
         "neighbourhood_dimension_table": f.neighbourhood_dimension,
         "neighbourhood_surrogate_table": f.neighbourhood_surrogate,
-    }, [
-        ("hood pk", "pk", ("neighbourhood_dimension_table", ("hood_id",))),
-        ("hood map pk", "pk", ("neighbourhood_surrogate_table", ("neighbourhood_surrogate_key",))),
-        ("hood map fk", "fk", ("neighbourhood_surrogate_table", "neighbourhood_dimension_table",
-                               ("hood_id",), ("hood_id",))),
-    ])
+    }, *_keys_of("neighbourhood_dimension_table", "neighbourhood_surrogate_table"))
     return f.neighbourhood_dimension_keyed
 
 
 def keyed_wide_table(spark: SparkSession, folder: str) -> DataFrame:
     """The wide table with date and event keys; orphan keys are counted before returning."""
     f = _frames(spark, folder)
-    keyed = f.keyed_wide.checkpoint(eager=True)
+    keyed = materialize(f.keyed_wide, "keyed-wide")
     tables = {
         "crime_weather_source_table": keyed,
         "date_surrogate_table": f.date_surrogate,
@@ -553,7 +535,7 @@ def restrict_climate_delete(spark: SparkSession, folder: str) -> DataFrame:
 def daily_incidents_weather(spark: SparkSession, folder: str) -> DataFrame:
     """How many incidents happened each day, and in what weather."""
     f = _frames(spark, folder)
-    return reports.daily_incidents_weather(f.clean, f.daily_weather)
+    return reports.daily_incidents_weather(f.clean, f.daily_weather, daily_materialized=True)
 
 
 def incidents_by_weather_label(spark: SparkSession, folder: str) -> DataFrame:
@@ -564,13 +546,16 @@ def incidents_by_weather_label(spark: SparkSession, folder: str) -> DataFrame:
 def neighbourhood_yearly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows per neighbourhood and year."""
     f = _frames(spark, folder)
-    return reports.neighbourhood_yearly_counts(f.fact, f.neighbourhood_surrogate, f.date_surrogate)
+    return reports.neighbourhood_yearly_counts(
+        f.fact, warehouse.lookup_side(f.neighbourhood_numbered), warehouse.lookup_side(f.date_numbered)
+    )
 
 
 def temperature_band_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows and days per whole-degree daily mean."""
     f = _frames(spark, folder)
-    return reports.temperature_band_incidents(f.fact, f.climate_dimension_keyed)
+    keyed = Numbered(f.climate_dimension_keyed, f.climate_keys.rows)
+    return reports.temperature_band_incidents(f.fact, warehouse.lookup_side(keyed))
 
 
 def approx_distinct_events_daily(spark: SparkSession, folder: str) -> DataFrame:

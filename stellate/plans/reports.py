@@ -13,10 +13,10 @@ from stellate.operators import bounded_broadcast
 from stellate.plans.weather import DAILY_COLUMNS, DAY_KEY
 
 
-def daily_incidents_weather(clean: DataFrame, daily: DataFrame) -> DataFrame:
+def daily_incidents_weather(clean: DataFrame, daily: DataFrame, daily_materialized: bool = False) -> DataFrame:
     """Per incident day: the number of incidents and that day's weather (null if none)."""
     counts = clean.groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("incidents"))
-    side = bounded_broadcast(daily.select(*DAILY_COLUMNS))
+    side = bounded_broadcast(daily.select(*DAILY_COLUMNS), materialize=not daily_materialized)
     return counts.join(side, list(DAY_KEY), "left").select(
         *DAY_KEY, "incidents", "temperature_mean", "temperature_min", "temperature_max", "weather"
     )
@@ -38,19 +38,23 @@ def approx_distinct_events_daily(clean: DataFrame, relative_error: float = 0.01)
 
 
 def neighbourhood_yearly_counts(fact: DataFrame, hood_map: DataFrame, date_map: DataFrame) -> DataFrame:
-    """Fact rows per neighbourhood id and year, reached through the surrogate maps."""
+    """Fact rows per neighbourhood id and year, reached through the surrogate maps.
+
+    The maps are joined as given; pass them marked for broadcast when they are small.
+    """
     pairs = fact.groupBy("date_surrogate_key", "neighbourhood_surrogate_key").agg(F.count(F.lit(1)).alias("_n"))
-    joined = pairs.join(bounded_broadcast(hood_map.select("neighbourhood_surrogate_key", "hood_id")),
-                        ["neighbourhood_surrogate_key"], "left")
-    joined = joined.join(bounded_broadcast(date_map.select("date_surrogate_key", "year")),
-                         ["date_surrogate_key"], "left")
+    joined = pairs.join(hood_map.select("neighbourhood_surrogate_key", "hood_id"), ["neighbourhood_surrogate_key"], "left")
+    joined = joined.join(date_map.select("date_surrogate_key", "year"), ["date_surrogate_key"], "left")
     return joined.groupBy("hood_id", "year").agg(F.sum("_n").cast("long").alias("incidents"))
 
 
 def temperature_band_incidents(fact: DataFrame, climate_keyed: DataFrame) -> DataFrame:
-    """Fact rows and climate days per whole-degree daily mean; no climate key gives null."""
+    """Fact rows and climate days per whole-degree daily mean; no climate key gives null.
+
+    The climate rows are joined as given; pass them marked for broadcast when small.
+    """
     per_key = fact.groupBy("climate_surrogate_key").agg(F.count(F.lit(1)).alias("_n"))
-    bands = bounded_broadcast(climate_keyed.select("climate_surrogate_key", "temperature_mean"))
+    bands = climate_keyed.select("climate_surrogate_key", "temperature_mean")
     joined = per_key.join(bands, ["climate_surrogate_key"], "left")
     return joined.groupBy("temperature_mean").agg(
         F.sum("_n").cast("long").alias("incidents"),

@@ -22,10 +22,10 @@ fact_table                     one row per incident: four keys, day count, tempe
 
 ``WarehouseFrames`` derives every table lazily from the two raw inputs and memoizes it,
 so a report that needs only the date dimension computes only that.  The wide table is
-the one large intermediate every branch reads; it is materialized once (checkpointed, or
-written as the staging table during a build).  Lookups keyed by calendar day or
-neighbourhood are broadcast after a row-count check; the event map is as large as the
-fact and joins by shuffle.
+the one large intermediate every branch reads; it is written once (to the checkpoint
+folder, or as the staging table during a build) and read back by every branch.  Lookups
+keyed by calendar day or neighbourhood are broadcast after a row-count check; the event
+map is as large as the fact and joins by shuffle.
 """
 
 from __future__ import annotations
@@ -39,16 +39,17 @@ from pyspark.sql import functions as F
 from stellate.functions import round_half_even, truncate_to_int
 from stellate.operators import (
     ForeignKey,
+    Numbered,
     PrimaryKey,
     bounded_broadcast,
-    dense_number,
-    partition_count,
-    surrogate_keys,
-    surrogate_keys_first_seen,
+    dense_number_counted,
+    surrogate_keys_counted,
+    surrogate_keys_first_seen_counted,
 )
+from stellate.operators.relational import DEFAULT_BROADCAST_ROWS
 from stellate.plans.incidents import CLEAN_COLUMNS, FILE_ORDER, clean_incidents
 from stellate.plans.weather import DAILY_COLUMNS, DAY_KEY, daily_weather, daily_weather_smoothed
-from stellate.session import checkpoint_root
+from stellate.session import materialize, run_concurrently
 
 WEATHER_COLUMNS = ("temperature_mean", "temperature_min", "temperature_max", "weather")
 WIDE_COLUMNS = (*CLEAN_COLUMNS, *WEATHER_COLUMNS)
@@ -108,9 +109,8 @@ WIDE_FOREIGN_KEYS = (
 Materialize = Callable[[str, DataFrame], DataFrame]
 
 
-def _checkpoint(name: str, df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _stage(name: str, df: DataFrame) -> DataFrame:
+    return materialize(df, name.replace("_", "-"))
 
 
 def incident_weather(clean: DataFrame, daily: DataFrame, daily_materialized: bool = False) -> DataFrame:
@@ -130,12 +130,23 @@ def attach(df: DataFrame, lookup: DataFrame, keys: tuple[str, ...], small: bool
     return df.join(side, list(keys), "left").select(*df.columns, *[c for c in lookup.columns if c not in keys])
 
 
+def lookup_side(numbered: Numbered, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """A numbered key map marked for broadcast when its known row count is small enough."""
+    return F.broadcast(numbered.df) if numbered.rows <= max_rows else numbered.df
+
+
+def attach_map(df: DataFrame, numbered: Numbered, keys: tuple[str, ...], columns: tuple[str, ...]) -> DataFrame:
+    """Left-join ``columns`` of a numbered map onto ``df`` by ``keys``."""
+    side = lookup_side(Numbered(numbered.df.select(*keys, *columns), numbered.rows))
+    return df.join(side, list(keys), "left").select(*df.columns, *columns)
+
+
 class WarehouseFrames:
     """Lazily derived warehouse tables over raw incident lines and hourly readings.
 
     ``materialize(name, df)`` stores the daily weather and the wide table and returns a
-    DataFrame reading them back; by default it checkpoints.  ``smoothed`` uses gap-filled
-    daily labels.
+    DataFrame reading them back; by default it writes them to the shared checkpoint
+    folder.  ``smoothed`` uses gap-filled daily labels.
     """
 
     def __init__(
@@ -148,7 +159,7 @@ class WarehouseFrames:
         self.incidents = incidents
         self.weather = weather
         self.smoothed = smoothed
-        self._materialize = materialize or _checkpoint
+        self._materialize = materialize or _stage
 
     # -- sources ----------------------------------------------------------------------
     @cached_property
@@ -178,14 +189,20 @@ class WarehouseFrames:
     def date_dimension(self) -> DataFrame:
         return self.date_source.distinct()
 
+    @cached_property
+    def date_numbered(self) -> Numbered:
+        """Dense keys of the incident days with each day's incident count."""
+        days = self.wide.groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("crime_number"))
+        return dense_number_counted(days, list(DAY_KEY), "date_surrogate_key")
+
     @cached_property
     def date_surrogate(self) -> DataFrame:
-        return surrogate_keys(self.date_dimension, list(DAY_KEY), "date_surrogate_key")
+        return self.date_numbered.df.select("date_surrogate_key", *DAY_KEY)
 
     @cached_property
     def date_dimension_keyed(self) -> DataFrame:
         """``(date_surrogate_key, *DATE_COLUMNS)``, one row per dimension row."""
-        return self.date_dimension.join(bounded_broadcast(self.date_surrogate), list(DAY_KEY)).select(
+        return attach_map(self.date_dimension, self.date_numbered, DAY_KEY, ("date_surrogate_key",)).select(
             "date_surrogate_key", *DATE_COLUMNS
         )
 
@@ -198,9 +215,13 @@ class WarehouseFrames:
     def event_dimension(self) -> DataFrame:
         return self.event_source.distinct()
 
+    @cached_property
+    def event_numbered(self) -> Numbered:
+        return surrogate_keys_counted(self.event_dimension, ["event_id"], "event_surrogate_key")
+
     @cached_property
     def event_surrogate(self) -> DataFrame:
-        return surrogate_keys(self.event_dimension, ["event_id"], "event_surrogate_key")
+        return self.event_numbered.df
 
     @cached_property
     def event_dimension_keyed(self) -> DataFrame:
@@ -210,12 +231,16 @@ class WarehouseFrames:
 
     # -- climate ----------------------------------------------------------------------
     @cached_property
-    def climate_numbered(self) -> DataFrame:
+    def climate_keys(self) -> Numbered:
         known = self.wide
         for c in CLIMATE_GROUP:
             known = known.where(F.col(c).isNotNull())
         grouped = known.groupBy(*CLIMATE_GROUP).agg(F.min("temperature_mean").alias("temperature_mean"))
-        return dense_number(grouped, list(CLIMATE_GROUP), "climate_surrogate_key")
+        return dense_number_counted(grouped, list(CLIMATE_GROUP), "climate_surrogate_key")
+
+    @cached_property
+    def climate_numbered(self) -> DataFrame:
+        return self.climate_keys.df
 
     @cached_property
     def climate_dimension_keyed(self) -> DataFrame:
@@ -245,30 +270,49 @@ class WarehouseFrames:
         return self.wide.select(*HOOD_COLUMNS).distinct()
 
     @cached_property
-    def neighbourhood_surrogate(self) -> DataFrame:
-        return surrogate_keys_first_seen(
+    def neighbourhood_numbered(self) -> Numbered:
+        return surrogate_keys_first_seen_counted(
             self.wide_ordered, ["hood_id"], list(FILE_ORDER), "neighbourhood_surrogate_key"
         )
 
+    @cached_property
+    def neighbourhood_surrogate(self) -> DataFrame:
+        return self.neighbourhood_numbered.df
+
     @cached_property
     def neighbourhood_dimension_keyed(self) -> DataFrame:
-        return self.neighbourhood_dimension.join(bounded_broadcast(self.neighbourhood_surrogate), ["hood_id"]).select(
-            "neighbourhood_surrogate_key", *HOOD_COLUMNS
-        )
+        return attach_map(self.neighbourhood_dimension, self.neighbourhood_numbered, ("hood_id",),
+                          ("neighbourhood_surrogate_key",)).select("neighbourhood_surrogate_key", *HOOD_COLUMNS)
+
+    def prepare_keys(self) -> None:
+        """Number the four key maps side by side (they only share the stored wide table)."""
+        self.wide
+        run_concurrently([lambda: self.date_numbered, lambda: self.event_numbered,
+                          lambda: self.climate_keys, lambda: self.neighbourhood_numbered])
 
     # -- keyed wide table and fact ----------------------------------------------------
     @cached_property
     def keyed_wide(self) -> DataFrame:
         """The wide table with date and event keys attached."""
-        with_date = attach(self.wide, self.date_surrogate, DAY_KEY)
-        return attach(with_date, self.event_surrogate, ("event_id",), small=False)
+        with_date = attach_map(self.wide, self.date_numbered, DAY_KEY, ("date_surrogate_key",))
+        return attach_map(with_date, self.event_numbered, ("event_id",), ("event_surrogate_key",))
 
     @cached_property
     def fact(self) -> DataFrame:
-        keyed = attach(self.keyed_wide, self.climate_surrogate, DAY_KEY)
-        keyed = attach(keyed, self.neighbourhood_surrogate, ("hood_id",))
-        counted = partition_count(keyed, ["date_surrogate_key"], "crime_number", count_column="date_surrogate_key")
-        return counted.select(*FACT_KEYS, "crime_number", "temperature_mean", "temperature_min", "temperature_max")
+        """One row per wide row: the four keys, the day's count and unrounded temperatures.
+
+        ``crime_number`` is ``count(date_surrogate_key) OVER (PARTITION BY
+        date_surrogate_key)``; it is taken from the day counts computed with the date keys
+        (a grouped count, partially aggregated), so no window puts a busy day in one task.
+        """
+        self.prepare_keys()
+        keyed = attach_map(self.wide, self.date_numbered, DAY_KEY, ("date_surrogate_key", "crime_number"))
+        keyed = attach_map(keyed, self.event_numbered, ("event_id",), ("event_surrogate_key",))
+        keyed = attach_map(keyed, self.climate_keys, DAY_KEY, ("climate_surrogate_key",))
+        keyed = attach_map(keyed, self.neighbourhood_numbered, ("hood_id",), ("neighbourhood_surrogate_key",))
+        crime_number = F.when(F.col("date_surrogate_key").isNull(), F.lit(0)).otherwise(F.col("crime_number"))
+        return keyed.select(*FACT_KEYS, crime_number.cast("long").alias("crime_number"),
+                            "temperature_mean", "temperature_min", "temperature_max")
 
     def tables(self) -> dict[str, DataFrame]:
         """The thirteen stored tables, by name."""

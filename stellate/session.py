@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +51,38 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df, purpose: str = "stage"):
+    """Write ``df`` once as Parquet below the checkpoint root and return it read back.
+
+    This cuts the lineage (a lost executor re-reads the files instead of recomputing the
+    plan) and computes the input exactly once, unlike an eager reliable checkpoint,
+    which evaluates its input a second time to write the files.  The scan of the written
+    files also gives Spark exact sizes for its join planning.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def run_concurrently(tasks: Sequence[Callable[[], object]], max_workers: int = 8) -> list:
+    """Run independent driver-side steps (each submitting its own Spark jobs) in parallel.
+
+    Small jobs leave most cores idle; submitting independent ones together lets the
+    scheduler fill the cluster.  Results come back in task order; the first failure is
+    raised after all tasks end.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        errors = [f.exception() for f in futures]
+        for err in errors:
+            if err is not None:
+                raise err
+        return [f.result() for f in futures]
+
+
 class HadoopFS:
     """Minimal file operations through the session's Hadoop file system.
 
