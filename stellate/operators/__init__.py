@@ -11,7 +11,7 @@ from stellate.operators.constraints import (
     primary_key_violation_count,
     restrict_delete,
 )
-from stellate.operators.dedup import first_of_each, keep_first, mark_first
+from stellate.operators.dedup import first_of_each, flag_first, keep_first, mark_first
 from stellate.operators.keys import (
     Numbered,
     dense_number,
@@ -37,7 +37,7 @@ __all__ = [
     "DeleteRestricted", "ForeignKey", "Numbered", "dense_number_counted", "surrogate_keys_counted",
     "surrogate_keys_first_seen_counted", "PrimaryKey", "bounded_broadcast", "cascade_delete",
     "dense_number", "distinct_first_seen", "fill_gaps_nearest", "first_of_each", "keep_first",
-    "mark_first", "null_safe_join", "orphan_count", "orphans", "partition_count",
+    "flag_first", "mark_first", "null_safe_join", "orphan_count", "orphans", "partition_count",
     "primary_key_groups", "primary_key_violation_count", "restrict_delete", "row_index",
     "sort_with_position", "surrogate_keys", "surrogate_keys_first_seen", "table_shapes", "top_k",
 ]

@@ -44,3 +44,38 @@ def first_of_each(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], n
     keys that hold many rows.
     """
     return df.groupBy(*keys).agg(F.min(F.struct(*[F.col(c) for c in order_by])).alias(name))
+
+
+def flag_first(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    carry: Sequence[str] = (),
+    name: str = "is_first",
+) -> DataFrame:
+    """Every row as ``(*order_by, *keys, *carry, name)``, true on exactly one first row per key.
+
+    ``order_by`` must identify a line (such as file and line number); rows equal in it are
+    copies of one line, and only one copy can be first.  Skew-safe: copies are counted by
+    a grouped aggregate and re-emitted, the first line per key is a grouped minimum
+    (partially aggregated before the shuffle), and lines meet it in an equi-join that
+    adaptive execution can split, so no key is gathered whole into one task.
+    """
+    fields = [c for c in (*keys, *carry) if c not in order_by]
+    lines = df.groupBy(*order_by).agg(
+        F.count(F.lit(1)).alias("_copies"), *[F.any_value(c).alias(c) for c in fields]
+    )
+    firsts = first_of_each(lines, list(keys), list(order_by), "_first")
+    firsts = firsts.select(*[F.col(k).alias(f"_first_key_{i}") for i, k in enumerate(keys)], "_first")
+    cond = None
+    for i, k in enumerate(keys):
+        e = F.col(k).eqNullSafe(F.col(f"_first_key_{i}"))
+        cond = e if cond is None else cond & e
+    joined = lines.join(firsts, cond, "left")
+    is_first = F.struct(*[F.col(c) for c in order_by]) == F.col("_first")
+    out_cols = [*order_by, *fields]
+    originals = joined.select(*out_cols, is_first.alias(name))
+    copies = joined.where(F.col("_copies") > 1).select(
+        *out_cols, F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy")
+    ).select(*out_cols, F.lit(False).alias(name))
+    return originals.unionByName(copies)

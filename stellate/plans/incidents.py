@@ -23,7 +23,7 @@ from stellate.functions import (
     require_columns,
     strict_int,
 )
-from stellate.operators import first_of_each, keep_first
+from stellate.operators import flag_first, keep_first
 
 FILE_ORDER = ("source_file", "line_number")
 
@@ -119,31 +119,15 @@ def incident_quarantine(raw: DataFrame, years: Sequence[int] = KEPT_YEARS) -> Da
     """Every line the cleaning drops, with the reason; kept plus listed equals the input.
 
     ``duplicate_event_id``: an earlier line in file order has the same number (a second
-    copy of a repeated line counts too); else ``year_out_of_range``.
-
-    Skew-safe plan: copies of one line are counted by a grouped aggregate and emitted as
-    their extra copies; the first line of each number is a grouped minimum; lines meet
-    their number's first line in an equi-join that adaptive execution can split.
+    copy of a repeated line counts too); else ``year_out_of_range``.  The first line per
+    number is found without gathering any number's lines into one task (``flag_first``).
     """
-    lines = raw.groupBy(*FILE_ORDER).agg(
-        F.count(F.lit(1)).alias("_copies"),
-        F.any_value("event_id").alias("event_id"),
-        F.any_value("occurrence_year").alias("occurrence_year"),
-    )
-    extra_copies = lines.where(F.col("_copies") > 1).select(
-        *FILE_ORDER, "event_id", F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy")
-    ).select(*FILE_ORDER, "event_id", F.lit("duplicate_event_id").alias("reason"))
-    firsts = first_of_each(lines, ["event_id"], list(FILE_ORDER), "_first").withColumnRenamed("event_id", "_first_id")
-    joined = lines.join(firsts, F.col("event_id").eqNullSafe(F.col("_first_id")), "left").select(
-        *FILE_ORDER, "event_id", "occurrence_year",
-        (F.struct(*[F.col(c) for c in FILE_ORDER]) == F.col("_first")).alias("_is_first"),
-    )
+    flagged = flag_first(raw, ["event_id"], list(FILE_ORDER), carry=["occurrence_year"], name="_is_first")
     reason = (
         F.when(~F.col("_is_first"), F.lit("duplicate_event_id"))
         .when(~F.coalesce(F.col("occurrence_year").isin(list(years)), F.lit(False)), F.lit("year_out_of_range"))
     )
-    dropped = joined.select(*FILE_ORDER, "event_id", reason.alias("reason")).where(F.col("reason").isNotNull())
-    return dropped.unionByName(extra_copies)
+    return flagged.select(*FILE_ORDER, "event_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def event_id_case_collisions(raw: DataFrame, years: Sequence[int] = KEPT_YEARS) -> DataFrame:

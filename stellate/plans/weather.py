@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stellate.functions import exact_decimal, fill_null, mean_of_sum, require_columns
-from stellate.operators import fill_gaps_nearest, keep_first, mark_first
+from stellate.operators import fill_gaps_nearest, flag_first, keep_first
 
 FILE_ORDER = ("source_file", "line_number")
 HOUR_KEY = ("climate_id", "year", "month", "day", "time")
@@ -120,8 +120,12 @@ def fill_missing_temperatures(raw: DataFrame, max_distance: int = FILL_DISTANCE)
 
 
 def weather_quarantine(raw: DataFrame) -> DataFrame:
-    """Readings the daily rollup ignores: ``repeated_hour`` lines, and first lines without a temperature."""
-    marked = mark_first(raw, list(HOUR_KEY), FILE_ORDER, "_first")
+    """Readings the daily rollup ignores: ``repeated_hour`` lines, and first lines without a temperature.
+
+    The first line per station hour is found without gathering any hour's lines into one
+    task (``flag_first``), so a heavily repeated hour cannot stall the job.
+    """
+    marked = flag_first(raw, list(HOUR_KEY), list(FILE_ORDER), carry=["temp_c"], name="_first")
     reason = (
         F.when(~F.col("_first"), F.lit("repeated_hour"))
         .when(F.col("temp_c").isNull(), F.lit("missing_temperature"))

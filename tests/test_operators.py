@@ -96,3 +96,13 @@ def test_primary_key_groups_and_orphans(spark):
 def test_top_k_positions(spark):
     df = spark.createDataFrame([(i,) for i in [5, 3, 9, 1, 7]], "v int")
     assert [(r.position, r.v) for r in top_k(df, ["v"], 3).orderBy("position").collect()] == [(1, 1), (2, 3), (3, 5)]
+
+
+def test_flag_first_marks_one_copy(spark):
+    from stellate.operators import flag_first
+
+    rows = [("a", "f", 2), ("a", "f", 2), ("a", "f", 1), ("b", "f", 3), (None, "f", 4), (None, "f", 5)]
+    df = spark.createDataFrame(rows, "k string, source_file string, line_number int")
+    got = sorted((r.k or "", r.line_number, r.is_first) for r in
+                 flag_first(df, ["k"], ["source_file", "line_number"]).collect())
+    assert got == [("", 4, True), ("", 5, False), ("a", 1, True), ("a", 2, False), ("a", 2, False), ("b", 3, True)]
