@@ -77,6 +77,8 @@ def constraint_checks(
             F.lit(",".join(fk.columns)).alias("key_columns"),
             F.lit(fk.parent).alias("referenced_table"), "violations",
         ))
+    if not parts:
+        return tables[next(iter(tables))].sparkSession.createDataFrame([], CONSTRAINT_SCHEMA)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -184,7 +186,8 @@ def delete_dates(store: TableStore, months: Sequence[tuple[int, int]] = ((2018,
     """Delete the date dimension rows of the given (year, month)s and cascade.
 
     Date surrogate rows of those days go, then fact rows with those date keys; every
-    other table keeps its rows and stored day counts are not recomputed.  Returns
+    other table keeps its rows and stored day counts are not recomputed.  The reduced
+    tables are checked for orphans on the cascading keys before they are published.  Returns
     ``(table_name, rows_before, rows_after)`` for the date chain, the fact and the event
     surrogate map.
     """
@@ -197,7 +200,12 @@ def delete_dates(store: TableStore, months: Sequence[tuple[int, int]] = ((2018,
         changed = ["date_dimension_table", "date_surrogate_table", "fact_table"]
         for name in changed:
             tx.write(name, after_tables[name])
-        after = {r.table_name: r.row_count for r in row_counts({n: tx.read(n) for n in names}).collect()}
+        reduced = {name: tx.read(name) for name in STORED_TABLES}
+        cascading = [fk for fk in FOREIGN_KEYS if fk.on_delete == "cascade" and fk.table in changed]
+        left_over = [r for r in constraint_checks(reduced, (), cascading).collect() if r.violations]
+        if left_over:
+            raise WarehouseIntegrityError(f"cascade left orphans: {[tuple(r) for r in left_over]}")
+        after = {r.table_name: r.row_count for r in row_counts({n: reduced[n] for n in names}).collect()}
     schema = "table_name string, rows_before bigint, rows_after bigint"
     return spark.createDataFrame([(n, int(before[n]), int(after[n])) for n in names], schema)
 

@@ -82,11 +82,17 @@ def convert_calendar(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def clean_incidents(raw: DataFrame, years: Sequence[int] = KEPT_YEARS, keep_order: bool = False) -> DataFrame:
+def clean_incidents(
+    raw: DataFrame,
+    years: Sequence[int] = KEPT_YEARS,
+    keep_order: bool = False,
+    carry: Sequence[str] = (),
+) -> DataFrame:
     """Cleaned incidents: one row per kept line, in the ten columns of ``CLEAN_COLUMNS``.
 
     With ``keep_order`` the file-order columns ``source_file`` and ``line_number`` are
-    appended, for steps that number things by first appearance.
+    appended, for steps that number things by first appearance; ``carry`` appends other
+    raw columns unchanged.
     """
     raw = lowercase_columns(raw)
     require_columns(raw, [*RAW_COLUMNS, *FILE_ORDER])
@@ -106,6 +112,7 @@ def clean_incidents(raw: DataFrame, years: Sequence[int] = KEPT_YEARS, keep_orde
         strict_int("hood_id", "hood_id").alias("hood_id"),
         "neighbourhood_name",
         *order,
+        *carry,
     )
 
 

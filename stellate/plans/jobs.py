@@ -590,3 +590,14 @@ def weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def event_id_case_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Incident numbers kept in two spellings that collide when lower-cased."""
     return incidents.event_id_case_collisions(_incidents(spark, folder))
+
+
+def incident_reporting_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned incidents per crime type and band of days between occurrence and report."""
+    clean = incidents.clean_incidents(_incidents(spark, folder), carry=["reported_at"])
+    return reports.reporting_delay_bands(clean)
+
+
+def neighbourhood_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbourhood ids of the cleaned incidents that carry more than one name."""
+    return reports.neighbourhood_name_conflicts(incidents.clean_incidents(_incidents(spark, folder)))

@@ -329,6 +329,30 @@ SELECT lower(event_id) AS event_id, count(DISTINCT event_id) AS spellings,
 FROM first_lines WHERE occurrence_year IN (2017, 2018, 2019, 2020)
 GROUP BY lower(event_id) HAVING count(DISTINCT event_id) > 1""")
 
+INCIDENT_REPORTING_DELAY_SQL = (
+    "WITH " + FIRST_INCIDENT_LINES_CTE + """,
+c AS (
+  SELECT lower(crime_type) AS crime_type,
+         TRY_CAST(printf('%04d-%02d-%02d', occurrence_year, """ + _MONTH_CASE.format(c="occurrence_month") + """,
+                         occurrence_day) AS DATE) AS occurred,
+         CAST(reported_at AS DATE) AS reported
+  FROM first_lines WHERE occurrence_year IN (2017, 2018, 2019, 2020)
+),
+d AS (SELECT crime_type, occurred, CAST(reported - occurred AS INTEGER) AS delay FROM c)
+SELECT crime_type,
+  CASE WHEN occurred IS NULL THEN 'invalid_date' WHEN delay <= -1 THEN 'before_occurrence'
+       WHEN delay <= 0 THEN 'same_day' WHEN delay <= 7 THEN 'within_week'
+       WHEN delay <= 31 THEN 'within_month' WHEN delay <= 365 THEN 'within_year' ELSE 'later' END
+    AS delay_band,
+  count(*) AS incidents, CAST(min(delay) AS INTEGER) AS min_delay_days, CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM d GROUP BY ALL""")
+
+NEIGHBOURHOOD_NAME_CONFLICTS_SQL = ("WITH " + CLEAN_INCIDENTS_CTE + """,
+p AS (SELECT hood_id, neighbourhood_name, count(*) AS incidents, min(year) AS first_year, max(year) AS last_year
+      FROM clean GROUP BY hood_id, neighbourhood_name)
+SELECT hood_id, neighbourhood_name, names, incidents, first_year, last_year
+FROM (SELECT *, count(*) OVER (PARTITION BY hood_id) AS names FROM p) WHERE names > 1""")
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "rename_by_position": CALENDAR_RENAMED_SQL,
@@ -386,4 +410,6 @@ BY_QUERY = {
     "weather_quarantine": WEATHER_QUARANTINE_SQL,
     "weather_coverage": WEATHER_COVERAGE_SQL,
     "event_id_case_collisions": EVENT_ID_CASE_COLLISIONS_SQL,
+    "incident_reporting_delay": INCIDENT_REPORTING_DELAY_SQL,
+    "neighbourhood_name_conflicts": NEIGHBOURHOOD_NAME_CONFLICTS_SQL,
 }

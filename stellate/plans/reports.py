@@ -6,7 +6,7 @@ Each report aggregates before it joins: incident rows are first counted per smal
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stellate.operators import bounded_broadcast
@@ -60,3 +60,54 @@ def temperature_band_incidents(fact: DataFrame, climate_keyed: DataFrame) -> Dat
         F.sum("_n").cast("long").alias("incidents"),
         F.count("climate_surrogate_key").cast("long").alias("days"),
     )
+
+
+# Bands of days between the occurrence date and the report, in order, with their upper
+# bounds in days (a negative delay is a report dated before the occurrence).
+DELAY_BANDS = (
+    ("before_occurrence", -1),
+    ("same_day", 0),
+    ("within_week", 7),
+    ("within_month", 31),
+    ("within_year", 365),
+)
+LATER_BAND = "later"
+UNDATED_BAND = "invalid_date"
+
+
+def reporting_delay_bands(clean_with_report: DataFrame) -> DataFrame:
+    """Cleaned incidents per crime type and reporting-delay band.
+
+    The delay is the number of days from the occurrence date (year, month, day) to the
+    date of ``reported_at``.  A calendar triple that is not a real date falls in
+    ``invalid_date``.  One grouped count; no ordering or quantiles needed.
+    """
+    occurred = F.try_to_date(F.format_string("%04d-%02d-%02d", "year", "month", "day"), "yyyy-MM-dd")
+    delay = F.datediff(F.to_date("reported_at"), occurred)
+    band = F.when(occurred.isNull(), F.lit(UNDATED_BAND))
+    for name, upper in DELAY_BANDS:
+        band = band.when(delay <= upper, F.lit(name))
+    band = band.otherwise(F.lit(LATER_BAND))
+    return clean_with_report.groupBy("crime_type", band.alias("delay_band")).agg(
+        F.count(F.lit(1)).cast("long").alias("incidents"),
+        F.min(delay).cast("int").alias("min_delay_days"),
+        F.max(delay).cast("int").alias("max_delay_days"),
+    )
+
+
+def neighbourhood_name_conflicts(clean: DataFrame) -> DataFrame:
+    """Neighbourhood ids seen under more than one name, one row per (id, name).
+
+    Each pair gets its incident count and first and last occurrence year; ``names`` is the
+    number of names of that id.  Pairs are grouped first, so the window that counts names
+    per id sees a handful of rows per id.
+    """
+    pairs = clean.groupBy("hood_id", "neighbourhood_name").agg(
+        F.count(F.lit(1)).cast("long").alias("incidents"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+    )
+    names = F.count(F.lit(1)).over(Window.partitionBy("hood_id")).cast("long")
+    return pairs.withColumn("names", names).where(F.col("names") > 1).select(
+        "hood_id", "neighbourhood_name", "names", "incidents", "first_year", "last_year"
+    )

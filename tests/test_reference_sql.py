@@ -65,6 +65,8 @@ JOBS = {
     "weather_quarantine": jobs.weather_quarantine,
     "weather_coverage": jobs.weather_coverage,
     "event_id_case_collisions": jobs.event_id_case_collisions,
+    "incident_reporting_delay": jobs.incident_reporting_delay,
+    "neighbourhood_name_conflicts": jobs.neighbourhood_name_conflicts,
 }
 
 
