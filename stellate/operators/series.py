@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stellate.operators.keys import dense_number
+
 
 def fill_gaps_nearest(
     df: DataFrame,
@@ -16,6 +18,7 @@ def fill_gaps_nearest(
     max_distance: int = 8,
     missing: object | None = None,
     output: str | None = None,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Fill a missing value from the nearest known row at most ``max_distance`` rows away.
 
@@ -28,8 +31,12 @@ def fill_gaps_nearest(
     This is the closed form of filling one row per pass from both sides for
     ``max_distance`` passes: one window with ``2 * max_distance`` offsets, so each series
     is read once.  A series lands in one task, so ``partition_by`` should split the data
-    into series that are bounded, such as one station's hours.
+    into series that are bounded, such as one station's hours.  For one long series
+    without a partition key, ``block_rows`` cuts it into blocks of that many rows that are
+    filled in parallel (see ``_fill_in_blocks``).
     """
+    if block_rows is not None and not partition_by:
+        return _fill_in_blocks(df, column, order_by, max_distance, missing, output, block_rows)
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     w = Window.partitionBy(*partition_by).orderBy(*order) if partition_by else Window.orderBy(*order)
     known = F.col(column)
@@ -44,3 +51,35 @@ def fill_gaps_nearest(
     if missing is not None:
         filled = F.coalesce(filled, F.lit(missing))
     return df.withColumn(output or column, filled).drop("_known")
+
+
+def _fill_in_blocks(
+    df: DataFrame,
+    column: str,
+    order_by: Sequence[str | Column],
+    max_distance: int,
+    missing: object | None,
+    output: str | None,
+    block_rows: int,
+) -> DataFrame:
+    """Gap filling of one long series, block by block.
+
+    Rows are numbered in series order (distributed), cut into blocks of ``block_rows``,
+    and each block also receives copies of the ``max_distance`` rows on either side of
+    its borders.  Filling needs nothing further away, so every block is filled exactly
+    on its own; the copies are dropped afterwards.
+    """
+    if block_rows < max_distance:
+        raise ValueError("block_rows must be at least max_distance")
+    numbered = dense_number(df, order_by, "_series_row", start=0)
+    block = F.floor(F.col("_series_row") / F.lit(block_rows)).cast("long")
+    offset = F.col("_series_row") - block * F.lit(block_rows)
+    own = numbered.withColumn("_block", block).withColumn("_own", F.lit(True))
+    before = (numbered.where(offset >= F.lit(block_rows - max_distance))
+              .withColumn("_block", block + 1).withColumn("_own", F.lit(False)))
+    after = (numbered.where((offset < F.lit(max_distance)) & (block > 0))
+             .withColumn("_block", block - 1).withColumn("_own", F.lit(False)))
+    stacked = own.unionByName(before).unionByName(after)
+    filled = fill_gaps_nearest(stacked, column, ["_series_row"], partition_by=["_block"],
+                               max_distance=max_distance, missing=missing, output=output)
+    return filled.where(F.col("_own")).drop("_series_row", "_block", "_own")

@@ -85,8 +85,8 @@ def daily_rollup(
 def daily_weather(raw: DataFrame, null_label: str = NORMAL_LABEL) -> DataFrame:
     """One city-wide row per day over all stations (``DAILY_COLUMNS``).
 
-    Rejects input that lacks any of the descriptive columns, as the export layout is part
-    of the contract.
+    Rejects input that lacks any of the descriptive columns: a station file without its
+    full layout is not a station file this rollup understands.
     """
     require_columns(raw, [*DESCRIPTIVE_COLUMNS, *READING_COLUMNS])
     return daily_rollup(dedup_hourly_readings(raw), DAY_KEY, null_label).select(*DAILY_COLUMNS)

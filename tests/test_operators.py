@@ -18,11 +18,11 @@ from stellate.operators import (
 )
 
 
-def _fill(spark, pattern: str) -> str:
+def _fill(spark, pattern: str, block_rows=None) -> str:
     """Fill a series written as letters with dots for unknown rows; returns the same notation."""
     rows = [(i, None if ch == "." else ch) for i, ch in enumerate(pattern)]
-    df = spark.createDataFrame(rows, "pos int, v string") if rows else None
-    out = fill_gaps_nearest(df, "v", ["pos"]).orderBy("pos").collect()
+    df = spark.createDataFrame(rows, "pos int, v string")
+    out = fill_gaps_nearest(df, "v", ["pos"], block_rows=block_rows).orderBy("pos").collect()
     return "".join(r.v or "." for r in out)
 
 
@@ -42,6 +42,15 @@ def test_gap_filling_cases(spark, given, expected):
     assert _fill(spark, given) == expected
 
 
+@pytest.mark.parametrize("block_rows", [8, 9, 13])
+def test_blocked_gap_filling_equals_single_window(spark, block_rows):
+    import random
+
+    rng = random.Random(block_rows)
+    pattern = "".join(rng.choice("ab" + "." * 6) for _ in range(120))
+    assert _fill(spark, pattern, block_rows) == _fill(spark, pattern)
+
+
 def test_gap_filling_with_sentinel_and_partitions(spark):
     rows = [("s1", 1, "x"), ("s1", 2, "UNKNOWN"), ("s2", 1, "UNKNOWN"), ("s2", 2, "y")]
     df = spark.createDataFrame(rows, "k string, pos int, v string")
