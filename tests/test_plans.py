@@ -35,3 +35,22 @@ def test_scans_prune_columns(spark, data_root):
 def test_daily_rollup_aggregates_partially(spark):
     plan = _plan(weather.daily_weather(weather_df(spark)))
     assert plan.count("HashAggregate") + plan.count("SortAggregate") + plan.count("ObjectHashAggregate") >= 2
+
+
+def test_fact_plan_has_no_single_partition_exchange(spark):
+    f = WarehouseFrames(incidents_df(spark), weather_df(spark))
+    plan = _plan(f.fact)
+    assert "SinglePartition" not in plan
+
+
+def test_results_do_not_depend_on_shuffle_partitions(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(sorted(tuple(r) for r in jobs.fact_table(spark, folder).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
