@@ -10,25 +10,46 @@ from pyspark.sql import functions as F
 from stellate.operators.keys import dense_number
 from stellate.session import materialize as _materialize
 
-# Largest number of rows a lookup side may have to be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Bytes per value assumed when sizing a lookup side for broadcast, by type name.
+_VALUE_BYTES = {"int": 4, "bigint": 8, "double": 8, "float": 4, "smallint": 2, "tinyint": 1,
+                "boolean": 1, "date": 4, "timestamp": 8, "timestamp_ntz": 8, "string": 20}
+
+
+def broadcast_row_limit(df: DataFrame) -> int:
+    """How many rows of ``df`` fit Spark's broadcast budget.
+
+    The budget is the session's ``spark.sql.autoBroadcastJoinThreshold`` (bytes; -1 turns
+    broadcasting off) divided by an estimate of the row width from the schema, so the
+    bound follows the same setting Spark uses for its own joins.
+    """
+    spark = df.sparkSession
+    try:
+        budget = int(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+    except Exception:
+        budget = 10 * 1024 * 1024
+    if budget <= 0:
+        return 0
+    width = 8 + sum(_VALUE_BYTES.get(f.dataType.simpleString(), 16) for f in df.schema.fields)
+    return budget // width
 
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, materialize: bool = True) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None, materialize: bool = True) -> DataFrame:
     """Mark a lookup side for broadcast only if it is proven small enough.
 
     The side is written once to the shared checkpoint folder (so it is computed once and
     survives executor loss; skip with ``materialize=False`` for a side that is already
     stored) and counted; above
-    ``max_rows`` it is returned unmarked and Spark falls back to a shuffle join.  Size
-    estimates of aggregated plans are unreliable, so the count is the check.
+    ``max_rows`` (default: ``broadcast_row_limit``) it is returned unmarked and Spark falls
+    back to a shuffle join.  Size estimates of aggregated plans are unreliable, so the
+    count is the check.
     """
     side = _materialize(df, "lookup") if materialize else df
-    if side.count() <= max_rows:
+    limit = broadcast_row_limit(side) if max_rows is None else max_rows
+    if side.count() <= limit:
         return F.broadcast(side)
     return side
 
@@ -50,7 +71,7 @@ def partition_count(
     keys: Sequence[str],
     name: str,
     count_column: str | None = None,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Put the size of each key group on every row of that group.
 

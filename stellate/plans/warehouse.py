@@ -46,7 +46,7 @@ from stellate.operators import (
     surrogate_keys_counted,
     surrogate_keys_first_seen_counted,
 )
-from stellate.operators.relational import DEFAULT_BROADCAST_ROWS
+from stellate.operators.relational import broadcast_row_limit
 from stellate.plans.incidents import CLEAN_COLUMNS, FILE_ORDER, clean_incidents
 from stellate.plans.weather import DAILY_COLUMNS, DAY_KEY, daily_weather, daily_weather_smoothed
 from stellate.session import materialize, run_concurrently
@@ -130,9 +130,10 @@ def attach(df: DataFrame, lookup: DataFrame, keys: tuple[str, ...], small: bool
     return df.join(side, list(keys), "left").select(*df.columns, *[c for c in lookup.columns if c not in keys])
 
 
-def lookup_side(numbered: Numbered, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """A numbered key map marked for broadcast when its known row count is small enough."""
-    return F.broadcast(numbered.df) if numbered.rows <= max_rows else numbered.df
+def lookup_side(numbered: Numbered, max_rows: int | None = None) -> DataFrame:
+    """A numbered key map marked for broadcast when its known row count fits the budget."""
+    limit = broadcast_row_limit(numbered.df) if max_rows is None else max_rows
+    return F.broadcast(numbered.df) if numbered.rows <= limit else numbered.df
 
 
 def attach_map(df: DataFrame, numbered: Numbered, keys: tuple[str, ...], columns: tuple[str, ...]) -> DataFrame:

@@ -54,3 +54,17 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_lookups_shuffle_when_broadcast_is_off(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        f = WarehouseFrames(incidents_df(spark), weather_df(spark))
+        fact = f.fact
+        plan = _plan(fact)
+        rows = sorted(tuple(r) for r in fact.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+    assert len(rows) == 4 and rows[0][:5] == (1, 1, 1, 1, 2)
