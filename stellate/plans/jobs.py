@@ -18,7 +18,6 @@ from stellate.functions import (
     lowercase_values,
     month_number,
     rename_by_position,
-    replace_whole,
     round_half_even,
     select_columns,
     truncate_to_int,
