@@ -1,6 +1,12 @@
 """Streaming versions of the daily rollups, exact for any split into micro-batches."""
 
-from stellate.streaming.first_arrival import FirstArrivalState, first_arrival_batch, start_first_arrival_stream
+from stellate.streaming.first_arrival import (
+    FirstArrivalState,
+    first_arrival_batch,
+    first_arrivals,
+    start_first_arrival_stream,
+    write_partial_batch,
+)
 from stellate.streaming.rollups import (
     incident_daily_counts,
     start_incident_daily_counts,
@@ -9,6 +15,6 @@ from stellate.streaming.rollups import (
 )
 
 __all__ = [
-    "FirstArrivalState", "first_arrival_batch", "incident_daily_counts", "start_first_arrival_stream",
+    "FirstArrivalState", "first_arrival_batch", "first_arrivals", "write_partial_batch", "incident_daily_counts", "start_first_arrival_stream",
     "start_incident_daily_counts", "start_weather_daily_rollup", "weather_daily_rollup",
 ]

@@ -1,29 +1,37 @@
 """Streaming rollups where the first arrival of each key wins for the whole stream.
 
 Structured Streaming's own ``dropDuplicates`` keeps an arbitrary row when a key repeats
-inside one micro-batch, but here the first line in file order must win.  So each
-micro-batch is handled in ``foreachBatch`` as a batch job:
-
-1. keep the first row per key inside the batch (by the order columns);
-2. drop keys that earlier committed batches already saw (an anti join against the key
-   columns of their stored first arrivals);
-3. store the new first arrivals and their partial aggregate under a fresh attempt
-   folder, then commit the batch by creating ``_commits/<batch id>`` naming the attempt.
-
-A batch that is replayed after a restart finds its commit marker and does nothing; an
-attempt that stopped before committing is ignored by every reader.  The final result
-merges the committed partial aggregates, so it is the same for any split of the stream
-into batches and is never double counted.
+inside one micro-batch, but here the first line in file order must win.  Two ways of
+keeping the "already seen" keys are offered:
+
+* ``state="table"`` (default): each micro-batch is a batch job in ``foreachBatch``.  It
+  keeps the first row per key inside the batch (a window group limit, all on the JVM),
+  drops keys that earlier committed batches stored, and stores its new first arrivals
+  next to its partial aggregate.  A batch reads the key column of all earlier arrivals,
+  so its cost grows with the stream's history; suited to large batches.
+* ``state="store"``: the stream is grouped by key with ``applyInPandasWithState``; each
+  key's new rows arrive together, the earliest is emitted if the key has no state yet,
+  and the state (Spark's checkpointed state store) records it.  A batch costs lookups
+  of its own keys only, at the price of one Python call per key per batch; suited to
+  long-running streams of small batches.
+
+Either way the batch's partial aggregate is written under a fresh attempt folder and
+committed by creating ``_commits/<batch id>``.  A batch replayed after a restart finds
+its marker and writes nothing; an attempt that stopped before committing is ignored by
+every reader.  The final result merges the committed partials, so it is the same for any
+split of the stream into batches.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stellate.operators import keep_first
 from stellate.session import HadoopFS
@@ -32,7 +40,7 @@ Partial = Callable[[DataFrame], DataFrame]
 
 
 class FirstArrivalState:
-    """Committed first arrivals and partial aggregates of one stream, under ``root``."""
+    """Committed partial aggregates of one stream, under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -57,7 +65,8 @@ class FirstArrivalState:
         ]
 
     def arrivals(self, before: int | None = None) -> DataFrame | None:
-        paths = self._paths("arrivals", before)
+        """First arrivals stored by committed batches (``state="table"`` only)."""
+        paths = [p for p in self._paths("arrivals", before) if self.fs.exists(p)]
         return self.spark.read.parquet(*paths) if paths else None
 
     def partials(self) -> DataFrame | None:
@@ -68,6 +77,15 @@ class FirstArrivalState:
         self.fs.write_text(f"{self.root}/_commits/{batch_id}", attempt, overwrite=False)
 
 
+def write_partial_batch(state: FirstArrivalState, arrivals: DataFrame, batch_id: int, partial: Partial) -> None:
+    """Store and commit the partial aggregate of one batch of first arrivals; replays do nothing."""
+    if state.committed(batch_id):
+        return
+    attempt = uuid.uuid4().hex[:12]
+    partial(arrivals).write.mode("errorifexists").parquet(f"{state.root}/partials/batch={batch_id}/attempt={attempt}")
+    state.commit(batch_id, attempt)
+
+
 def first_arrival_batch(
     state: FirstArrivalState,
     batch: DataFrame,
@@ -76,7 +94,7 @@ def first_arrival_batch(
     order_by: Sequence[str],
     partial: Partial,
 ) -> None:
-    """Process one micro-batch (see the module docstring); safe to call again for a replay."""
+    """One micro-batch with ``state="table"``: dedup in the batch and against stored arrivals."""
     if state.committed(batch_id):
         return
     firsts = keep_first(batch, list(keys), list(order_by))
@@ -85,12 +103,44 @@ def first_arrival_batch(
         firsts = firsts.join(seen.select(*keys).distinct(), list(keys), "left_anti")
     attempt = uuid.uuid4().hex[:12]
     arrivals_path = f"{state.root}/arrivals/batch={batch_id}/attempt={attempt}"
+    # Store the batch's first arrivals once; later batches read only their key columns.
     firsts.write.mode("errorifexists").parquet(arrivals_path)
     stored = state.spark.read.parquet(arrivals_path)
     partial(stored).write.mode("errorifexists").parquet(f"{state.root}/partials/batch={batch_id}/attempt={attempt}")
     state.commit(batch_id, attempt)
 
 
+def _first_unseen(order_by: Sequence[str]):
+    order = list(order_by)
+
+    def emit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        parts = list(batches)
+        if state.exists:
+            return
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        if rows.empty:
+            return
+        state.update((True,))
+        yield rows if len(rows) == 1 else rows.sort_values(order, kind="stable").head(1)
+
+    return emit
+
+
+def first_arrivals(stream: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """The streaming rows that are the first arrival of their key over the whole stream.
+
+    Within one micro-batch the earliest row by ``order_by`` wins; a key seen in an earlier
+    batch emits nothing, however late its repeats come.
+    """
+    return stream.groupBy(*keys).applyInPandasWithState(
+        _first_unseen(order_by),
+        outputStructType=stream.schema,
+        stateStructType="seen boolean",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+
+
 def start_first_arrival_stream(
     stream: DataFrame,
     state_root: str,
@@ -99,14 +149,26 @@ def start_first_arrival_stream(
     order_by: Sequence[str],
     partial: Partial,
     trigger: dict | None = None,
+    state: str = "table",
 ) -> StreamingQuery:
-    """Start a stream whose micro-batches feed ``first_arrival_batch``."""
-    state = FirstArrivalState(stream.sparkSession, state_root)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        first_arrival_batch(state, batch, batch_id, keys, order_by, partial)
-
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_location)
+    """Start a stream whose first arrivals per key feed committed partial aggregates.
+
+    ``state`` chooses where seen keys are kept (see the module docstring).
+    """
+    store = FirstArrivalState(stream.sparkSession, state_root)
+    if state == "table":
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            first_arrival_batch(store, batch, batch_id, keys, order_by, partial)
+
+        source = stream
+    elif state == "store":
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            write_partial_batch(store, batch, batch_id, partial)
+
+        source = first_arrivals(stream, keys, order_by)
+    else:
+        raise ValueError(f"unknown state mode {state!r}")
+    writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_location)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
