@@ -388,7 +388,8 @@ def city_daily_weather_smoothed(spark: SparkSession, folder: str) -> DataFrame:
 def wide_incident_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The wide table, stored as crime_weather_source_table and read back."""
     store = new_store(spark, "wide")
-    store.replace("crime_weather_source_table", _frames(spark, folder).wide)
+    clean = incidents.clean_incidents(_incidents(spark, folder))
+    store.replace("crime_weather_source_table", warehouse.incident_weather(clean, _daily(spark, folder), True))
     return store.read("crime_weather_source_table")
 
 
@@ -531,15 +532,21 @@ def restrict_climate_delete(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- reports --------------------------------------------------------------------------
 
+def _daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily weather written once to the checkpoint folder (small, read by a broadcast)."""
+    return materialize(weather.daily_weather(_weather(spark, folder)), "daily-weather")
+
+
 def daily_incidents_weather(spark: SparkSession, folder: str) -> DataFrame:
     """How many incidents happened each day, and in what weather."""
-    f = _frames(spark, folder)
-    return reports.daily_incidents_weather(f.clean, f.daily_weather, daily_materialized=True)
+    clean = incidents.clean_incidents(_incidents(spark, folder))
+    return reports.daily_incidents_weather(clean, _daily(spark, folder), daily_materialized=True)
 
 
 def incidents_by_weather_label(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents and days per daily weather label and crime type."""
-    return reports.incidents_by_weather_label(_frames(spark, folder).wide)
+    clean = incidents.clean_incidents(_incidents(spark, folder))
+    return reports.incidents_by_weather_label(clean, _daily(spark, folder), daily_materialized=True)
 
 
 def neighbourhood_yearly_counts(spark: SparkSession, folder: str) -> DataFrame:

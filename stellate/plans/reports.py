@@ -22,9 +22,15 @@ def daily_incidents_weather(clean: DataFrame, daily: DataFrame, daily_materializ
     )
 
 
-def incidents_by_weather_label(wide: DataFrame) -> DataFrame:
-    """Incidents and distinct days per daily weather label and crime type."""
-    per_day = wide.groupBy("weather", "crime_type", *DAY_KEY).agg(F.count(F.lit(1)).alias("_n"))
+def incidents_by_weather_label(clean: DataFrame, daily: DataFrame, daily_materialized: bool = False) -> DataFrame:
+    """Incidents and distinct days per daily weather label and crime type.
+
+    Incidents are counted per day and crime type before they meet the daily weather, so
+    the join and the final grouping see one row per (day, crime type).
+    """
+    per_day = clean.groupBy(*DAY_KEY, "crime_type").agg(F.count(F.lit(1)).alias("_n"))
+    side = bounded_broadcast(daily.select(*DAY_KEY, "weather"), materialize=not daily_materialized)
+    per_day = per_day.join(side, list(DAY_KEY), "left")
     return per_day.groupBy("weather", "crime_type").agg(
         F.sum("_n").cast("long").alias("incidents"), F.count(F.lit(1)).cast("long").alias("days")
     )
