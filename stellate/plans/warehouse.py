@@ -177,14 +177,26 @@ class WarehouseFrames:
     def wide(self) -> DataFrame:
         return self.wide_ordered.select(*WIDE_COLUMNS)
 
+    @cached_property
+    def clean_ordered(self) -> DataFrame:
+        """Cleaned incidents with file order, for the dimensions that need no weather.
+
+        The weather join keeps every cleaned incident exactly once, so these are the wide
+        table's incident columns; when the wide table is not built yet they come straight
+        from the cleaning, without the weather pipeline.
+        """
+        if "wide_ordered" in self.__dict__:
+            return self.wide_ordered.select(*CLEAN_COLUMNS, *FILE_ORDER)
+        return self._materialize("clean_ordered", clean_incidents(self.incidents, keep_order=True))
+
     @cached_property
     def clean(self) -> DataFrame:
-        return self.wide_ordered.select(*CLEAN_COLUMNS)
+        return self.clean_ordered.select(*CLEAN_COLUMNS)
 
     # -- date -------------------------------------------------------------------------
     @cached_property
     def date_source(self) -> DataFrame:
-        return self.wide.select(*DATE_COLUMNS)
+        return self.clean_ordered.select(*DATE_COLUMNS)
 
     @cached_property
     def date_dimension(self) -> DataFrame:
@@ -193,7 +205,7 @@ class WarehouseFrames:
     @cached_property
     def date_numbered(self) -> Numbered:
         """Dense keys of the incident days with each day's incident count."""
-        days = self.wide.groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("crime_number"))
+        days = self.clean_ordered.groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("crime_number"))
         return dense_number_counted(days, list(DAY_KEY), "date_surrogate_key")
 
     @cached_property
@@ -210,7 +222,7 @@ class WarehouseFrames:
     # -- event ------------------------------------------------------------------------
     @cached_property
     def event_source(self) -> DataFrame:
-        return self.wide.select(*EVENT_COLUMNS)
+        return self.clean_ordered.select(*EVENT_COLUMNS)
 
     @cached_property
     def event_dimension(self) -> DataFrame:
@@ -268,12 +280,12 @@ class WarehouseFrames:
     # -- neighbourhood ----------------------------------------------------------------
     @cached_property
     def neighbourhood_dimension(self) -> DataFrame:
-        return self.wide.select(*HOOD_COLUMNS).distinct()
+        return self.clean_ordered.select(*HOOD_COLUMNS).distinct()
 
     @cached_property
     def neighbourhood_numbered(self) -> Numbered:
         return surrogate_keys_first_seen_counted(
-            self.wide_ordered, ["hood_id"], list(FILE_ORDER), "neighbourhood_surrogate_key"
+            self.clean_ordered, ["hood_id"], list(FILE_ORDER), "neighbourhood_surrogate_key"
         )
 
     @cached_property
