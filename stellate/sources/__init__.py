@@ -1,6 +1,13 @@
 """Sources and sinks: CSV files, CSV lines, JDBC tables and the versioned table store."""
 
-from stellate.sources.files import NULL_TOKENS, parse_csv_lines, read_csv, read_csv_folder
+from stellate.sources.files import (
+    NULL_TOKENS,
+    bulk_load_csv_files,
+    parse_csv_lines,
+    read_csv,
+    read_csv_folder,
+    read_text_lines,
+)
 from stellate.sources.jdbc import read_jdbc_ranges, write_jdbc
 from stellate.sources.store import (
     ConcurrentCommitError,
@@ -18,6 +25,6 @@ def read_table(spark, folder: str, name: str):
 
 __all__ = [
     "NULL_TOKENS", "ConcurrentCommitError", "TableExistsError", "TableNotFoundError", "TableStore",
-    "Transaction", "parse_csv_lines", "read_csv", "read_csv_folder", "read_jdbc_ranges", "read_table",
+    "Transaction", "bulk_load_csv_files", "parse_csv_lines", "read_text_lines", "read_csv", "read_csv_folder", "read_jdbc_ranges", "read_table",
     "write_jdbc",
 ]
