@@ -79,3 +79,38 @@ def test_every_reference_has_a_job():
 def test_job_matches_reference_sql(spark, data_root, name, scale):
     folder = f"{data_root}/{scale}"
     assert_same_rows(JOBS[name](spark, folder), sql_result(folder, BY_QUERY[name]))
+
+
+# Jobs over raw lines only; they must match on tables with nulls, repeated rows and keys.
+RAW_LINE_JOBS = [
+    "rename_by_position", "drop_columns", "select_columns", "filter_in", "dedup_keep_first",
+    "dedup_hourly_readings", "lowercase_values", "map_values", "replace_values", "distinct_first_seen",
+    "table_shape", "fill_gaps_nearest", "head_rows", "surrogate_keys", "surrogate_keys_first_seen",
+    "row_index", "fill_null", "round_half_even", "truncate_to_int", "rollup_daily", "distinct_rows",
+    "table_scan", "daily_weather", "primary_key_violations", "incident_quarantine",
+    "weather_quarantine", "weather_coverage", "event_id_case_collisions",
+]
+
+
+@pytest.fixture(scope="module")
+def odd_folder(data_root):
+    import os
+
+    folder = f"{data_root}/odd"
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables beside the scale folders")
+    return folder
+
+
+@pytest.mark.parametrize("name", RAW_LINE_JOBS)
+def test_raw_line_jobs_on_odd_tables(spark, odd_folder, name):
+    assert_same_rows(JOBS[name](spark, odd_folder), sql_result(odd_folder, BY_QUERY[name]))
+
+
+def test_cleaning_fails_on_kept_line_without_month(spark, odd_folder):
+    counts = sql_result(odd_folder, "WITH " + BY_QUERY["dedup_keep_first"][5:].split(" SELECT * FROM first_lines")[0]
+                        + " SELECT count(*) AS n FROM first_lines WHERE occurrence_year BETWEEN 2017 AND 2020"
+                        " AND occurrence_month IS NULL")
+    assert int(counts.n[0]) > 0
+    with pytest.raises(Exception, match="month"):
+        JOBS["clean_incidents"](spark, odd_folder).collect()
