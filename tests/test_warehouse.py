@@ -117,3 +117,34 @@ def test_restrict_delete_decides_per_row(spark):
     got = sorted((r.climate_surrogate_key, r.fact_rows, r.blocked) for r in decisions.collect())
     assert got == [(1, 2, True), (2, 1, True)]
     assert store.read("climate_surrogate_table").count() == 2
+
+
+class _Stop(RuntimeError):
+    pass
+
+
+@pytest.mark.parametrize("stop_after", [1, 5, 12])
+def test_build_resumes_after_a_stop(spark, stop_after):
+    inc, wea = incidents_df(spark), weather_df(spark)
+    clean_store = TableStore(spark, scratch_folder(spark, "test-clean"))
+    expected = sorted(tuple(r) for r in build.build_warehouse(inc, wea, clean_store, strict=False).collect())
+    store = TableStore(spark, scratch_folder(spark, "test-resume"))
+    seen = []
+
+    def stop(name):
+        seen.append(name)
+        if len(seen) >= stop_after:
+            raise _Stop(name)
+
+    with pytest.raises(_Stop):
+        build.build_warehouse(inc, wea, store, strict=False, on_table_written=stop)
+    assert store.names() == [] and store.unreferenced_folders() == []
+    # A stop that kills the job mid-write leaves folders no version names.
+    tx = store.begin()
+    tx.write("fact_table", spark.createDataFrame([(1,)], "x int"))
+    assert store.names() == []
+    got = sorted(tuple(r) for r in build.build_warehouse(inc, wea, store, strict=False).collect())
+    assert got == expected
+    assert sorted(store.names()) == sorted(build.STORED_TABLES)
+    for name in build.STORED_TABLES:
+        assert sorted(map(tuple, store.read(name).collect())) == sorted(map(tuple, clean_store.read(name).collect()))
