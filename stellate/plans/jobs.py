@@ -607,3 +607,8 @@ def incident_reporting_delay(spark: SparkSession, folder: str) -> DataFrame:
 def neighbourhood_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Neighbourhood ids of the cleaned incidents that carry more than one name."""
     return reports.neighbourhood_name_conflicts(incidents.clean_incidents(_incidents(spark, folder)))
+
+
+def station_daily_weather_smoothed(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and day, days without a label filled from the station's nearest labelled day."""
+    return weather.station_daily_weather_smoothed(_weather(spark, folder))

@@ -353,6 +353,22 @@ p AS (SELECT hood_id, neighbourhood_name, count(*) AS incidents, min(year) AS fi
 SELECT hood_id, neighbourhood_name, names, incidents, first_year, last_year
 FROM (SELECT *, count(*) OVER (PARTITION BY hood_id) AS names FROM p) WHERE names > 1""")
 
+_LABEL_OFFSETS = ", ".join(
+    f"lag(known, {k}) OVER w, lead(known, {k}) OVER w" for k in range(1, 9)
+)
+STATION_DAILY_WEATHER_SMOOTHED_SQL = ("WITH " + FIRST_HOURS_CTE + """,
+d AS (
+  SELECT climate_id, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, CAST(day AS INTEGER) AS day,
+    count(*) AS readings, """ + _EXACT_MEAN + """ AS temperature_mean,
+    min(temp_c) AS temperature_min, max(temp_c) AS temperature_max,
+    max(coalesce(lower(weather), 'UNKNOWN')) AS label
+  FROM hours GROUP BY climate_id, year, month, day
+),
+k AS (SELECT *, CASE WHEN label = 'UNKNOWN' THEN NULL ELSE label END AS known FROM d)
+SELECT climate_id, year, month, day, readings, temperature_mean, temperature_min, temperature_max,
+  coalesce(known, """ + _LABEL_OFFSETS + """, 'UNKNOWN') AS weather
+FROM k WINDOW w AS (PARTITION BY climate_id ORDER BY year, month, day)""")
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "rename_by_position": CALENDAR_RENAMED_SQL,
@@ -412,4 +428,5 @@ BY_QUERY = {
     "event_id_case_collisions": EVENT_ID_CASE_COLLISIONS_SQL,
     "incident_reporting_delay": INCIDENT_REPORTING_DELAY_SQL,
     "neighbourhood_name_conflicts": NEIGHBOURHOOD_NAME_CONFLICTS_SQL,
+    "station_daily_weather_smoothed": STATION_DAILY_WEATHER_SMOOTHED_SQL,
 }

@@ -110,6 +110,19 @@ def station_daily_rollup(raw: DataFrame) -> DataFrame:
     return daily_rollup(dedup_hourly_readings(raw), ("climate_id", *DAY_KEY), NORMAL_LABEL, with_count=True)
 
 
+def station_daily_weather_smoothed(raw: DataFrame, max_distance: int = FILL_DISTANCE) -> DataFrame:
+    """Per station and day, with a day without any label filled from the same station's days.
+
+    As ``station_daily_rollup`` but a missing hourly label counts as ``UNKNOWN``; a station
+    day left ``UNKNOWN`` takes the label of the nearest labelled day of that station at
+    most ``max_distance`` rows away (the earlier on a tie).  One station's days are bounded
+    by the calendar, so each station's window is small.
+    """
+    daily = daily_rollup(dedup_hourly_readings(raw), ("climate_id", *DAY_KEY), UNKNOWN_LABEL, with_count=True)
+    return fill_gaps_nearest(daily, "weather", list(DAY_KEY), partition_by=["climate_id"],
+                             max_distance=max_distance, missing=UNKNOWN_LABEL)
+
+
 def fill_missing_temperatures(raw: DataFrame, max_distance: int = FILL_DISTANCE) -> DataFrame:
     """Each station hour with ``temp_filled``: its reading or the nearest known one within reach."""
     hours = dedup_hourly_readings(raw).select(*HOUR_KEY, "temp_c")

@@ -67,6 +67,7 @@ JOBS = {
     "event_id_case_collisions": jobs.event_id_case_collisions,
     "incident_reporting_delay": jobs.incident_reporting_delay,
     "neighbourhood_name_conflicts": jobs.neighbourhood_name_conflicts,
+    "station_daily_weather_smoothed": jobs.station_daily_weather_smoothed,
 }
 
 
