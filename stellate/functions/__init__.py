@@ -19,6 +19,7 @@ from stellate.functions.scalars import (
     replace_whole,
     round_half_even,
     mean_of_sum,
+    strict_cast,
     strict_int,
     truncate_to_int,
 )
@@ -26,6 +27,6 @@ from stellate.functions.scalars import (
 __all__ = [
     "MONTH_NAMES", "cast_columns", "drop_columns", "exact_decimal", "fill_null", "lowercase_columns",
     "lowercase_values", "map_values", "month_number", "rename_by_position", "replace_whole",
-    "require_columns", "round_half_even", "mean_of_sum", "select_columns", "strict_int",
+    "require_columns", "round_half_even", "mean_of_sum", "select_columns", "strict_cast", "strict_int",
     "truncate_to_int", "union_by_name",
 ]

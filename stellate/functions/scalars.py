@@ -51,31 +51,30 @@ def fill_null(c: str | Column, value: object) -> Column:
     return F.coalesce(_col(c), F.lit(value))
 
 
-def strict_int(c: str | Column, name: str) -> Column:
-    """Convert to INT, raising on null or on text that is not a whole number.
+def strict_cast(c: str | Column, to: str, name: str) -> Column:
+    """Convert to type ``to``, raising on null or on a value that does not convert.
 
     Spark's ANSI cast already rejects junk; this also rejects null and does not depend
     on the session's ANSI setting.
     """
     col = _col(c)
-    converted = col.try_cast("int")
+    converted = col.try_cast(to)
     return F.when(
-        col.isNull(), F.raise_error(F.lit(f"cannot convert null in column {name} to an integer"))
+        col.isNull(), F.raise_error(F.lit(f"cannot convert null in column {name} to {to}"))
     ).when(
         converted.isNull(),
-        F.raise_error(F.concat(F.lit(f"cannot convert value in column {name} to an integer: "),
-                               col.cast("string"))),
+        F.raise_error(F.concat(F.lit(f"cannot convert value in column {name} to {to}: "), col.cast("string"))),
     ).otherwise(converted)
 
 
+def strict_int(c: str | Column, name: str) -> Column:
+    """``strict_cast`` to INT: a whole number, never null."""
+    return strict_cast(c, "int", name)
+
+
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Strictly convert columns to integer types; fails the job on null or junk."""
-    out = {}
-    for name, typ in types.items():
-        if typ not in ("int", "integer"):
-            raise ValueError(f"strict conversion supports int only, not {typ}")
-        out[name] = strict_int(name, name)
-    return df.withColumns(out)
+    """Strictly convert columns by a name-to-type map; fails the job on null or junk."""
+    return df.withColumns({name: strict_cast(name, typ, name) for name, typ in types.items()})
 
 
 def round_half_even(c: str | Column) -> Column:

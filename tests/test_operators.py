@@ -115,3 +115,15 @@ def test_flag_first_marks_one_copy(spark):
     got = sorted((r.k or "", r.line_number, r.is_first) for r in
                  flag_first(df, ["k"], ["source_file", "line_number"]).collect())
     assert got == [("", 4, True), ("", 5, False), ("a", 1, True), ("a", 2, False), ("a", 2, False), ("b", 3, True)]
+
+
+def test_cast_columns_by_type_map(spark):
+    from stellate.functions import cast_columns
+
+    df = spark.createDataFrame([("1", "2.5", "2017-01-02")], "a string, b string, c string")
+    out = cast_columns(df, {"a": "int", "b": "double", "c": "date"}).collect()[0]
+    assert (out.a, out.b, str(out.c)) == (1, 2.5, "2017-01-02")
+    for bad in [("x", "2.5", "2017-01-02"), (None, "2.5", "2017-01-02"), ("1", "2.5", "not a date")]:
+        with pytest.raises(Exception, match="cannot convert"):
+            cast_columns(spark.createDataFrame([bad], "a string, b string, c string"),
+                         {"a": "int", "b": "double", "c": "date"}).collect()
