@@ -127,3 +127,16 @@ def test_cast_columns_by_type_map(spark):
         with pytest.raises(Exception, match="cannot convert"):
             cast_columns(spark.createDataFrame([bad], "a string, b string, c string"),
                          {"a": "int", "b": "double", "c": "date"}).collect()
+
+
+def test_hot_key_holding_a_third_of_rows(spark):
+    from stellate.operators import flag_first
+
+    rows = [("hot" if i % 3 == 0 else f"k{i}", "f", 3000 - i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, source_file string, line_number int").repartition(7)
+    firsts = {r.k: r.line_number for r in keep_first(df, ["k"], ["source_file", "line_number"]).collect()}
+    assert firsts["hot"] == min(ln for k, _, ln in rows if k == "hot") and len(firsts) == 2001
+    flagged = flag_first(df, ["k"], ["source_file", "line_number"]).where("is_first").groupBy("k").count()
+    assert flagged.count() == 2001 and flagged.where("count <> 1").count() == 0
+    counts = {r.k: r.n for r in partition_count(df, ["k"], "n").where("k = 'hot'").collect()}
+    assert counts == {"hot": 1000}
