@@ -46,11 +46,13 @@ def dense_number_counted(
     the only thing brought to the driver; each partition's offset is then a literal, so
     numbering needs no join.
     """
-    spark = df.sparkSession
-    n_parts = max(1, partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
     order = _cols(order_by)
+    # Without an explicit count, adaptive execution sizes the range partitions to the
+    # data (at most spark.sql.shuffle.partitions), so a small key set is not spread over
+    # hundreds of near-empty tasks.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     tagged = materialize(
-        df.repartitionByRange(n_parts, *order)
+        ranged
         .sortWithinPartitions(*order)
         .withColumn("_dense_tag", F.monotonically_increasing_id()),
         "dense-keys",
