@@ -67,27 +67,21 @@ def segments(data: np.ndarray) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 5
 
 
-def _first_in_text(lead: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    """Which segments have no equal one earlier in their text."""
-    first = np.zeros(len(lead), bool)
-    order = np.lexsort((whole, lead))
-    first[order] = np.r_[True, (np.diff(lead[order]) != 0) | (np.diff(whole[order]) != 0)][:len(lead)]
-    return first
-
-
 def _tag(text: Column) -> Column:
     """15 bits that tell apart different texts under one id."""
     return F.xxhash64(text).bitwiseAND(0x7FFF)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Segments as ``lead``, ``whole``, ``doc_key`` and ``place``: 15 bits of tag, 41 of start, 7 of the number of strings."""
+    """Segments as ``lead``, ``whole``, ``doc_key`` and ``place``.
+
+    A place packs 15 bits of tag, 34 of the first start, 7 of the way to the anchor and 7 of the number of strings.
+    """
     for batch in batches:
         out = [[np.zeros(0, np.int64)] * 4]
         for text, doc, tag in zip(*(batch.column(c).to_pylist() for c in ("text", "doc_key", "tag"))):
-            lead, whole, start, count, _ = segments(np.frombuffer(text.encode("utf-8", "replace"), np.uint8))
-            own = _first_in_text(lead, whole)
-            out.append([lead[own], whole[own], np.full(own.sum(), doc), (tag << 48) | (start[own] << 7) | count[own]])
+            lead, whole, start, count, anchor = segments(np.frombuffer(text.encode("utf-8", "replace"), np.uint8))
+            out.append([lead, whole, np.full(len(lead), doc), (tag << 48) | (start << 14) | ((anchor - start) << 7) | count])
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["lead", "whole", "doc_key", "place"])
 
 
@@ -135,9 +129,9 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for packed, doc, tag, places in zip(*(batch.column(c).to_pylist() for c in ("packed", "doc_key", "tag", "places"))):
             text = zlib.decompress(packed)
-            _, _, starts, counts, anchors = segments(np.frombuffer(text, np.uint8))
-            at = np.searchsorted(starts, np.sort((np.array(places) >> 7) & ((1 << 41) - 1)))
-            for low, count, anchor in zip(starts[at].tolist(), counts[at].tolist(), anchors[at].tolist()):
+            for place in places:
+                low, count = (place >> 14) & ((1 << 34) - 1), place & 127
+                anchor = low + ((place >> 7) & 127)
                 for part in range((anchor - low - count + 1) // _PART, (anchor - low) // _PART + 1):
                     first = max(low, anchor - part * _PART - _PART + 1)
                     end = min(low + count, anchor - part * _PART + 1)
@@ -207,16 +201,14 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text without the given ranges and without segments that repeat within it."""
+    """Each text without the given ranges."""
     for batch in batches:
         sizes, spans, kept = [], [], []
         for packed, starts, ends in zip(*(batch.column(c).to_pylist() for c in ("packed", "starts", "ends"))):
             data = np.frombuffer(zlib.decompress(packed), np.uint8)
-            lead, whole, start, count, _ = segments(data)
-            again = ~_first_in_text(lead, whole)
             change = np.zeros(len(data) + 1, np.int32)
-            np.add.at(change, np.r_[start[again], np.array(starts or (), np.int64)], 1)
-            np.add.at(change, np.r_[start[again] + count[again] + LENGTH - 1, np.array(ends or (), np.int64)], -1)
+            np.add.at(change, np.array(starts or (), np.int64), 1)
+            np.add.at(change, np.array(ends or (), np.int64), -1)
             gone = np.cumsum(change)[:-1] > 0
             sizes.append(len(data))
             spans.append(np.flatnonzero(np.diff(gone, prepend=False, append=False)))
@@ -252,7 +244,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     compared = suffixes.repartitionByRange("lead", "part").sortWithinPartitions("lead", "part")
     found = materialize(compared.mapInArrow(_compare, "doc_key long, tag long, start long, end long"), "repeats")
 
-    start = F.shiftright("place", 7).bitwiseAND((1 << 41) - 1)
+    start = F.shiftright("place", 14).bitwiseAND((1 << 34) - 1)
     copies = sifted.where("copy").select("doc_key", tag, start.alias("start"), (start + F.col("place").bitwiseAND(127) + LENGTH - 1).alias("end"))
     ranges = copies.union(found).groupBy("doc_key", "tag").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     return packed.join(ranges, ["doc_key", "tag"], "left").mapInArrow(_cut, "doc_key long, n_bytes long, spans array<long>, kept binary")
