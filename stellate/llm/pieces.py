@@ -9,6 +9,7 @@ exactly if each two neighbours are, so at every place one candidate piece fits.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -25,7 +26,8 @@ from stellate.sources import read_table
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 _MOST_PAIRS = 1_000_000
-_MOST_WORDS = 500_000
+_MOST_WORDS = 300_000
+_TOGETHER = 4_000_000
 NEVER = float("-inf")
 
 
@@ -47,7 +49,7 @@ class PieceCoder:
         self.longest = max(map(len, self.ids))
         self.tails = dict.fromkeys((p[k:] for p in self.ids for k in range(1, len(p))), b"")
         self.tails.update((p, self._code(p)) for p in self.ids)
-        self.spelled = [b""] * len(ids)
+        self.spelled = np.full(len(ids), b"", object)
         for piece, i in self.ids.items():
             self.spelled[i] = piece.replace(MARK, " ").encode()
         for value, i in self.bytes.items():
@@ -128,6 +130,8 @@ class PieceCoder:
         """The ids (as int32 bytes) of distinct parts that ``cut`` finds."""
         tails, pairs, fits, out = self.tails, self.pairs, self._fits, {}
         alone = self._code(MARK)
+        collecting = gc.isenabled()
+        gc.disable()  # the many tuples below hold no cycles
         before, last, paths = "", [""], [b""]
         for word, marked in sorted((MARK + w.lstrip(MARK) if w.startswith(MARK) else w, w) for w in words):
             same = 0
@@ -155,6 +159,8 @@ class PieceCoder:
             if extra:
                 path = self._marks(extra + 1) + path[len(alone):] if path.startswith(alone) else self._marks(extra) + path
             out[marked] = path
+        if collecting:
+            gc.enable()
         return out
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -166,9 +172,9 @@ class PieceCoder:
         codes.update(self.encode_words(set().union(*words).difference(codes)))
         return [np.frombuffer(b"".join([codes[w] for w in each]), np.int32) for each in words]
 
-    def decode(self, ids: Iterable[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text that ids spell; bytes that are no UTF-8 become replacement characters."""
-        text = b"".join([self.spelled[i] for i in ids]).decode("utf-8", "replace")
+        text = b"".join(self.spelled[ids].tolist()).decode("utf-8", "replace")
         return text[1:] if text.startswith(" ") else text
 
 
@@ -200,7 +206,14 @@ def encode_pieces(df: DataFrame, source: str = "text", target: str = "token_ids"
     data = _read(model)
 
     def convert(texts: pa.Array) -> pa.Array:
-        ids = _coder(data).encode([t or "" for t in texts.to_pylist()])
+        ids, some, size = [], [], 0
+        for text in texts:
+            some.append(text.as_py() or "")
+            size += len(some[-1])
+            if size > _TOGETHER:
+                ids += _coder(data).encode(some)
+                some, size = [], 0
+        ids += _coder(data).encode(some)
         offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
 
@@ -212,7 +225,7 @@ def decode_pieces(df: DataFrame, source: str = "token_ids", target: str = "decod
     data = _read(model)
 
     def convert(ids: pa.Array) -> pa.Array:
-        return pa.array([_coder(data).decode(x or ()) for x in ids.to_pylist()], pa.string())
+        return pa.array([_coder(data).decode(np.asarray(x.values if x.is_valid else (), np.int64)) for x in ids], pa.string())
 
     return _with(df.drop(target), source, target, "string", convert)
 
