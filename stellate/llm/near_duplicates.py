@@ -93,8 +93,8 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             shingles = np.sort(shingle_hashes(text))
             starts = np.flatnonzero(np.r_[True, shingles[1:] != shingles[:-1]])
             repeat = np.arange(len(shingles)) - np.repeat(starts, np.diff(np.r_[starts, len(shingles)]))
-            sets.append(mix(shingles + repeat.astype(np.uint64) * _STEP).astype(np.int64))
-        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+            sets.append((mix(shingles + repeat.astype(np.uint64) * _STEP) >> np.uint64(32)).astype(np.uint32).view(np.int32))
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int32()))], ["node", "shingles"])
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
@@ -114,9 +114,10 @@ def near_duplicate_groups(docs: DataFrame, least: float = MIN_SIMILARITY) -> Dat
     compared once.  Texts without any word, empty and null ones among them, are grouped only with
     equal texts.  Rows that repeat an id count as one document.
 
-    Large groups are joined by comparing each band's members with one of them, in a few
-    passes with other choices; only members still in different groups are then compared with
-    each other, so no link is lost and a group of near copies does not meet itself.
+    Large groups are joined by comparing each band's members with one of them: first with the one
+    that shares bands with most others, which tends to be the text that the others are variants of,
+    then with another.  Only members still in different groups are then compared with each other,
+    so no link is lost and a group of near copies does not meet itself.
     """
     signed = materialize(keyed_texts(docs).mapInArrow(
         _bands, "doc_key long, text_hash long, bag long, twin long, bands array<long>"), "signatures")
@@ -124,19 +125,21 @@ def near_duplicate_groups(docs: DataFrame, least: float = MIN_SIMILARITY) -> Dat
     copies = materialize(copies, "copies")
     nodes = signed.join(copies.select(F.col("node").alias("doc_key"), "bag", "twin"), ["doc_key", "bag", "twin"])
     banded = nodes.select(F.col("doc_key").alias("node"), F.explode("bands").alias("band")).distinct()
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(banded.join(shared, "band"), "bands")
+    company = members.groupBy("node").agg((-F.sum("n")).alias("order"))
+    members = materialize(members.join(company, "node").select("band", "node", "order"), "bands")
     wanted = members.select("node").distinct()
     texts = keyed_texts(docs).select(F.col("doc_key").alias("node"), "text")
-    sets = materialize(texts.join(wanted, "node").mapInArrow(_shingle_sets, "node long, shingles array<long>"), "shingles")
+    sets = materialize(texts.join(wanted, "node").mapInArrow(_shingle_sets, "node long, shingles array<int>"), "shingles")
 
     links, groups = None, wanted.select("node", F.col("node").alias("component"))
     for turn in range(STAR_PASSES + 1):
         placed = materialize(members.join(groups, "node", "left")
-                             .select("band", "node", F.coalesce("component", "node").alias("component")), "placed")
+                             .select("band", "node", "order", F.coalesce("component", "node").alias("component")), "placed")
         open_bands = placed.groupBy("band").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min(F.struct(F.xxhash64(F.lit(turn), "node").alias("order"), F.col("node").alias("a"), F.col("component").alias("own"))).alias("lead"))
+            F.min(F.struct((F.xxhash64("node") if turn else F.col("order")).alias("order"), F.col("node").alias("a"), F.col("component").alias("own"))).alias("lead"))
         open_bands = open_bands.where("low < high")
         if turn < STAR_PASSES:
             pairs = placed.join(open_bands, "band").where("component <> lead.own").select(
