@@ -23,8 +23,12 @@ def _col(c: str | Column) -> Column:
 
 
 def lowercase_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Lower-case string values in place; nulls stay null and nothing is trimmed."""
-    return df.withColumns({c: F.lower(F.col(c)) for c in columns})
+    """Lower-case string values in place, letter by letter; nulls stay null and nothing is trimmed.
+
+    ``lower`` alone would turn a dotted capital I into two characters and a sigma at a word's end
+    into its final form.
+    """
+    return df.withColumns({c: F.lower(F.translate(F.col(c), "\u0130\u03a3", "i\u03c3")) for c in columns})
 
 
 def map_values(c: str | Column, mapping: Mapping[str, object]) -> Column:

@@ -93,7 +93,7 @@ def cascade_delete(
     """Delete rows of ``table`` matching ``condition`` and follow the foreign keys.
 
     Children on a cascading key lose the rows that refer to deleted parents, level by
-    level.  A restricting key with any referencing child row stops the delete with
+    level, also where several keys lead to one table or a table refers to itself.  A restricting key with any referencing child row stops the delete with
     ``DeleteRestricted`` before anything changes (one small job per restricting edge).
     Returns the new version of every table; unaffected tables are passed through.
     """
@@ -108,7 +108,12 @@ def cascade_delete(
                 continue
             child = tables[fk.table]
             if fk.on_delete == "cascade":
-                doomed[fk.table] = _matching(child, doomed[parent], fk, "left_semi")
+                found = _matching(remaining[fk.table], doomed[parent], fk, "left_semi")
+                if fk.table in doomed:
+                    if found.isEmpty():
+                        continue
+                    found = doomed[fk.table].unionByName(found)
+                doomed[fk.table] = found
                 remaining[fk.table] = _matching(remaining[fk.table], doomed[parent], fk, "left_anti")
                 frontier.append(fk.table)
             elif check_restrict:

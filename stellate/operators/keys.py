@@ -60,17 +60,11 @@ def dense_number_counted(
     part = F.shiftright(F.col("_dense_tag"), _POSITION_BITS)
     pos = F.col("_dense_tag").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     counts = dict(tagged.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, total = {}, 0
-    for p in sorted(counts):
-        offsets[p] = total
-        total += counts[p]
-    if offsets:
-        pairs = []
-        for p, off in offsets.items():
-            pairs += [F.lit(p), F.lit(off)]
-        offset = F.element_at(F.create_map(*pairs), part)
-    else:
-        offset = F.lit(0)
+    offsets, total = [], 0
+    for p in range(max(counts, default=-1) + 1):
+        offsets.append(F.lit(total).cast("long"))
+        total += counts.get(p, 0)
+    offset = F.get(F.array(*offsets), part.cast("int")) if offsets else F.lit(0)
     numbered = tagged.withColumn(name, (offset + pos + F.lit(start)).cast("long")).drop("_dense_tag")
     return Numbered(numbered, total)
 

@@ -11,6 +11,8 @@ incident whose first line is out of range disappears, and two spellings of one n
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,7 +94,8 @@ def clean_incidents(
 
     With ``keep_order`` the file-order columns ``source_file`` and ``line_number`` are
     appended, for steps that number things by first appearance; ``carry`` appends other
-    raw columns unchanged.
+    raw columns unchanged.  A kept line whose number fields do not convert fails the job, also
+    when the reader of the result does not use these columns.
     """
     raw = lowercase_columns(raw)
     require_columns(raw, [*RAW_COLUMNS, *FILE_ORDER])
@@ -100,16 +103,22 @@ def clean_incidents(
     text = lowercase_values(kept, TEXT_COLUMNS)
     named = normalize_neighbourhood(text)
     order = list(FILE_ORDER) if keep_order else []
-    return named.select(
+    numbers = {
+        "year": strict_int("occurrence_year", "year"),
+        "month": strict_int(month_number("occurrence_month"), "month"),
+        "day": strict_int("occurrence_day", "day"),
+        "day_of_year": strict_int("day_of_year", "day_of_year"),
+        "hood_id": strict_int("hood_id", "hood_id"),
+    }
+    converts = reduce(and_, [value.isNotNull() for value in numbers.values()])
+    checked = named.where(F.when(F.col("occurrence_year").isin(list(years)), converts).otherwise(False))
+    return checked.select(
         "event_id",
         "location_type",
-        strict_int("occurrence_year", "year").alias("year"),
-        strict_int(month_number("occurrence_month"), "month").alias("month"),
-        strict_int("occurrence_day", "day").alias("day"),
-        strict_int("day_of_year", "day_of_year").alias("day_of_year"),
+        *[numbers[c].alias(c) for c in ("year", "month", "day", "day_of_year")],
         "day_of_week",
         "crime_type",
-        strict_int("hood_id", "hood_id").alias("hood_id"),
+        numbers["hood_id"].alias("hood_id"),
         "neighbourhood_name",
         *order,
         *carry,

@@ -399,7 +399,7 @@ def _store_dimension(
     primary_keys: list[PrimaryKey],
     foreign_keys: list[ForeignKey],
 ) -> TableStore:
-    """Write a dimension's tables and their key check results (one job for all checks)."""
+    """Write tables that belong together and their key check results (one job for all checks)."""
     store = new_store(spark, "dimension")
     with store.begin() as tx:
         run_concurrently([lambda n=name, d=df: tx.write(n, d) for name, df in tables.items()])
@@ -408,9 +408,8 @@ def _store_dimension(
     return store
 
 
-def _keys_of(dimension: str, surrogate: str) -> tuple[list[PrimaryKey], list[ForeignKey]]:
-    """The declared keys among a dimension table and its surrogate map."""
-    names = {dimension, surrogate}
+def _keys_of(*names: str) -> tuple[list[PrimaryKey], list[ForeignKey]]:
+    """The declared keys of and among the named tables."""
     pks = [pk for pk in warehouse.PRIMARY_KEYS if pk.table in names]
     fks = [fk for fk in warehouse.FOREIGN_KEYS if fk.table in names and fk.parent in names]
     return pks, fks
@@ -475,8 +474,20 @@ def keyed_wide_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact table: four surrogate keys, day count and unrounded temperatures."""
-    return _frames(spark, folder).fact
+    """The fact table: four surrogate keys, day count and unrounded temperatures.
+
+    Stores the fact with the surrogate tables it refers to and the results of its key checks, and
+    returns the stored rows.
+    """
+    f = _frames(spark, folder)
+    tables = {
+        "fact_table": f.fact,
+        "date_surrogate_table": f.date_surrogate,
+        "crime_event_surrogate_table": f.event_surrogate,
+        "climate_surrogate_table": f.climate_surrogate,
+        "neighbourhood_surrogate_table": f.neighbourhood_surrogate,
+    }
+    return _store_dimension(spark, tables, *_keys_of(*tables)).read("fact_table")
 
 
 def build_warehouse_report(spark: SparkSession, folder: str) -> DataFrame:

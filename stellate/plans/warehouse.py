@@ -179,15 +179,8 @@ class WarehouseFrames:
 
     @cached_property
     def clean_ordered(self) -> DataFrame:
-        """Cleaned incidents with file order, for the dimensions that need no weather.
-
-        The weather join keeps every cleaned incident exactly once, so these are the wide
-        table's incident columns; when the wide table is not built yet they come straight
-        from the cleaning, without the weather pipeline.
-        """
-        if "wide_ordered" in self.__dict__:
-            return self.wide_ordered.select(*CLEAN_COLUMNS, *FILE_ORDER)
-        return self._materialize("clean_ordered", clean_incidents(self.incidents, keep_order=True))
+        """The incident columns of the wide table, which holds every cleaned incident once, in file order."""
+        return self.wide_ordered.select(*CLEAN_COLUMNS, *FILE_ORDER)
 
     @cached_property
     def clean(self) -> DataFrame:

@@ -138,12 +138,25 @@ class HadoopFS:
         return sorted(out)
 
     def write_text(self, path: str, text: str, overwrite: bool = False) -> None:
+        """Write a file that appears under its name only when complete.
+
+        The text goes to a new name beside the folder and is then renamed, so a stop at any point
+        leaves either the whole file or none.
+        """
         p = self._path(path)
-        out = self._fs(p).create(p, overwrite)
+        fs = self._fs(p)
+        draft = self._path(f"{p.getParent().toString()}-draft-{uuid.uuid4().hex}")
+        out = fs.create(draft, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        fs.mkdirs(p.getParent())
+        if overwrite and fs.exists(p):
+            fs.delete(p, False)
+        if fs.exists(p) or not fs.rename(draft, p):
+            fs.delete(draft, False)
+            raise FileExistsError(path)
 
     def read_text(self, path: str) -> str:
         p = self._path(path)
