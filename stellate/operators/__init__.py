@@ -11,7 +11,7 @@ from stellate.operators.constraints import (
     primary_key_violation_count,
     restrict_delete,
 )
-from stellate.operators.dedup import first_of_each, flag_first, keep_first, mark_first
+from stellate.operators.dedup import first_of_each, flag_first, keep_first
 from stellate.operators.keys import (
     Numbered,
     dense_number,
@@ -25,19 +25,18 @@ from stellate.operators.keys import (
 from stellate.operators.relational import (
     bounded_broadcast,
     distinct_first_seen,
-    null_safe_join,
     partition_count,
     sort_with_position,
     table_shapes,
     top_k,
 )
-from stellate.operators.series import fill_gaps_nearest
+from stellate.operators.series import fill_gaps_nearest, latest_known
 
 __all__ = [
     "DeleteRestricted", "ForeignKey", "Numbered", "dense_number_counted", "surrogate_keys_counted",
     "surrogate_keys_first_seen_counted", "PrimaryKey", "bounded_broadcast", "cascade_delete",
     "dense_number", "distinct_first_seen", "fill_gaps_nearest", "first_of_each", "keep_first",
-    "flag_first", "mark_first", "null_safe_join", "orphan_count", "orphans", "partition_count",
+    "flag_first", "latest_known", "orphan_count", "orphans", "partition_count",
     "primary_key_groups", "primary_key_violation_count", "restrict_delete", "row_index",
     "sort_with_position", "surrogate_keys", "surrogate_keys_first_seen", "table_shapes", "top_k",
 ]

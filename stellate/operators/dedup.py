@@ -27,16 +27,6 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Colu
     return df.withColumn("_first_rank", F.row_number().over(w)).where("_first_rank = 1").drop("_first_rank")
 
 
-def mark_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], name: str = "is_first") -> DataFrame:
-    """Every row, with a boolean ``name`` that is true on the first row per key.
-
-    Meant for keys whose groups are small (such as one station hour); it keeps every row
-    of a group in one task.
-    """
-    w = Window.partitionBy(*keys).orderBy(*_cols(order_by))
-    return df.withColumn(name, F.row_number().over(w) == 1)
-
-
 def first_of_each(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], name: str = "first") -> DataFrame:
     """One row per key with ``name``, the struct of the least ``order_by`` values.
 

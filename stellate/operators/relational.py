@@ -54,18 +54,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None, materialize: b
     return side
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on equal keys where null matches null; key columns appear once, first."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    joined = left.join(right, cond, how)
-    rest_left = [left[c] for c in left.columns if c not in keys]
-    rest_right = [right[c] for c in right.columns if c not in keys]
-    return joined.select(*[left[k].alias(k) for k in keys], *rest_left, *rest_right)
-
-
 def partition_count(
     df: DataFrame,
     keys: Sequence[str],

@@ -83,3 +83,26 @@ def _fill_in_blocks(
     filled = fill_gaps_nearest(stacked, column, ["_series_row"], partition_by=["_block"],
                                max_distance=max_distance, missing=missing, output=output)
     return filled.where(F.col("_own")).drop("_series_row", "_block", "_own")
+
+
+def latest_known(wanted: DataFrame, known: DataFrame, position: str, block: int, output: str = "latest") -> DataFrame:
+    """For each distinct position of ``wanted``, the row of ``known`` at or before it.
+
+    ``position`` is an integer, unique in ``known``.  The result has one row per position, with the
+    row found as a struct in ``output`` (null if there is none).  Positions are searched in blocks
+    of ``block`` side by side; a block without an earlier row takes the last one of the blocks
+    before it, so only one row per block is put in order in a single task.
+    """
+    row = F.struct(position, *[c for c in known.columns if c != position])
+    marks = known.select(position, row.alias("_row"), F.lit(False).alias("_wanted")).unionByName(
+        wanted.where(F.col(position).isNotNull()).select(position, F.lit(True).alias("_wanted")).distinct(),
+        allowMissingColumns=True,
+    )
+    marks = marks.groupBy(position).agg(F.max("_row").alias("_row"), F.max("_wanted").alias("_wanted"))
+    marks = marks.withColumn("_block", F.floor(F.col(position) / F.lit(block)))
+    earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = marks.groupBy("_block").agg(F.max("_row").alias("_last")).select(
+        "_block", F.last("_last", ignorenulls=True).over(earlier_blocks).alias("_carried"))
+    in_block = Window.partitionBy("_block").orderBy(position)
+    found = marks.withColumn("_row", F.last("_row", ignorenulls=True).over(in_block)).where("_wanted")
+    return found.join(carried, "_block").select(position, F.coalesce("_row", "_carried").alias(output))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -21,11 +21,13 @@ from stellate.operators import (
     PrimaryKey,
     cascade_delete,
     orphan_count,
+    partition_count,
     primary_key_violation_count,
     restrict_delete,
 )
 from stellate.plans.incidents import CLEAN_COLUMNS
 from stellate.plans.warehouse import (
+    FACT_COLUMNS,
     FOREIGN_KEYS,
     PRIMARY_KEYS,
     STAGING_TABLES,
@@ -200,16 +202,47 @@ def delete_dates(store: TableStore, months: Sequence[tuple[int, int]] = ((2018,
         changed = ["date_dimension_table", "date_surrogate_table", "fact_table"]
         for name in changed:
             tx.write(name, after_tables[name])
-        reduced = {name: tx.read(name) for name in STORED_TABLES}
-        cascading = [fk for fk in FOREIGN_KEYS if fk.on_delete == "cascade" and fk.table in changed]
-        left_over = [r for r in constraint_checks(reduced, (), cascading).collect() if r.violations]
-        if left_over:
-            raise WarehouseIntegrityError(f"cascade left orphans: {[tuple(r) for r in left_over]}")
+        reduced = _without_orphans(tx, changed)
         after = {r.table_name: r.row_count for r in row_counts({n: reduced[n] for n in names}).collect()}
     schema = "table_name string, rows_before bigint, rows_after bigint"
     return spark.createDataFrame([(n, int(before[n]), int(after[n])) for n in names], schema)
 
 
+def _without_orphans(tx: Transaction, changed: Sequence[str]) -> dict[str, DataFrame]:
+    """The stored tables, after checking that a cascade left no orphans in the ``changed`` ones."""
+    tables = {name: tx.read(name) for name in STORED_TABLES}
+    cascading = [fk for fk in FOREIGN_KEYS if fk.on_delete == "cascade" and fk.table in changed]
+    left_over = [r for r in constraint_checks(tables, (), cascading).collect() if r.violations]
+    if left_over:
+        raise WarehouseIntegrityError(f"cascade left orphans: {[tuple(r) for r in left_over]}")
+    return tables
+
+
+def recount_days(fact: DataFrame) -> DataFrame:
+    """The fact with ``crime_number`` set to the number of its rows that share the row's date key."""
+    return partition_count(fact.drop("crime_number"), ["date_surrogate_key"], "crime_number", "date_surrogate_key").select(*FACT_COLUMNS)
+
+
+def delete_events(store: TableStore, condition: Column) -> None:
+    """Delete the incidents that have an event dimension row matching ``condition``, and recount their days.
+
+    All dimension rows of such an incident go, then its surrogate and fact rows.  The daily counts
+    of the remaining fact rows are computed anew; keys and all other tables stay as they are.
+    """
+    dimension, surrogate, fact = "crime_event_dimension_table", "crime_event_surrogate_table", "fact_table"
+    with store.begin() as tx:
+        tables = {name: tx.read(name) for name in STORED_TABLES}
+        doomed = tables[dimension].where(condition).select("event_id", F.lit(True).alias("_doomed")).distinct()
+        marked = tables[dimension].join(doomed, "event_id", "left")
+        after = cascade_delete({**tables, dimension: marked}, FOREIGN_KEYS, dimension, F.col("_doomed"))
+        tx.write(dimension, after[dimension].select(*tables[dimension].columns))
+        tx.write(surrogate, after[surrogate])
+        tx.write(f"{fact}__staging", after[fact])
+        tx.write(fact, recount_days(tx.read(f"{fact}__staging")))
+        tx.drop(f"{fact}__staging")
+        _without_orphans(tx, [surrogate, fact])
+
+
 def delete_climate_days(store: TableStore, months: Sequence[tuple[int, int]] = ((2018, 1), (2019, 1))) -> DataFrame:
     """Request deleting climate surrogate rows of the given months under the fact's restricting key.
 

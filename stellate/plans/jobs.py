@@ -8,6 +8,8 @@ folder and return what they read back, so the result shows what was stored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
@@ -393,68 +395,100 @@ def wide_incident_weather(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("crime_weather_source_table")
 
 
-def _store_dimension(
+def _store_checked(
     spark: SparkSession,
-    tables: dict[str, DataFrame],
-    primary_keys: list[PrimaryKey],
-    foreign_keys: list[ForeignKey],
+    folder: str,
+    tables_of: Callable[[WarehouseFrames], dict[str, DataFrame]],
 ) -> TableStore:
-    """Write tables that belong together and their key check results (one job for all checks)."""
+    """Store the tables that ``tables_of`` derives from one wide table, with the results of their key checks.
+
+    The wide table and the daily weather they are derived from are staged in the same store and
+    dropped before the tables become visible.
+    """
     store = new_store(spark, "dimension")
     with store.begin() as tx:
+        staged: list[str] = []
+
+        def stage(name: str, df: DataFrame) -> DataFrame:
+            staged.append(f"{name}__staging")
+            return tx.write(staged[-1], df)
+
+        frames = WarehouseFrames(_incidents(spark, folder), _weather(spark, folder), materialize=stage)
+        tables = tables_of(frames)
         run_concurrently([lambda n=name, d=df: tx.write(n, d) for name, df in tables.items()])
         stored = {name: tx.read(name) for name in tables}
-        tx.write("key_checks", build.constraint_checks(stored, primary_keys, foreign_keys))
+        tx.write("key_checks", build.constraint_checks(stored, *_keys_of(*tables)))
+        for name in staged:
+            tx.drop(name)
     return store
 
 
 def _keys_of(*names: str) -> tuple[list[PrimaryKey], list[ForeignKey]]:
     """The declared keys of and among the named tables."""
     pks = [pk for pk in warehouse.PRIMARY_KEYS if pk.table in names]
-    fks = [fk for fk in warehouse.FOREIGN_KEYS if fk.table in names and fk.parent in names]
+    fks = [fk for fk in (*warehouse.FOREIGN_KEYS, *warehouse.WIDE_FOREIGN_KEYS)
+           if fk.table in names and fk.parent in names]
     return pks, fks
 
 
 def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Date dimension rows with their surrogate key; stores source, dimension and map."""
-    f = _frames(spark, folder)
-    _store_dimension(spark, {
+    """Date dimension rows with their surrogate key, read from the stored tables.
+
+    Stores the date source, the dimension, the key map and the wide table with its date key.
+    """
+    store = _store_checked(spark, folder, lambda f: {
         "date_source_table": f.date_source,
         "date_dimension_table": f.date_dimension,
         "date_surrogate_table": f.date_surrogate,
-    }, *_keys_of("date_dimension_table", "date_surrogate_table"))
-    return f.date_dimension_keyed
+        "crime_weather_source_table": warehouse.attach_map(f.wide, f.date_numbered, DAY_KEY, ("date_surrogate_key",)),
+    })
+    keyed = store.read("date_dimension_table").join(store.read("date_surrogate_table"), list(DAY_KEY))
+    return keyed.select("date_surrogate_key", *warehouse.DATE_COLUMNS)
 
 
 def event_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Event dimension rows with their surrogate key; stores source, dimension and map."""
-    f = _frames(spark, folder)
-    _store_dimension(spark, {
+    """Event dimension rows with their surrogate key, read from the stored tables.
+
+    Stores the event source, the dimension, the key map and the wide table with its event key.
+    """
+    store = _store_checked(spark, folder, lambda f: {
         "crime_event_source_table": f.event_source,
         "crime_event_dimension_table": f.event_dimension,
         "crime_event_surrogate_table": f.event_surrogate,
-    }, *_keys_of("crime_event_dimension_table", "crime_event_surrogate_table"))
-    return f.event_dimension_keyed
+        "crime_weather_source_table": warehouse.attach_map(f.wide, f.event_numbered, ("event_id",), ("event_surrogate_key",)),
+    })
+    keyed = store.read("crime_event_dimension_table").join(store.read("crime_event_surrogate_table"), ["event_id"])
+    return keyed.select("event_surrogate_key", *warehouse.EVENT_COLUMNS)
 
 
 def climate_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Climate dimension rows with key and index; stores dimension and map."""
-    f = _frames(spark, folder)
-    _store_dimension(spark, {
+    """Climate dimension rows with key and index, read from the stored tables.
+
+    Stores the dimension, the key map and the wide table with its climate key (null where the day
+    has no climate row).
+    """
+    store = _store_checked(spark, folder, lambda f: {
         "climate_dimension_table": f.climate_dimension,
         "climate_surrogate_table": f.climate_surrogate,
-    }, *_keys_of("climate_dimension_table", "climate_surrogate_table"))
-    return f.climate_dimension_keyed
+        "crime_weather_source_table": warehouse.attach_map(f.wide, f.climate_keys, DAY_KEY, ("climate_surrogate_key",)),
+    })
+    keyed = store.read("climate_dimension_table").join(store.read("climate_surrogate_table"), list(DAY_KEY))
+    return keyed.select("climate_surrogate_key", *warehouse.CLIMATE_COLUMNS)
 
 
 def neighbourhood_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Neighbourhood dimension rows with their first-seen key; stores dimension and map."""
-    f = _frames(spark, folder)
-    _store_dimension(spark, {
+    """Neighbourhood dimension rows with their first-seen key, read from the stored tables.
+
+    Stores the dimension, the key map and the wide table with its neighbourhood key.
+    """
+    store = _store_checked(spark, folder, lambda f: {
         "neighbourhood_dimension_table": f.neighbourhood_dimension,
         "neighbourhood_surrogate_table": f.neighbourhood_surrogate,
-    }, *_keys_of("neighbourhood_dimension_table", "neighbourhood_surrogate_table"))
-    return f.neighbourhood_dimension_keyed
+        "crime_weather_source_table": warehouse.attach_map(
+            f.wide, f.neighbourhood_numbered, ("hood_id",), ("neighbourhood_surrogate_key",)),
+    })
+    keyed = store.read("neighbourhood_dimension_table").join(store.read("neighbourhood_surrogate_table"), ["hood_id"])
+    return keyed.select("neighbourhood_surrogate_key", *warehouse.HOOD_COLUMNS)
 
 
 def keyed_wide_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -479,15 +513,13 @@ def fact_table(spark: SparkSession, folder: str) -> DataFrame:
     Stores the fact with the surrogate tables it refers to and the results of its key checks, and
     returns the stored rows.
     """
-    f = _frames(spark, folder)
-    tables = {
+    return _store_checked(spark, folder, lambda f: {
         "fact_table": f.fact,
         "date_surrogate_table": f.date_surrogate,
         "crime_event_surrogate_table": f.event_surrogate,
         "climate_surrogate_table": f.climate_surrogate,
         "neighbourhood_surrogate_table": f.neighbourhood_surrogate,
-    }
-    return _store_dimension(spark, tables, *_keys_of(*tables)).read("fact_table")
+    }).read("fact_table")
 
 
 def build_warehouse_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -534,6 +566,13 @@ def delete_january_2018(spark: SparkSession, folder: str) -> DataFrame:
     return build.delete_dates(_built_store(spark, folder))
 
 
+def delete_robberies(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, then delete all incidents with a robbery and recount the days they happened on."""
+    store = _built_store(spark, folder)
+    build.delete_events(store, F.col("crime_type") == "robbery")
+    return store.read("fact_table")
+
+
 def restrict_climate_delete(spark: SparkSession, folder: str) -> DataFrame:
     """After the January 2018 cascade, delete unreferenced January 2018/2019 climate rows."""
     store = _built_store(spark, folder)
@@ -623,3 +662,33 @@ def neighbourhood_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def station_daily_weather_smoothed(spark: SparkSession, folder: str) -> DataFrame:
     """Per station and day, days without a label filled from the station's nearest labelled day."""
     return weather.station_daily_weather_smoothed(_weather(spark, folder))
+
+
+def event_key_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ten incidents of the wide table with their date and event keys.
+
+    The keys depend on the row alone, so only the ten rows found first meet the key maps.
+    """
+    f = _frames(spark, folder)
+    order = [F.asc_nulls_last(c) for c in ("event_id", *[c for c in warehouse.WIDE_COLUMNS if c != "event_id"])]
+    head = top_k(f.wide, order, 10)
+    head = warehouse.attach_map(head, f.date_numbered, DAY_KEY, ("date_surrogate_key",))
+    return warehouse.attach_map(head, f.event_numbered, ("event_id",), ("event_surrogate_key",))
+
+
+def incident_weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per incident day: incidents left without weather, the stations that reported, and why a climate key is missing."""
+    clean = incidents.clean_incidents(_incidents(spark, folder))
+    return reports.incident_weather_coverage(clean, weather.dedup_hourly_readings(_weather(spark, folder)))
+
+
+def incident_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents and days by period, neighbourhood, crime type and daily weather, with all subtotals."""
+    clean = incidents.clean_incidents(_incidents(spark, folder))
+    return reports.incident_cube(clean, _daily(spark, folder))
+
+
+def incident_hour_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Each incident with the weather of its hour, or of the latest measured hour before it."""
+    clean = incidents.clean_incidents(_incidents(spark, folder), carry=["occurrence_hour"])
+    return reports.incident_hour_weather(clean, weather.dedup_hourly_readings(_weather(spark, folder)))

@@ -6,11 +6,11 @@ Each report aggregates before it joins: incident rows are first counted per smal
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stellate.operators import bounded_broadcast
-from stellate.plans.weather import DAILY_COLUMNS, DAY_KEY
+from stellate.operators import bounded_broadcast, latest_known
+from stellate.plans.weather import DAILY_COLUMNS, DAY_KEY, daily_rollup
 
 
 def daily_incidents_weather(clean: DataFrame, daily: DataFrame, daily_materialized: bool = False) -> DataFrame:
@@ -81,6 +81,11 @@ LATER_BAND = "later"
 UNDATED_BAND = "invalid_date"
 
 
+def calendar_date() -> Column:
+    """The date of ``year``, ``month`` and ``day``; null if the calendar has no such day."""
+    return F.try_to_date(F.format_string("%04d-%02d-%02d", "year", "month", "day"), "yyyy-MM-dd")
+
+
 def reporting_delay_bands(clean_with_report: DataFrame) -> DataFrame:
     """Cleaned incidents per crime type and reporting-delay band.
 
@@ -88,7 +93,7 @@ def reporting_delay_bands(clean_with_report: DataFrame) -> DataFrame:
     date of ``reported_at``.  A calendar triple that is not a real date falls in
     ``invalid_date``.  One grouped count; no ordering or quantiles needed.
     """
-    occurred = F.try_to_date(F.format_string("%04d-%02d-%02d", "year", "month", "day"), "yyyy-MM-dd")
+    occurred = calendar_date()
     delay = F.datediff(F.to_date("reported_at"), occurred)
     band = F.when(occurred.isNull(), F.lit(UNDATED_BAND))
     for name, upper in DELAY_BANDS:
@@ -117,3 +122,75 @@ def neighbourhood_name_conflicts(clean: DataFrame) -> DataFrame:
     return pairs.withColumn("names", names).where(F.col("names") > 1).select(
         "hood_id", "neighbourhood_name", "names", "incidents", "first_year", "last_year"
     )
+
+
+def incident_weather_coverage(clean: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per incident day, the incidents without weather and the stations that reported.
+
+    ``readings`` has one row per station hour.  ``null_key_reason`` tells why the day has no climate
+    key: ``no_reading`` if no station reported, ``no_temperature`` if none measured a temperature.
+    """
+    stations = readings.groupBy(*DAY_KEY, "climate_id").agg(F.count("temp_c").alias("_temperatures"))
+    reported = stations.groupBy(*DAY_KEY).agg(
+        F.sort_array(F.collect_list("climate_id")).alias("stations"),
+        F.count_if(F.col("_temperatures") > 0).alias("stations_with_temperature"),
+    )
+    counts = clean.groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("incidents"))
+    reason = F.when(F.col("stations").isNull(), "no_reading").when(F.col("stations_with_temperature") == 0, "no_temperature")
+    return counts.join(reported, list(DAY_KEY), "left").select(
+        *DAY_KEY,
+        "incidents",
+        F.when(F.col("stations").isNull(), F.col("incidents")).otherwise(F.lit(0)).cast("long").alias("incidents_without_weather"),
+        F.coalesce("stations", F.array().cast("array<string>")).alias("stations"),
+        F.coalesce("stations_with_temperature", F.lit(0)).cast("long").alias("stations_with_temperature"),
+        reason.alias("null_key_reason"),
+    )
+
+
+CUBE_PERIODS = (("year", "month"), ("year",), ())
+CUBE_COLUMNS = ("hood_id", "crime_type", "weather")
+
+
+def incident_cube(clean: DataFrame, daily: DataFrame) -> DataFrame:
+    """Incidents and distinct days for every combination of period and kept columns.
+
+    The period is year and month, year, or none.  ``kept_columns`` names the columns a row is
+    grouped by, so a subtotal differs from the group of incidents whose day has no weather.
+    Incidents are counted per day, neighbourhood and crime type first; only these counts are
+    repeated for the combinations.  ``daily`` must be stored already.
+    """
+    cells = clean.groupBy(*DAY_KEY, "hood_id", "crime_type").agg(F.count(F.lit(1)).alias("_n"))
+    cells = cells.join(bounded_broadcast(daily.select(*DAY_KEY, "weather"), materialize=False), list(DAY_KEY), "left")
+    kept = [()]
+    for column in CUBE_COLUMNS:
+        kept += [(*columns, column) for columns in kept]
+    columns = ("year", "month", *CUBE_COLUMNS)
+    sets = [[F.col(c) for c in (*period, *rest)] for period in CUBE_PERIODS for rest in kept]
+    names = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in columns])
+    return cells.withColumn("_day", F.struct(*DAY_KEY)).groupingSets(sets, *columns).agg(
+        names.alias("kept_columns"), F.sum("_n").cast("long").alias("incidents"), F.count_distinct("_day").alias("days"),
+    ).select("kept_columns", *columns, "incidents", "days")
+
+
+def _hour_number(hour: Column) -> Column:
+    """Hours from 1970 to ``hour`` of the row's day, every day having 24."""
+    return F.when(hour.between(0, 23), F.datediff(calendar_date(), F.lit("1970-01-01").cast("date")).cast("long") * 24 + hour)
+
+
+def incident_hour_weather(clean_with_hour: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each incident with the temperature and label of the latest measured hour up to its own.
+
+    An hour is measured if any station has a temperature.  ``age_hours`` is how long before the
+    incident that was.  Incidents without a valid hour, or before all measured ones, have nulls.
+    """
+    numbered = readings.withColumn("_hour", _hour_number(F.substring("time", 1, 2).try_cast("int")))
+    hours = daily_rollup(numbered.where(F.col("_hour").isNotNull()), ("_hour",))
+    measured = hours.where(F.col("temperature_mean").isNotNull()).select(
+        "_hour", F.col("temperature_mean").alias("temperature"), "weather")
+    placed = clean_with_hour.withColumn("_hour", _hour_number(F.col("occurrence_hour")))
+    latest = latest_known(placed.select("_hour"), measured, "_hour", block=24 * 30)
+    found = placed.join(bounded_broadcast(latest), "_hour", "left")
+    return found.select(
+        "event_id", "crime_type", "hood_id", *DAY_KEY, F.col("occurrence_hour").alias("hour"),
+        "latest.temperature", "latest.weather", (F.col("_hour") - F.col("latest._hour")).cast("long").alias("age_hours"),
+    )

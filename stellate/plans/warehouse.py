@@ -124,12 +124,6 @@ def incident_weather(clean: DataFrame, daily: DataFrame, daily_materialized: boo
     return joined.select(*WIDE_COLUMNS, *extra)
 
 
-def attach(df: DataFrame, lookup: DataFrame, keys: tuple[str, ...], small: bool = True) -> DataFrame:
-    """Left-join a key map onto ``df``; small maps are broadcast after a size check."""
-    side = bounded_broadcast(lookup) if small else lookup
-    return df.join(side, list(keys), "left").select(*df.columns, *[c for c in lookup.columns if c not in keys])
-
-
 def lookup_side(numbered: Numbered, max_rows: int | None = None) -> DataFrame:
     """A numbered key map marked for broadcast when its known row count fits the budget."""
     limit = broadcast_row_limit(numbered.df) if max_rows is None else max_rows

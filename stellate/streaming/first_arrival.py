@@ -182,7 +182,3 @@ def merged_partials(
     if parts is None:
         return spark.createDataFrame([], empty_schema)
     return parts.groupBy(*keys).agg(*[fn(c).alias(c) for c, fn in merges.items()])
-
-
-def sum_long(c: str):
-    return F.sum(c).cast("long")
