@@ -25,6 +25,7 @@ from stellate.operators import (
     primary_key_violation_count,
     restrict_delete,
 )
+from stellate.plans import incidents, weather
 from stellate.plans.incidents import CLEAN_COLUMNS
 from stellate.plans.warehouse import (
     FACT_COLUMNS,
@@ -36,6 +37,7 @@ from stellate.plans.warehouse import (
     WarehouseFrames,
 )
 from stellate.session import run_concurrently
+from stellate.sources.files import read_csv_exports
 from stellate.sources.store import TableStore, Transaction
 
 CONSTRAINT_SCHEMA = StructType([
@@ -153,6 +155,18 @@ def build_warehouse(
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def build_warehouse_from_csv(
+    spark: SparkSession, incident_files: str, weather_files: str, store: TableStore, strict: bool = True
+) -> DataFrame:
+    """``build_warehouse`` straight from folders of incident exports and hourly station files.
+
+    File order is file name, then line.  A file that lacks a header fails the build before it writes.
+    """
+    crimes = read_csv_exports(spark, incident_files, StructType.fromDDL(incidents.EXPORT_SCHEMA))
+    readings = read_csv_exports(spark, weather_files, StructType.fromDDL(weather.EXPORT_SCHEMA))
+    return build_warehouse(crimes, readings, store, strict=strict)
+
+
 def validate_warehouse(store: TableStore) -> DataFrame:
     """Every declared primary and foreign key of the stored warehouse with its violations."""
     tables = {name: store.read(name) for name in STORED_TABLES}

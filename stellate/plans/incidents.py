@@ -50,6 +50,15 @@ RAW_COLUMNS = (
 )
 
 
+# The columns of an incident export, with their types.
+EXPORT_SCHEMA = (
+    "event_id string, location_type string, occurrence_year int, occurrence_month string, occurrence_day int, "
+    "day_of_year int, day_of_week string, crime_type string, hood_id string, neighbourhood_name string, "
+    "offence string, ucr_code int, premises_type string, occurrence_hour int, reported_at timestamp_ntz, "
+    "division string, longitude double, latitude double"
+)
+
+
 def filter_years(df: DataFrame, years: Sequence[int] = KEPT_YEARS, column: str = "occurrence_year") -> DataFrame:
     """Keep rows whose ``column`` is in ``years``; null drops out."""
     return df.where(F.col(column).isin(list(years)))

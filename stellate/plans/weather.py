@@ -31,6 +31,16 @@ DESCRIPTIVE_COLUMNS = (
     "visibility_flag", "stn_press_flag", "hmdx_flag", "wind_chill_flag",
 )
 
+# The columns of an hourly station file, with their types.
+EXPORT_SCHEMA = (
+    "longitude_x double, latitude_y double, station_name string, climate_id string, date_time string, "
+    "year int, month int, day int, time string, temp_c double, temp_flag string, "
+    "dew_point_temp_c double, dew_point_temp_flag string, rel_hum_pct int, rel_hum_flag string, "
+    "wind_dir_10s_deg int, wind_dir_flag string, wind_spd_kmh int, wind_spd_flag string, "
+    "visibility_km double, visibility_flag string, stn_press_kpa double, stn_press_flag string, "
+    "hmdx int, hmdx_flag string, wind_chill int, wind_chill_flag string, weather string"
+)
+
 # The columns left after dropping the descriptive ones, in order.
 READING_COLUMNS = ("year", "month", "day", "time", "temp_c", "weather", "source_file", "line_number")
 

@@ -116,6 +116,12 @@ class HadoopFS:
         p = self._path(path)
         self._fs(p).delete(p, True)
 
+    def rename(self, old: str, new: str) -> None:
+        """Give a file another path; fails if that is taken."""
+        p = self._path(old)
+        if not self._fs(p).rename(p, self._path(new)):
+            raise FileExistsError(new)
+
     def list_names(self, path: str) -> list[str]:
         p = self._path(path)
         fs = self._fs(p)
