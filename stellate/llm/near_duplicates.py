@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stellate.llm.components import connected_components
@@ -24,6 +24,8 @@ from stellate.sources import read_table
 MIN_SIMILARITY = 0.8
 BANDS, BAND_SIZE = 24, 5
 STAR_PASSES = 2
+# Words of 64 bits in the sketch that tells how far two shingle sets are apart at least.
+SKETCH_WORDS = 16
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -86,15 +88,31 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's shingles as a set: the second, third ... occurrence of a shingle is an element of its own."""
+    """Each text's shingles as a set: the second, third ... occurrence of a shingle is an element of its own.
+
+    With it comes a sketch: one bit per residue of the elements, set if an odd number of them has it.
+    """
     for batch in batches:
-        sets = []
+        sets, sketches = [], []
         for text in batch.column("text").to_pylist():
             shingles = np.sort(shingle_hashes(text))
             starts = np.flatnonzero(np.r_[True, shingles[1:] != shingles[:-1]])
             repeat = np.arange(len(shingles)) - np.repeat(starts, np.diff(np.r_[starts, len(shingles)]))
-            sets.append((mix(shingles + repeat.astype(np.uint64) * _STEP) >> np.uint64(32)).astype(np.uint32).view(np.int32))
-        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int32()))], ["node", "shingles"])
+            elements = np.unique((mix(shingles + repeat.astype(np.uint64) * _STEP) >> np.uint64(32)).astype(np.uint32))
+            odd = np.bincount(elements % (64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS) & 1
+            sets.append(elements.view(np.int32)), sketches.append(np.packbits(odd.astype(bool)).view(np.int64))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("node"), pa.array(sets, pa.list_(pa.int32())), pa.array(sketches, pa.list_(pa.int64()))],
+            ["node", "shingles", "sketch"])
+
+
+def _may_be_similar(least: float) -> Column:
+    """False only for pairs whose sets cannot overlap by ``least``.
+
+    Every bit in which two sketches differ stands for at least one element that only one set has.
+    """
+    apart = sum((F.bit_count(F.col("x_sketch")[i].bitwiseXOR(F.col("y_sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    return apart * F.lit(1 + least) <= (F.col("x_size") + F.col("y_size")) * F.lit(1 - least) + F.lit(1e-6)
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
@@ -117,7 +135,8 @@ def near_duplicate_groups(docs: DataFrame, least: float = MIN_SIMILARITY) -> Dat
     Large groups are joined by comparing each band's members with one of them: first with the one
     that shares bands with most others, which tends to be the text that the others are variants of,
     then with another.  Only members still in different groups are then compared with each other,
-    so no link is lost and a group of near copies does not meet itself.
+    so no link is lost and a group of near copies does not meet itself; short sketches first rule
+    out the pairs that are too far apart to be linked.
     """
     signed = materialize(keyed_texts(docs).mapInArrow(
         _bands, "doc_key long, text_hash long, bag long, twin long, bands array<long>"), "signatures")
@@ -131,7 +150,7 @@ def near_duplicate_groups(docs: DataFrame, least: float = MIN_SIMILARITY) -> Dat
     members = materialize(members.join(company, "node").select("band", "node", "order"), "bands")
     wanted = members.select("node").distinct()
     texts = keyed_texts(docs).select(F.col("doc_key").alias("node"), "text")
-    sets = materialize(texts.join(wanted, "node").mapInArrow(_shingle_sets, "node long, shingles array<int>"), "shingles")
+    sets = materialize(texts.join(wanted, "node").mapInArrow(_shingle_sets, "node long, shingles array<int>, sketch array<long>"), "shingles")
 
     links, groups = None, wanted.select("node", F.col("node").alias("component"))
     for turn in range(STAR_PASSES + 1):
@@ -145,10 +164,11 @@ def near_duplicate_groups(docs: DataFrame, least: float = MIN_SIMILARITY) -> Dat
             pairs = placed.join(open_bands, "band").where("component <> lead.own").select(
                 F.least("lead.a", "node").alias("a"), F.greatest("lead.a", "node").alias("b"))
         else:
-            apart = placed.join(open_bands.select("band"), "band")
-            pairs = (apart.select("band", F.col("node").alias("a"), F.col("component").alias("own"))
-                     .join(apart.select("band", F.col("node").alias("b"), "component"), "band")
-                     .where("own < component").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+            sketches = sets.select("node", F.size("shingles").alias("size"), "sketch")
+            apart = placed.join(open_bands.select("band"), "band").join(sketches, "node")
+            pairs = (apart.select("band", F.col("node").alias("a"), F.col("component").alias("own"), F.col("size").alias("x_size"), F.col("sketch").alias("x_sketch"))
+                     .join(apart.select("band", F.col("node").alias("b"), "component", F.col("size").alias("y_size"), F.col("sketch").alias("y_sketch")), "band")
+                     .where("own < component").where(_may_be_similar(least)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
         found = materialize(_similar(pairs.distinct(), sets, least), "similar")
         links = found if links is None else links.union(found)
         groups = connected_components(links)
