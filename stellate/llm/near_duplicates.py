@@ -26,6 +26,8 @@ BANDS, BAND_SIZE = 24, 5
 STAR_PASSES = 2
 # Words of 64 bits in the sketch that tells how far two shingle sets are apart at least.
 SKETCH_WORDS = 16
+# Words of 64 bits in the broadcast filter that tells which texts need no comparison: 2 MB.
+FILTER_WORDS = 1 << 18
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -124,6 +126,18 @@ def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
             .where(shared >= F.lit(least) * (F.size("x") + F.size("y") - shared)).select("a", "b"))
 
 
+def _likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``, and some others.
+
+    Each wanted key sets one bit of a filter of fixed size, so what is broadcast does not grow with
+    the data.  The fuller the filter, the more other rows pass; a wanted row always does.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(64 * FILTER_WORDS))
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    bits = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.withColumn("_word", word).join(F.broadcast(bits), "_word").where(F.col("_bits").bitwiseAND(bit) != 0).select(*rows.columns)
+
+
 def near_duplicate_groups(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
     """The group of each row: ``doc_key``, ``text_hash`` and ``group_key``, the group's smallest id.
 
@@ -140,17 +154,15 @@ def near_duplicate_groups(docs: DataFrame, least: float = MIN_SIMILARITY) -> Dat
     """
     signed = materialize(keyed_texts(docs).mapInArrow(
         _bands, "doc_key long, text_hash long, bag long, twin long, bands array<long>"), "signatures")
-    copies = signed.groupBy("bag", "twin").agg(F.min("doc_key").alias("node"))
-    copies = materialize(copies, "copies")
-    nodes = signed.join(copies.select(F.col("node").alias("doc_key"), "bag", "twin"), ["doc_key", "bag", "twin"])
-    banded = nodes.select(F.col("doc_key").alias("node"), F.explode("bands").alias("band")).distinct()
+    copies = materialize(signed.groupBy("bag", "twin").agg(F.min("doc_key").alias("node"), F.any_value("bands").alias("bands")), "copies")
+    banded = copies.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(banded.join(shared, "band"), "bands")
     company = members.groupBy("node").agg((-F.sum("n")).alias("order"))
     members = materialize(members.join(company, "node").select("band", "node", "order"), "bands")
     wanted = members.select("node").distinct()
     texts = keyed_texts(docs).select(F.col("doc_key").alias("node"), "text")
-    sets = materialize(texts.join(wanted, "node").mapInArrow(_shingle_sets, "node long, shingles array<int>, sketch array<long>"), "shingles")
+    sets = materialize(_likely_among(texts, wanted, "node").join(wanted, "node").mapInArrow(_shingle_sets, "node long, shingles array<int>, sketch array<long>"), "shingles")
 
     links, groups = None, wanted.select("node", F.col("node").alias("component"))
     for turn in range(STAR_PASSES + 1):
