@@ -64,8 +64,5 @@ def flag_first(
     joined = lines.join(firsts, cond, "left")
     is_first = F.struct(*[F.col(c) for c in order_by]) == F.col("_first")
     out_cols = [*order_by, *fields]
-    originals = joined.select(*out_cols, is_first.alias(name))
-    copies = joined.where(F.col("_copies") > 1).select(
-        *out_cols, F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy")
-    ).select(*out_cols, F.lit(False).alias(name))
-    return originals.unionByName(copies)
+    copies = joined.select(*out_cols, is_first.alias("_line_is_first"), F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    return copies.select(*out_cols, (F.col("_line_is_first") & (F.col("_copy") == 1)).alias(name))

@@ -26,15 +26,15 @@ from stellate.operators import (
     restrict_delete,
 )
 from stellate.plans import incidents, weather
-from stellate.plans.incidents import CLEAN_COLUMNS
+from stellate.plans.incidents import clean_incidents
 from stellate.plans.warehouse import (
     FACT_COLUMNS,
     FOREIGN_KEYS,
     PRIMARY_KEYS,
     STAGING_TABLES,
     STORED_TABLES,
-    WIDE_COLUMNS,
     WarehouseFrames,
+    incident_weather,
 )
 from stellate.session import run_concurrently
 from stellate.sources.files import read_csv_exports
@@ -183,9 +183,8 @@ def load_source_tables(incidents: DataFrame, weather: DataFrame, store: TableSto
     with store.begin() as tx:
         frames = WarehouseFrames(incidents, weather, smoothed=smoothed,
                                  materialize=lambda name, df: tx.write(name, df))
-        wide = frames.wide_ordered
-        tx.write("crime_source_table", wide.select(*CLEAN_COLUMNS))
-        tx.write("crime_weather_source_table", wide.select(*WIDE_COLUMNS))
+        clean = tx.write("crime_source_table", clean_incidents(incidents))
+        tx.write("crime_weather_source_table", incident_weather(clean, frames.daily_weather, True))
         names = ["crime_source_table", "weather_source_table", "crime_weather_source_table"]
         counts = {r.table_name: r.row_count for r in row_counts({n: tx.read(n) for n in names}).collect()}
     return spark.createDataFrame([(n, int(counts[n])) for n in names], COUNT_SCHEMA)

@@ -40,7 +40,7 @@ from stellate.operators import (
     top_k,
     table_shapes,
 )
-from stellate.plans import build, incidents, reports, warehouse, weather
+from stellate.plans import build, forecast, incidents, reports, warehouse, weather
 from stellate.plans.warehouse import DAY_KEY, WarehouseFrames
 from stellate.session import materialize, run_concurrently, scratch_folder
 from stellate.sources import TableExistsError, TableStore, parse_csv_lines, read_jdbc_ranges, read_table, write_jdbc
@@ -133,9 +133,8 @@ def raw_table_shapes(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_incident_count(spark: SparkSession, folder: str) -> DataFrame:
     """Every cleaned incident with the number of cleaned incidents on its day."""
-    clean = incidents.clean_incidents(_incidents(spark, folder))
-    counted = partition_count(clean, list(DAY_KEY), "day_count")
-    return counted.select("event_id", *DAY_KEY, "day_count")
+    clean = incidents.clean_incidents(_incidents(spark, folder)).select("event_id", *DAY_KEY)
+    return partition_count(materialize(clean, "clean-incidents"), list(DAY_KEY), "day_count")
 
 
 def filled_temperatures(spark: SparkSession, folder: str) -> DataFrame:
@@ -692,3 +691,8 @@ def incident_hour_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Each incident with the weather of its hour, or of the latest measured hour before it."""
     clean = incidents.clean_incidents(_incidents(spark, folder), carry=["occurrence_hour"])
     return reports.incident_hour_weather(clean, weather.dedup_hourly_readings(_weather(spark, folder)))
+
+
+def daily_incident_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents of each day of 2020 and crime type, and how many the years before led to expect."""
+    return forecast.daily_incident_forecast(incidents.clean_incidents(_incidents(spark, folder)), _daily(spark, folder))
