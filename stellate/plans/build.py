@@ -114,6 +114,15 @@ def table_report(spark: SparkSession, tables: Mapping[str, DataFrame]) -> list[t
     return [(n, int(counts[n]), int(pk[n]), int(fk[n])) for n in tables]
 
 
+def checked_report(tx: Transaction, strict: bool) -> list[tuple]:
+    """The report of the stored tables; in strict mode a key violation is an error."""
+    rows = table_report(tx.spark, {name: tx.read(name) for name in STORED_TABLES})
+    bad = [r for r in rows if r[2] or r[3]]
+    if strict and bad:
+        raise WarehouseIntegrityError("key violations: " + ", ".join(f"{r[0]} (pk {r[2]}, fk {r[3]})" for r in bad))
+    return rows
+
+
 def build_warehouse(
     incidents: DataFrame,
     weather: DataFrame,
@@ -145,13 +154,7 @@ def build_warehouse(
         run_concurrently([lambda n=name, d=df: materialize(n, d) for name, df in pending])
         for name in STAGING_TABLES:
             tx.drop(name)
-        stored = {name: tx.read(name) for name in STORED_TABLES}
-        rows = table_report(spark, stored)
-        bad = [r for r in rows if r[2] or r[3]]
-        if strict and bad:
-            raise WarehouseIntegrityError(
-                "key violations: " + ", ".join(f"{r[0]} (pk {r[2]}, fk {r[3]})" for r in bad)
-            )
+        rows = checked_report(tx, strict)
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 

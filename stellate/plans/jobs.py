@@ -40,7 +40,7 @@ from stellate.operators import (
     top_k,
     table_shapes,
 )
-from stellate.plans import build, forecast, incidents, reports, warehouse, weather
+from stellate.plans import build, forecast, incidents, refresh, reports, warehouse, weather
 from stellate.plans.warehouse import DAY_KEY, WarehouseFrames
 from stellate.session import materialize, run_concurrently, scratch_folder
 from stellate.sources import TableExistsError, TableStore, parse_csv_lines, read_jdbc_ranges, read_table, write_jdbc
@@ -696,3 +696,13 @@ def incident_hour_weather(spark: SparkSession, folder: str) -> DataFrame:
 def daily_incident_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents of each day of 2020 and crime type, and how many the years before led to expect."""
     return forecast.daily_incident_forecast(incidents.clean_incidents(_incidents(spark, folder)), _daily(spark, folder))
+
+
+def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Build from the incidents reported before 2020, add all others, and return the stored fact."""
+    lines, store = _incidents(spark, folder), new_store(spark)
+    early = F.coalesce(F.col("reported_at") < F.lit("2020-01-01 00:00:00").cast("timestamp_ntz"), F.lit(False))
+    build.build_warehouse(lines.where(early), _weather(spark, folder), store, strict=False)
+    refresh.remember_incidents(store, lines.where(early))
+    refresh.refresh_warehouse(store, lines.where(~early), strict=False)
+    return store.read("fact_table")

@@ -136,6 +136,26 @@ def attach_map(df: DataFrame, numbered: Numbered, keys: tuple[str, ...], columns
     return df.join(side, list(keys), "left").select(*df.columns, *columns)
 
 
+def climate_days(wide: DataFrame) -> DataFrame:
+    """The incident days whose weather is known, with their unrounded temperatures."""
+    for c in CLIMATE_GROUP:
+        wide = wide.where(F.col(c).isNotNull())
+    return wide.groupBy(*CLIMATE_GROUP).agg(F.min("temperature_mean").alias("temperature_mean"))
+
+
+def climate_rows(numbered: DataFrame) -> DataFrame:
+    """Climate dimension rows of numbered climate days: key, ``index`` and whole degrees."""
+    return numbered.select(
+        F.col("climate_surrogate_key").cast("long").alias("climate_surrogate_key"),
+        (F.col("climate_surrogate_key") - 1).cast("long").alias("index"),
+        "day", "month", "year",
+        round_half_even("temperature_mean").alias("temperature_mean"),
+        truncate_to_int("temperature_min").alias("temperature_min"),
+        truncate_to_int("temperature_max").alias("temperature_max"),
+        "weather",
+    )
+
+
 class WarehouseFrames:
     """Lazily derived warehouse tables over raw incident lines and hourly readings.
 
@@ -232,11 +252,7 @@ class WarehouseFrames:
     # -- climate ----------------------------------------------------------------------
     @cached_property
     def climate_keys(self) -> Numbered:
-        known = self.wide
-        for c in CLIMATE_GROUP:
-            known = known.where(F.col(c).isNotNull())
-        grouped = known.groupBy(*CLIMATE_GROUP).agg(F.min("temperature_mean").alias("temperature_mean"))
-        return dense_number_counted(grouped, list(CLIMATE_GROUP), "climate_surrogate_key")
+        return dense_number_counted(climate_days(self.wide), list(CLIMATE_GROUP), "climate_surrogate_key")
 
     @cached_property
     def climate_numbered(self) -> DataFrame:
@@ -245,16 +261,7 @@ class WarehouseFrames:
     @cached_property
     def climate_dimension_keyed(self) -> DataFrame:
         """``climate_surrogate_key``, ``index`` and the whole-degree climate columns."""
-        n = self.climate_numbered
-        return n.select(
-            F.col("climate_surrogate_key").cast("long").alias("climate_surrogate_key"),
-            (F.col("climate_surrogate_key") - 1).cast("long").alias("index"),
-            "day", "month", "year",
-            round_half_even("temperature_mean").alias("temperature_mean"),
-            truncate_to_int("temperature_min").alias("temperature_min"),
-            truncate_to_int("temperature_max").alias("temperature_max"),
-            "weather",
-        )
+        return climate_rows(self.climate_numbered)
 
     @cached_property
     def climate_dimension(self) -> DataFrame:
