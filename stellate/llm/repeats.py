@@ -85,22 +85,32 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["lead", "whole", "doc_key", "place"])
 
 
+def _changes(last: tuple | None, *columns: np.ndarray) -> np.ndarray:
+    """Which rows differ from the row before them; the first is compared with ``last``."""
+    return np.r_[last != tuple(c[0] for c in columns), np.logical_or.reduce([c[1:] != c[:-1] for c in columns])]
+
+
 def _sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From sorted segments, those that an earlier one equals (``copy``) and those to compare string by string.
 
     The latter are the first of their kind whose anchor also stands in other segments, or may do so in
-    the partitions before and after this one.
+    the partitions before and after this one.  Equal rows come from rows of one document and count once.
     """
     def rows(copy: bool, doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(np.full(len(doc), copy)), pa.array(doc), pa.array(place)], ["copy", "doc_key", "place"])
 
-    last, edge, waiting = None, None, None
+    row, last, edge, waiting = None, None, None, None
     for batch in batches:
         if not batch.num_rows:
             continue
         lead, whole, doc, place = (batch.column(c).to_numpy() for c in ("lead", "whole", "doc_key", "place"))
         edge = lead[0] if edge is None else edge
-        fresh = np.r_[last != (lead[0], whole[0]), (np.diff(lead) != 0) | (np.diff(whole) != 0)]
+        single = _changes(row, lead, whole, doc, place)
+        row = lead[-1], whole[-1], doc[-1], place[-1]
+        if not single.any():
+            continue
+        lead, whole, doc, place = (c[single] for c in (lead, whole, doc, place))
+        fresh = _changes(last, lead, whole)
         last = lead[-1], whole[-1]
         yield rows(True, doc[~fresh], place[~fresh])
         lead, doc, place, sent = lead[fresh], doc[fresh], place[fresh], np.zeros(fresh.sum(), bool)
@@ -161,7 +171,10 @@ def later_equals(strings: np.ndarray) -> np.ndarray:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Strings that occur earlier, as byte ranges of their documents, from rows sorted by suffix, part and place."""
+    """Strings that occur earlier, as byte ranges of their documents, from rows sorted by suffix, part and place.
+
+    Equal rows come from rows of one document and count once.
+    """
     def judge(table: pa.Table) -> pa.RecordBatch:
         table = table.combine_chunks().sort_by([(c, "ascending") for c in ("doc_key", "tag", "start")])
         start, before, count = (table[c].to_numpy() for c in ("start", "before", "count"))
@@ -184,9 +197,13 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(table[c].to_numpy()[row[breaks]]) for c in ("doc_key", "tag")] + [pa.array(place[breaks]), pa.array(place[ends] + LENGTH)],
             ["doc_key", "tag", "start", "end"])
 
-    waiting = None
+    last, waiting = None, None
     for batch in batches:
-        table = pa.Table.from_batches([batch])
+        if not batch.num_rows:
+            continue
+        place = [batch.column(c).to_numpy() for c in ("doc_key", "tag", "start")]
+        table = pa.Table.from_batches([batch]).filter(pa.array(_changes(last, *place)))
+        last = tuple(c[-1] for c in place)
         waiting = table if waiting is None else pa.concat_tables([waiting, table])
         if len(waiting) >= _TOGETHER:
             lead, part = waiting["lead"], waiting["part"].to_numpy()
@@ -241,7 +258,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     open_places = sifted.where("not copy").groupBy("doc_key", tag).agg(F.collect_set("place").alias("places"))
     suffixes = packed.join(open_places, ["doc_key", "tag"]).mapInArrow(
         _suffixes, "lead binary, part int, doc_key long, tag long, start long, before int, count int, bytes binary")
-    compared = suffixes.repartitionByRange("lead", "part").sortWithinPartitions("lead", "part")
+    compared = suffixes.repartitionByRange("lead", "part").sortWithinPartitions("lead", "part", "doc_key", "tag", "start")
     found = materialize(compared.mapInArrow(_compare, "doc_key long, tag long, start long, end long"), "repeats")
 
     start = F.shiftright("place", 14).bitwiseAND((1 << 34) - 1)

@@ -41,6 +41,15 @@ def test_repeated_bytes_match_brute_force(rows_of):
     assert repeats.without_repeats(rows_of([])).count() == 0
 
 
+def test_repeated_rows_are_one_document(rows_of):
+    shared = prose(60, 1)
+    rows = [(10 + i, prose(30, 10 + i) + shared[i * 7:] + prose(25, 50 + i)) for i in range(12)] + [(None, prose(40, 90)), (40, shared)]
+    once = {r.doc_key: bytes(r.kept) for r in repeats.without_repeats(rows_of(rows)).collect()}
+    twice = repeats.without_repeats(rows_of(rows + rows)).collect()
+    assert len(twice) == 2 * len(rows) and all(bytes(r.kept) == once[r.doc_key] for r in twice)
+    assert once[10] == rows[0][1].encode() and once[40] == b""
+
+
 def _sql(sql, **tables):
     con = duckdb.connect()
     for name, frame in tables.items():
