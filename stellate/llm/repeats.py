@@ -18,11 +18,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from stellate.llm.rows import id_key, id_value
+from stellate.llm.rows import id_value, keyed_texts
 from stellate.llm.words import mix
 from stellate.session import materialize
 from stellate.sources import read_table
@@ -67,22 +67,17 @@ def segments(data: np.ndarray) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 5
 
 
-def _tag(text: Column) -> Column:
-    """15 bits that tell apart different texts under one id."""
-    return F.xxhash64(text).bitwiseAND(0x7FFF)
-
-
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Segments as ``lead``, ``whole``, ``doc_key`` and ``place``.
+    """Segments as ``lead``, ``whole``, ``doc_key``, ``text_hash`` and ``place``.
 
-    A place packs 15 bits of tag, 34 of the first start, 7 of the way to the anchor and 7 of the number of strings.
+    A place packs the first start, 7 bits of the way to the anchor and 7 of the number of strings.
     """
     for batch in batches:
-        out = [[np.zeros(0, np.int64)] * 4]
-        for text, doc, tag in zip(*(batch.column(c).to_pylist() for c in ("text", "doc_key", "tag"))):
+        out = [[np.zeros(0, np.int64)] * 5]
+        for text, doc, own in zip(*(batch.column(c).to_pylist() for c in ("text", "doc_key", "text_hash"))):
             lead, whole, start, count, anchor = segments(np.frombuffer(text.encode("utf-8", "replace"), np.uint8))
-            out.append([lead, whole, np.full(len(lead), doc), (tag << 48) | (start << 14) | ((anchor - start) << 7) | count])
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["lead", "whole", "doc_key", "place"])
+            out.append([lead, whole, np.full(len(lead), doc), np.full(len(lead), own), (start << 14) | ((anchor - start) << 7) | count])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["lead", "whole", "doc_key", "text_hash", "place"])
 
 
 def _changes(last: tuple | None, *columns: np.ndarray) -> np.ndarray:
@@ -96,34 +91,35 @@ def _sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     The latter are the first of their kind whose anchor also stands in other segments, or may do so in
     the partitions before and after this one.  Equal rows come from rows of one document and count once.
     """
-    def rows(copy: bool, doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(doc), copy)), pa.array(doc), pa.array(place)], ["copy", "doc_key", "place"])
+    def rows(copy: bool, doc: np.ndarray, own: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(doc), copy)), pa.array(doc), pa.array(own), pa.array(place)],
+                                          ["copy", "doc_key", "text_hash", "place"])
 
     row, last, edge, waiting = None, None, None, None
     for batch in batches:
         if not batch.num_rows:
             continue
-        lead, whole, doc, place = (batch.column(c).to_numpy() for c in ("lead", "whole", "doc_key", "place"))
+        lead, whole, doc, own, place = (batch.column(c).to_numpy() for c in ("lead", "whole", "doc_key", "text_hash", "place"))
         edge = lead[0] if edge is None else edge
-        single = _changes(row, lead, whole, doc, place)
-        row = lead[-1], whole[-1], doc[-1], place[-1]
+        single = _changes(row, lead, whole, doc, own, place)
+        row = lead[-1], whole[-1], doc[-1], own[-1], place[-1]
         if not single.any():
             continue
-        lead, whole, doc, place = (c[single] for c in (lead, whole, doc, place))
+        lead, whole, doc, own, place = (c[single] for c in (lead, whole, doc, own, place))
         fresh = _changes(last, lead, whole)
         last = lead[-1], whole[-1]
-        yield rows(True, doc[~fresh], place[~fresh])
-        lead, doc, place, sent = lead[fresh], doc[fresh], place[fresh], np.zeros(fresh.sum(), bool)
+        yield rows(True, doc[~fresh], own[~fresh], place[~fresh])
+        lead, doc, own, place, sent = lead[fresh], doc[fresh], own[fresh], place[fresh], np.zeros(fresh.sum(), bool)
         if waiting is not None:
-            lead, doc, place, sent = (np.r_[a, b] for a, b in zip(waiting, (lead, doc, place, sent)))
+            lead, doc, own, place, sent = (np.r_[a, b] for a, b in zip(waiting, (lead, doc, own, place, sent)))
         if len(lead):
             same = np.diff(lead) == 0
             shared = np.r_[False, same] | np.r_[same, False] | (lead == edge)
             now = shared & ~sent
-            yield rows(False, doc[now], place[now])
-            waiting = lead[-1:], doc[-1:], place[-1:], (sent | now)[-1:]
-    if waiting is not None and not waiting[3][0]:
-        yield rows(False, waiting[1], waiting[2])
+            yield rows(False, doc[now], own[now], place[now])
+            waiting = lead[-1:], doc[-1:], own[-1:], place[-1:], (sent | now)[-1:]
+    if waiting is not None and not waiting[4][0]:
+        yield rows(False, *waiting[1:4])
 
 
 @F.pandas_udf(BinaryType())
@@ -133,19 +129,19 @@ def _packed(text: pd.Series) -> pd.Series:
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of open segments, keyed by the suffix at the anchor and cut by how far before it strings start."""
-    names = ["lead", "part", "doc_key", "tag", "start", "before", "count", "bytes"]
+    names = ["lead", "part", "doc_key", "text_hash", "start", "before", "count", "bytes"]
     types = [pa.binary(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
     for batch in batches:
         out = []
-        for packed, doc, tag, places in zip(*(batch.column(c).to_pylist() for c in ("packed", "doc_key", "tag", "places"))):
+        for packed, doc, own, places in zip(*(batch.column(c).to_pylist() for c in ("packed", "doc_key", "text_hash", "places"))):
             text = zlib.decompress(packed)
             for place in places:
-                low, count = (place >> 14) & ((1 << 34) - 1), place & 127
+                low, count = place >> 14, place & 127
                 anchor = low + ((place >> 7) & 127)
                 for part in range((anchor - low - count + 1) // _PART, (anchor - low) // _PART + 1):
                     first = max(low, anchor - part * _PART - _PART + 1)
                     end = min(low + count, anchor - part * _PART + 1)
-                    out.append((text[anchor:anchor + GRAM], part, doc, tag, first, anchor - first, end - first, text[first:end + LENGTH - 1]))
+                    out.append((text[anchor:anchor + GRAM], part, doc, own, first, anchor - first, end - first, text[first:end + LENGTH - 1]))
         for at in range(0, len(out), _TOGETHER):
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out[at:at + _TOGETHER]), types)], names)
 
@@ -176,7 +172,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Equal rows come from rows of one document and count once.
     """
     def judge(table: pa.Table) -> pa.RecordBatch:
-        table = table.combine_chunks().sort_by([(c, "ascending") for c in ("doc_key", "tag", "start")])
+        table = table.combine_chunks().sort_by([(c, "ascending") for c in ("doc_key", "text_hash", "start")])
         start, before, count = (table[c].to_numpy() for c in ("start", "before", "count"))
         held = table["bytes"].combine_chunks()
         data = np.frombuffer(b"".join(held.to_pylist()), np.uint8)
@@ -194,14 +190,14 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         breaks = np.flatnonzero(np.r_[True, (np.diff(row) != 0) | (np.diff(place) != 1)][:len(row)])
         ends = np.r_[breaks[1:], len(row)][:len(breaks)] - 1
         return pa.RecordBatch.from_arrays(
-            [pa.array(table[c].to_numpy()[row[breaks]]) for c in ("doc_key", "tag")] + [pa.array(place[breaks]), pa.array(place[ends] + LENGTH)],
-            ["doc_key", "tag", "start", "end"])
+            [pa.array(table[c].to_numpy()[row[breaks]]) for c in ("doc_key", "text_hash")] + [pa.array(place[breaks]), pa.array(place[ends] + LENGTH)],
+            ["doc_key", "text_hash", "start", "end"])
 
     last, waiting = None, None
     for batch in batches:
         if not batch.num_rows:
             continue
-        place = [batch.column(c).to_numpy() for c in ("doc_key", "tag", "start")]
+        place = [batch.column(c).to_numpy() for c in ("doc_key", "text_hash", "start")]
         table = pa.Table.from_batches([batch]).filter(pa.array(_changes(last, *place)))
         last = tuple(c[-1] for c in place)
         waiting = table if waiting is None else pa.concat_tables([waiting, table])
@@ -246,25 +242,23 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Returns ``doc_key``, ``n_bytes``, ``spans`` (the removed ranges: start, end, start, end ...) and
     ``kept``, the remaining bytes, which need not be valid UTF-8.
     """
-    text = F.coalesce("text", F.lit(""))
-    texts = docs.select(id_key("doc_id").alias("doc_key"), _tag(text).alias("tag"), text.alias("text"))
-    order = ["lead", "whole", "doc_key", "place"]
-    sketch = texts.mapInArrow(_sketch, "lead long, whole long, doc_key long, place long")
+    texts = keyed_texts(docs)
+    order = ["lead", "whole", "doc_key", "text_hash", "place"]
+    sketch = texts.mapInArrow(_sketch, "lead long, whole long, doc_key long, text_hash long, place long")
     sifted = materialize(sketch.repartitionByRange(*order).sortWithinPartitions(*order)
-                         .mapInArrow(_sift, "copy boolean, doc_key long, place long"), "segments")
-    tag = F.shiftright("place", 48).alias("tag")
-    packed = texts.select("doc_key", "tag", _packed("text").alias("packed"))
-
-    open_places = sifted.where("not copy").groupBy("doc_key", tag).agg(F.collect_set("place").alias("places"))
-    suffixes = packed.join(open_places, ["doc_key", "tag"]).mapInArrow(
-        _suffixes, "lead binary, part int, doc_key long, tag long, start long, before int, count int, bytes binary")
-    compared = suffixes.repartitionByRange("lead", "part").sortWithinPartitions("lead", "part", "doc_key", "tag", "start")
-    found = materialize(compared.mapInArrow(_compare, "doc_key long, tag long, start long, end long"), "repeats")
-
-    start = F.shiftright("place", 14).bitwiseAND((1 << 34) - 1)
-    copies = sifted.where("copy").select("doc_key", tag, start.alias("start"), (start + F.col("place").bitwiseAND(127) + LENGTH - 1).alias("end"))
-    ranges = copies.union(found).groupBy("doc_key", "tag").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-    return packed.join(ranges, ["doc_key", "tag"], "left").mapInArrow(_cut, "doc_key long, n_bytes long, spans array<long>, kept binary")
+                         .mapInArrow(_sift, "copy boolean, doc_key long, text_hash long, place long"), "segments")
+    packed = texts.select("doc_key", "text_hash", _packed("text").alias("packed"))
+
+    open_places = sifted.where("not copy").groupBy("doc_key", "text_hash").agg(F.collect_set("place").alias("places"))
+    suffixes = packed.join(open_places, ["doc_key", "text_hash"]).mapInArrow(
+        _suffixes, "lead binary, part int, doc_key long, text_hash long, start long, before int, count int, bytes binary")
+    compared = suffixes.repartitionByRange("lead", "part").sortWithinPartitions("lead", "part", "doc_key", "text_hash", "start")
+    found = materialize(compared.mapInArrow(_compare, "doc_key long, text_hash long, start long, end long"), "repeats")
+
+    start = F.shiftright("place", 14)
+    copies = sifted.where("copy").select("doc_key", "text_hash", start.alias("start"), (start + F.col("place").bitwiseAND(127) + LENGTH - 1).alias("end"))
+    ranges = copies.union(found).groupBy("doc_key", "text_hash").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    return packed.join(ranges, ["doc_key", "text_hash"], "left").mapInArrow(_cut, "doc_key long, n_bytes long, spans array<long>, kept binary")
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:

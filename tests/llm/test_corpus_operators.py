@@ -50,6 +50,14 @@ def test_repeated_rows_are_one_document(rows_of):
     assert once[10] == rows[0][1].encode() and once[40] == b""
 
 
+def test_texts_without_an_id_keep_their_own_bytes(rows_of):
+    shared = prose(40, 1)
+    texts = [f"{prose(30, 1000 + i)} {i}" for i in range(1500)]
+    rows = [(None, t) for t in texts] + [(None, shared + prose(20, i)) for i in range(300)] + [(1, shared)]
+    kept = [bytes(r.kept).decode() for r in repeats.without_repeats(rows_of(rows)).collect()]
+    assert set(texts) <= set(kept) and sum(k.startswith(shared) for k in kept) == 1 and "" in kept
+
+
 def _sql(sql, **tables):
     con = duckdb.connect()
     for name, frame in tables.items():
