@@ -55,7 +55,7 @@ def _block_segments(data: np.ndarray) -> tuple[np.ndarray, ...]:
     count = np.diff(np.r_[start, len(anchor)])
     anchor = anchor[start]
     whole = mix((sums[start + count + LENGTH - 1] - sums[start]) * _FALLING[start] + count.astype(np.uint64))
-    return grams[anchor].astype(np.int64), (whole >> np.uint64(24)).astype(np.int64), start, count, anchor
+    return grams[anchor].astype(np.int64), whole.astype(np.int64), start, count, anchor
 
 
 def segments(data: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -58,6 +58,11 @@ def test_texts_without_an_id_keep_their_own_bytes(rows_of):
     assert set(texts) <= set(kept) and sum(k.startswith(shared) for k in kept) == 1 and "" in kept
 
 
+def test_segment_hashes_use_all_bits():
+    whole = repeats.segments(np.frombuffer(prose(3000, 8).encode(), np.uint8))[1].view(np.uint64)
+    assert len(whole) > 100 and np.bitwise_or.reduce(whole) == np.uint64(2**64 - 1)
+
+
 def _sql(sql, **tables):
     con = duckdb.connect()
     for name, frame in tables.items():
