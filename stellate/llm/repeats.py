@@ -4,8 +4,10 @@ A string of ``LENGTH`` bytes repeats only where its suffix starting at the least
 Each text is therefore cut into segments: the strings that share one such anchor, about one per
 40 bytes.  Whole segments are first compared by hash, which settles copied passages.  What is
 left, segments that share an anchor but differ around it, is range-partitioned by the leading bytes
-of the suffix at the anchor (Spark samples the splitters), and each partition sorts its strings by
-multikey quicksort to find those that occur earlier.
+of the suffix at the anchor and by document (Spark samples the splitters), and each partition sorts
+its strings by multikey quicksort, in portions of bounded size, to find those that occur earlier.
+Strings around an anchor too frequent for one portion are then settled one by one: each portion passes
+on the first of every kind.
 
 Texts only travel compressed, for the two steps that read them again.
 """
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -128,7 +130,10 @@ def _packed(text: pd.Series) -> pd.Series:
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of open segments, keyed by the suffix at the anchor and cut by how far before it strings start."""
+    """The bytes of open segments, cut by how far before the anchor strings start.
+
+    The key ``lead`` has all bytes that the strings of one part share: the suffix at the anchor, then what is before it.
+    """
     names = ["lead", "part", "doc_key", "text_hash", "start", "before", "count", "bytes"]
     types = [pa.binary(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
     for batch in batches:
@@ -141,7 +146,8 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for part in range((anchor - low - count + 1) // _PART, (anchor - low) // _PART + 1):
                     first = max(low, anchor - part * _PART - _PART + 1)
                     end = min(low + count, anchor - part * _PART + 1)
-                    out.append((text[anchor:anchor + GRAM], part, doc, own, first, anchor - first, end - first, text[first:end + LENGTH - 1]))
+                    lead = text[anchor:anchor + LENGTH - min(part * _PART + _PART, _WINDOW) + 1] + text[anchor - part * _PART:anchor]
+                    out.append((lead, part, doc, own, first, anchor - first, end - first, text[first:end + LENGTH - 1]))
         for at in range(0, len(out), _TOGETHER):
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out[at:at + _TOGETHER]), types)], names)
 
@@ -169,31 +175,50 @@ def later_equals(strings: np.ndarray) -> np.ndarray:
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Strings that occur earlier, as byte ranges of their documents, from rows sorted by suffix, part and place.
 
-    Equal rows come from rows of one document and count once.
+    Equal rows come from rows of one document and count once.  Rows with one suffix and part may be
+    spread over portions and partitions.  Where that may be so, strings without an earlier equal in
+    their portion also come out, with their bytes as ``string``.
     """
-    def judge(table: pa.Table) -> pa.RecordBatch:
-        table = table.combine_chunks().sort_by([(c, "ascending") for c in ("doc_key", "text_hash", "start")])
-        start, before, count = (table[c].to_numpy() for c in ("start", "before", "count"))
-        held = table["bytes"].combine_chunks()
-        data = np.frombuffer(b"".join(held.to_pylist()), np.uint8)
+    names = ["doc_key", "text_hash", "start", "end", "string"]
+
+    def judge(table: pa.Table, spread: np.ndarray) -> Iterator[pa.RecordBatch]:
+        table = table.append_column("spread", pa.array(spread)).combine_chunks().sort_by([(c, "ascending") for c in ("doc_key", "text_hash", "start")])
+        doc, own_hash, start, before, count, spread = (table[c].to_numpy() for c in ("doc_key", "text_hash", "start", "before", "count", "spread"))
+        data = np.frombuffer(b"".join(table["bytes"].to_pylist()), np.uint8)
         at = np.cumsum(count + LENGTH - 1) - (count + LENGTH - 1)
         row, place = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for back in range(_WINDOW):
             step = before - back
             own = np.flatnonzero((step >= 0) & (step < count))
-            if len(own) > 1:
-                later = own[later_equals(np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at[own] + step[own]])]
-                row.append(later), place.append(start[later] + step[later])
+            if not len(own):
+                continue
+            strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at[own] + step[own]]
+            later = np.zeros(len(own), bool)
+            later[later_equals(strings)] = True
+            row.append(own[later]), place.append((start + step)[own[later]])
+            first = ~later & spread[own]
+            if first.any():
+                at_first = own[first]
+                begin = (start + step)[at_first]
+                held = pa.FixedSizeBinaryArray.from_buffers(pa.binary(LENGTH), len(begin), [None, pa.py_buffer(strings[first].tobytes())])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(doc[at_first]), pa.array(own_hash[at_first]), pa.array(begin), pa.array(begin + LENGTH), held.cast(pa.binary())], names)
         row, place = np.concatenate(row), np.concatenate(place)
         order = np.lexsort((place, row))
         row, place = row[order], place[order]
         breaks = np.flatnonzero(np.r_[True, (np.diff(row) != 0) | (np.diff(place) != 1)][:len(row)])
         ends = np.r_[breaks[1:], len(row)][:len(breaks)] - 1
-        return pa.RecordBatch.from_arrays(
-            [pa.array(table[c].to_numpy()[row[breaks]]) for c in ("doc_key", "text_hash")] + [pa.array(place[breaks]), pa.array(place[ends] + LENGTH)],
-            ["doc_key", "text_hash", "start", "end"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c[row[breaks]]) for c in (doc, own_hash)]
+            + [pa.array(place[breaks]), pa.array(place[ends] + LENGTH), pa.nulls(len(breaks), pa.binary())], names)
+
+    def judged(table: pa.Table, open_end: bool) -> Iterator[pa.RecordBatch]:
+        """Judge a portion that starts within the group ``edge`` or, with ``open_end``, may stop within its last one."""
+        lead, part = table["lead"].to_pylist(), table["part"].to_pylist()
+        ends = {edge, (lead[-1], part[-1])} if open_end else {edge}
+        yield from judge(table, np.array([group in ends for group in zip(lead, part)]))
 
-    last, waiting = None, None
+    last, waiting, edge = None, None, None
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -201,16 +226,21 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches([batch]).filter(pa.array(_changes(last, *place)))
         last = tuple(c[-1] for c in place)
         waiting = table if waiting is None else pa.concat_tables([waiting, table])
+        if edge is None:
+            edge = waiting["lead"][0].as_py(), waiting["part"][0].as_py()
         if len(waiting) >= _TOGETHER:
             lead, part = waiting["lead"], waiting["part"].to_numpy()
-            end = len(waiting) - 1
-            while end and part[end - 1] == part[-1] and lead[end - 1] == lead[-1]:
+            group, end = (lead[-1].as_py(), part[-1]), len(waiting) - 1
+            while end and part[end - 1] == part[-1] and lead[end - 1].as_py() == group[0]:
                 end -= 1
             if end:
-                yield judge(waiting.slice(0, end))
+                yield from judged(waiting.slice(0, end), False)
                 waiting = waiting.slice(end)
+            else:
+                yield from judged(waiting, True)
+                waiting, edge = None, group
     if waiting is not None and len(waiting):
-        yield judge(waiting)
+        yield from judged(waiting, True)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,8 +282,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     open_places = sifted.where("not copy").groupBy("doc_key", "text_hash").agg(F.collect_set("place").alias("places"))
     suffixes = packed.join(open_places, ["doc_key", "text_hash"]).mapInArrow(
         _suffixes, "lead binary, part int, doc_key long, text_hash long, start long, before int, count int, bytes binary")
-    compared = suffixes.repartitionByRange("lead", "part").sortWithinPartitions("lead", "part", "doc_key", "text_hash", "start")
-    found = materialize(compared.mapInArrow(_compare, "doc_key long, text_hash long, start long, end long"), "repeats")
+    order = ["lead", "part", "doc_key", "text_hash", "start"]
+    compared = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+    found = materialize(compared.mapInArrow(_compare, "doc_key long, text_hash long, start long, end long, string binary"), "repeats")
+    nth = F.row_number().over(Window.partitionBy("string").orderBy("doc_key", "text_hash", "start"))
+    settled = found.where("string is not null").withColumn("nth", nth).where("nth > 1")
+    found = found.where("string is null").union(settled.drop("nth")).drop("string")
 
     start = F.shiftright("place", 14)
     copies = sifted.where("copy").select("doc_key", "text_hash", start.alias("start"), (start + F.col("place").bitwiseAND(127) + LENGTH - 1).alias("end"))

@@ -1,10 +1,12 @@
 """Corpus operators against brute force on small, odd tables (all texts are made up for the tests)."""
 
 import random
+import zlib
 from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stellate.llm import contamination, embeddings, languages, lines, near_duplicates, pages, pieces, quality, repeats, secrets
@@ -63,6 +65,48 @@ def test_segment_hashes_use_all_bits():
     assert len(whole) > 100 and np.bitwise_or.reduce(whole) == np.uint64(2**64 - 1)
 
 
+def test_frequent_anchors_are_compared_in_portions(monkeypatch):
+    passage, names = prose(50, 1), ["lead", "part", "doc_key", "text_hash", "start"]
+    texts = [(prose(20, i) + passage + prose(30, 100 + i % 50)).encode() for i in range(600)]
+    places = [[int(s << 14 | (a - s) << 7 | n) for _, _, s, n, a in zip(*repeats.segments(np.frombuffer(t, np.uint8)))] for t in texts]
+    docs = pa.record_batch([pa.array([zlib.compress(t) for t in texts]), pa.array(range(600)), pa.array([0] * 600), pa.array(places)],
+                           ["packed", "doc_key", "text_hash", "places"])
+    rows = pa.Table.from_batches(repeats._suffixes([docs])).sort_by([(n, "ascending") for n in names]).combine_chunks()
+    sizes, compare = [], repeats.later_equals
+    monkeypatch.setattr(repeats, "_TOGETHER", 100)
+    monkeypatch.setattr(repeats, "later_equals", lambda strings: sizes.append(len(strings)) or compare(strings))
+    gone, seen, half = [np.zeros(len(t), bool) for t in texts], set(), len(rows) // 2
+    found = [r for part in (rows[:half], rows[half:]) for b in repeats._compare(part.to_batches(max_chunksize=40)) for r in b.to_pylist()]
+    for r in sorted(found, key=lambda r: (r["doc_key"], r["start"])):
+        if r["string"] is None or r["string"] in seen:
+            gone[r["doc_key"]][r["start"]:r["end"]] = True
+        seen.add(r["string"])
+    assert max(sizes) < 100 + 2 * 40
+    seen = set()
+    for text, got in zip(texts, gone):
+        want = np.zeros(len(text), bool)
+        for at in range(len(text) - repeats.LENGTH + 1):
+            part = text[at:at + repeats.LENGTH]
+            want[at:at + repeats.LENGTH] |= part in seen
+            seen.add(part)
+        assert (got == want).all()
+
+
+def test_repeats_do_not_depend_on_partitions(spark, rows_of):
+    passage = prose(50, 1)
+    docs = rows_of([(i, prose(20, i) + passage + prose(30, 100 + i % 50)) for i in range(300)])
+    want = {r.doc_key: bytes(r.kept) for r in repeats.without_repeats(docs).collect()}
+    changed = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        assert {r.doc_key: bytes(r.kept) for r in repeats.without_repeats(docs).collect()} == want
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _sql(sql, **tables):
     con = duckdb.connect()
     for name, frame in tables.items():
