@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by iterative quantisation and multi-index Hamming tables.
 
-A rotation learnt on a sample turns vectors into balanced 64-bit codes.  Codes are cut into parts,
-one table each; vectors that differ in at most one bit of some part are candidates, each pair
-taken from the first table that has it.  Candidates with close codes are compared by the cosine
+Rotations learnt on a sample turn vectors into balanced 64-bit codes, one for each rotation.  Codes are
+cut into parts, one table each; vectors that differ in at most one bit of some part are candidates,
+each pair taken from the first table that has it.  One code finds about three in four of the pairs at
+cosine 0.9, all of them together nearly every one.  Candidates with close codes are compared by the cosine
 of the original vectors in double precision.
 """
 
@@ -23,19 +24,23 @@ from stellate.sources import read_table
 MIN_COSINE = 0.9
 SAMPLE_ROWS = 10_000
 CODE_BITS = 64
+CODES = 3
 TABLES = 4
 MAX_DISTANCE = 22
 ROUNDS = 30
 
 
-def learn_rotation(sample: np.ndarray, bits: int = CODE_BITS, rounds: int = ROUNDS) -> np.ndarray:
-    """A projection of unit vectors whose signs lose as little as possible (iterative quantisation)."""
+def learn_rotation(sample: np.ndarray, bits: int = CODE_BITS, rounds: int = ROUNDS, seed: int = 0) -> np.ndarray:
+    """A projection of unit vectors whose signs lose as little as possible (iterative quantisation).
+
+    Each ``seed`` starts from another turn and ends in another projection.
+    """
     size = sample.shape[1]
     axes = np.linalg.eigh(sample.T @ sample)[1][:, ::-1][:, :bits]
     if size < bits:
-        axes = np.concatenate([axes, np.random.default_rng(2).normal(size=(size, bits - size)) / np.sqrt(size)], axis=1)
+        axes = np.concatenate([axes, np.random.default_rng(2 + 2 * seed).normal(size=(size, bits - size)) / np.sqrt(size)], axis=1)
     spun = sample @ axes
-    turn = np.linalg.qr(np.random.default_rng(1).normal(size=(bits, bits)))[0]
+    turn = np.linalg.qr(np.random.default_rng(1 + 2 * seed).normal(size=(bits, bits)))[0]
     for _ in range(rounds):
         left, _, right = np.linalg.svd(np.where(spun @ turn >= 0, 1.0, -1.0).T @ spun)
         turn = (left @ right).T
@@ -51,8 +56,8 @@ def _usable(column: str) -> Column:
 def _coder(rotations: dict[int, np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = [int(np.packbits(np.asarray(v) @ rotations[len(v)] >= 0).view(np.int64)[0]) for v in batch.column("vector").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes, pa.int64())], [*batch.schema.names, "code"])
+            codes = [np.packbits(np.asarray(v) @ rotations[len(v)] >= 0).view(np.int64) for v in batch.column("vector").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes, pa.list_(pa.int64()))], [*batch.schema.names, "codes"])
     return run
 
 
@@ -78,8 +83,8 @@ def near_embeddings(vectors: DataFrame, least: float = MIN_COSINE, tables: int =
     non-finite components link with nothing, and only vectors of one length are compared.  Equal
     vectors are compared once and counted as often as they occur.
 
-    The rotation is learnt from at most ``SAMPLE_ROWS`` vectors; all are indexed.  No pair below
-    ``least`` is returned.  Fewer ``tables`` mean longer parts, for more vectors: a part
+    The rotations are learnt from at most ``SAMPLE_ROWS`` vectors; all are indexed.  No pair below
+    ``least`` is returned.  Fewer ``tables`` for each code mean longer parts, for more vectors: a part
     should have about as many bits as the number of vectors.
     """
     part = CODE_BITS // tables
@@ -93,22 +98,25 @@ def near_embeddings(vectors: DataFrame, least: float = MIN_COSINE, tables: int =
     for size in [r.size for r in classes.select(F.size("vector").alias("size")).distinct().collect()]:
         own = [v for v in sample if len(v) == size]
         own = np.stack(own) if own else np.eye(size)
-        rotations[size] = learn_rotation(own / np.abs(own).max(axis=1, keepdims=True))
-    coded = materialize(classes.select("node", "vector").mapInArrow(_coder(rotations), "node long, vector array<double>, code long"), "codes")
+        own = own / np.abs(own).max(axis=1, keepdims=True)
+        rotations[size] = np.concatenate([learn_rotation(own, seed=seed) for seed in range(CODES)], axis=1)
+    coded = materialize(classes.select("node", "vector").mapInArrow(_coder(rotations), "node long, vector array<double>, codes array<long>"), "codes")
 
     def piece(code: Column, table: int) -> Column:
         return F.shiftrightunsigned(code, table * part).bitwiseAND((1 << part) - 1)
 
-    codes = coded.select("node", "code", F.size("vector").alias("size"))
+    codes = coded.select("node", "codes", F.size("vector").alias("size"))
+    slots = [(code, table) for code in range(CODES) for table in range(tables)]
+    parts = F.posexplode(F.array(*[piece(F.col("codes")[code], table) for code, table in slots]))
     flips = F.array(F.lit(0).cast("long"), *[F.lit(1 << i).cast("long") for i in range(part)])
-    index = codes.select(F.col("node").alias("b"), F.col("code").alias("other"), "size",
-                         F.posexplode(F.array(*[piece(F.col("code"), t) for t in range(tables)])).alias("table", "key"))
-    probes = codes.select(F.col("node").alias("a"), "code", "size", F.posexplode(F.array(*[piece(F.col("code"), t) for t in range(tables)])).alias("table", "own"))
-    probes = probes.select("a", "code", "size", "table", F.explode(F.transform(flips, lambda f: F.col("own").bitwiseXOR(f))).alias("key"))
-    differ = F.col("code").bitwiseXOR(F.col("other"))
-    first = F.coalesce(*[F.when(F.bit_count(piece(differ, t)) <= 1, F.lit(t)) for t in range(tables)])
-    pairs = (probes.join(index, ["size", "table", "key"]).where("a < b").where(F.col("table") == first)
-             .where(F.bit_count(differ) <= MAX_DISTANCE).select("a", "b"))
+    index = codes.select(F.col("node").alias("b"), F.col("codes").alias("others"), "size", parts.alias("slot", "key"))
+    probes = codes.select(F.col("node").alias("a"), "codes", "size", parts.alias("slot", "own"))
+    probes = probes.select("a", "codes", "size", "slot", F.explode(F.transform(flips, lambda f: F.col("own").bitwiseXOR(f))).alias("key"))
+    differ = [F.col("codes")[code].bitwiseXOR(F.col("others")[code]) for code in range(CODES)]
+    first = F.coalesce(*[F.when(F.bit_count(piece(differ[code], table)) <= 1, F.lit(slot)) for slot, (code, table) in enumerate(slots)])
+    distance = sum((F.bit_count(d) for d in differ), F.lit(0))
+    pairs = (probes.join(index, ["size", "slot", "key"]).where("a < b").where(F.col("slot") == first)
+             .where(distance <= CODES * MAX_DISTANCE).select("a", "b"))
     compared = (pairs.join(coded.select(F.col("node").alias("a"), F.col("vector").alias("x")), "a")
                 .join(coded.select(F.col("node").alias("b"), F.col("vector").alias("y")), "b"))
     links = materialize(compared.select("a", "b", "x", "y").mapInArrow(_close(least), "a long, b long"), "vector-links")

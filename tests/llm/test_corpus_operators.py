@@ -247,6 +247,19 @@ def test_embeddings_match_all_pairs(spark):
     assert embeddings.near_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_embedding_links_near_the_threshold_are_found(spark):
+    rng = np.random.default_rng(6)
+    for size in (64, 128):
+        x, y = rng.normal(size=(2, 1500, size))
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        y -= (x * y).sum(axis=1, keepdims=True) * x
+        y /= np.linalg.norm(y, axis=1, keepdims=True)
+        cosine = rng.uniform(0.901, 0.92, (1500, 1))
+        vectors = np.concatenate([x, cosine * x + np.sqrt(1 - cosine**2) * y])
+        got = embeddings.near_embeddings(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>"))
+        assert got.where("n_links > 0").count() > 0.95 * len(vectors)
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     texts = rng.integers(97, 110, (5, languages.SPAN)).astype(np.uint8)
