@@ -3,7 +3,8 @@
 A page is read into blocks of text.  A fixed linear classifier gives each block a cost for either
 label from its place in the page, its length and its links; these costs are capacities to the
 two terminals.  Blocks next to each other in the page or in the element tree are tied by
-smoothness edges.  The minimum cut labels all blocks at the least total cost.
+smoothness edges, except between text and the page's frame or its lists of links.  The minimum cut
+labels all blocks at the least total cost.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from stellate.sources import read_table
 
 #: Elements whose text is never shown as text.
 UNSEEN = frozenset("head script style noscript template svg iframe object select option textarea button canvas audio video".split())
+#: Elements that may stand in a page's head; any other ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Elements without content, which never close.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that run along in a line; all others start a block.
@@ -34,8 +37,13 @@ FRAME = frozenset("nav footer aside form menu dialog".split())
 FRAME_WORDS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
                         "cookies disqus footer form menu modal nav navbar navigation newsletter notice popup promo related respond search share "
                         "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Words that make a class tell what an element has or lacks, not what it is: ``has-sidebar``, ``ad-free``.
+ABOUT_CONTENT = frozenset("free has hide no with without".split())
+#: Elements that hold the page or its article, whatever their classes say.
+HOLDERS = frozenset("html body main article".split())
 #: Costs in hundredths: for a block in the frame, in the article, per word up to a bound, per share of linked text.
-IN_FRAME, IN_ARTICLE, PER_WORD, MOST_WORDS, LINKED, SHORT = 2_000, 600, 12, 40, 400, 120
+#: A block too short to tell by its words gets the least gain, so that it follows its neighbours.
+IN_FRAME, IN_ARTICLE, PER_WORD, MOST_WORDS, LINKED, SHORT, LEAST = 2_000, 600, 12, 40, 400, 120, 1
 BESIDE, SIBLING = 60, 60
 
 
@@ -50,6 +58,8 @@ class _Blocks(HTMLParser):
         self.fresh = True
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self._close("head", ())
         if tag in INLINE:
             self.links += tag == "a"
             if tag == "br" and not self.fresh:
@@ -64,8 +74,9 @@ class _Blocks(HTMLParser):
             self._close("p", ())
         self.count += 1
         bias = self.open[-1][1]
-        words = set(re.split(r"[^a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()))
-        if tag in FRAME or words & FRAME_WORDS or tag == "header" and bias <= 0:
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split() if tag not in HOLDERS else ()
+        words = [set(re.split(r"[^a-z]+", name)) for name in names]
+        if tag in FRAME or any(w & FRAME_WORDS and not w & ABOUT_CONTENT for w in words) or tag == "header" and bias <= 0:
             bias = -IN_FRAME
         elif tag in ("article", "main") and bias >= 0:
             bias = IN_ARTICLE
@@ -89,6 +100,8 @@ class _Blocks(HTMLParser):
             self._close(tag, ())
 
     def handle_data(self, data):
+        if self.open[-1][0] == "head" and data.strip():
+            self._close("head", ())
         if self.unseen:
             return
         if self.fresh:
@@ -145,16 +158,17 @@ def main_text(html: str | None) -> str:
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
-    texts, gains, ties, latest = [], [], [], {}
+    texts, gains, ties, latest, framed = [], [], [], {}, []
     for parts, linked, bias, parent in parser.blocks:
         text = " ".join("".join(parts).split())
         words = text.count(" ") + 1
         at = len(texts)
         texts.append(text)
-        gains.append(bias + PER_WORD * min(words, MOST_WORDS) - SHORT - LINKED * linked // max(1, sum(map(len, parts))))
-        if at:
+        framed.append(bias < 0 or not bias and 2 * linked > sum(map(len, parts)))
+        gains.append(bias + max(PER_WORD * min(words, MOST_WORDS) - SHORT, LEAST) - LINKED * linked // max(1, sum(map(len, parts))))
+        if at and framed[at - 1] == framed[at]:
             ties.append((at - 1, at, BESIDE))
-        if parent in latest:
+        if parent in latest and framed[latest[parent]] == framed[at]:
             ties.append((latest[parent], at, SIBLING))
         latest[parent] = at
     return "\n".join(t for t, keep in zip(texts, minimum_cut(gains, ties)) if keep)

@@ -220,6 +220,23 @@ def test_main_text_of_pages():
     assert pages.main_text("<article>" + "<p>some words</p>" * 5000).count("\n") == 4999
 
 
+def test_main_text_of_pages_with_frame_words_and_open_heads():
+    text = "The river rose by two metres during the night and flooded the lower part of the old town."
+    for page in (f"<body class='has-sidebar'><p>{text}</p></body>", f"<body><article class='post ad-free'><p>{text}</p></article></body>",
+                 f"<div class='page with-sidebar'><div class=sidebar>Latest</div><p>{text}</p></div>",
+                 f"<html><head><title>T</title><body><p>{text}</p></body></html>", f"<head><title>T</title><meta charset=utf-8><p>{text}</p>",
+                 f"<head><title>T</title>{text}"):
+        assert pages.main_text(page) == text, page
+
+
+def test_main_text_keeps_short_blocks_outside_the_frame():
+    menu, end = "<nav><a href=a>Home</a></nav><div><a href=b>About us</a></div>", "<footer>(c)</footer>"
+    assert pages.main_text(f"<body>{menu}<h1>Closed today</h1><p>We open again on Monday.</p>{end}</body>") == "Closed today\nWe open again on Monday."
+    items = [f"{n} eggs" for n in range(2, 14)]
+    got = pages.main_text(f"<body>{menu}<p>{'word ' * 30}</p><ul>{''.join(f'<li>{i}</li>' for i in items)}</ul><p>{'more ' * 30}</p>{end}</body>")
+    assert got.split("\n")[1:-1] == items
+
+
 def test_minimum_cut_has_the_least_cost():
     rng = random.Random(2)
     for _ in range(40):
