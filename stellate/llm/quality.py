@@ -1,7 +1,7 @@
 """A text quality classifier: support vectors on n-grams scaled by naive Bayes ratios.
 
-N-grams are taken over the shape of the text, in which runs of letters, digits and blanks shrink to
-one sign, and over the pattern of repeated words.  Each n-gram that a text has is scaled by
+N-grams are taken over the words and the characters of the text, over its shape, in which runs of
+letters, digits and blanks shrink to one sign, and over the pattern of repeated words.  Each n-gram that a text has is scaled by
 the logarithm of how much likelier good texts have it, and a linear model with hinge loss is
 fitted by dual coordinate descent.  Fitting reads a bounded sample of labelled rows; scoring
 reads every text whole.
@@ -26,6 +26,8 @@ from stellate.sources import read_table
 SAMPLE_ROWS = 6_000
 KEEP_SCORE = 0.7
 SHAPE_SIZES = (1, 2, 3, 4, 5)
+WORD_SIZES = (1, 2)
+LETTER_SIZES = (3,)
 BLOCK = 4_096
 ROUNDS = 12
 
@@ -45,15 +47,17 @@ def text_features(text: str) -> tuple[np.ndarray, np.ndarray]:
     same = np.zeros(len(words), np.uint64)
     same[1:] += (words[1:] == words[:-1]).astype(np.uint64)
     same[2:] += np.uint64(2) * (words[2:] == words[:-2]).astype(np.uint64)
+    word_block = np.arange(len(same)) * (block[-1] + 1 if len(block) else 1) // max(len(same), 1)
     grams, places = [], []
-    for kind, series, at in ((0, shape, block), (1, same, np.arange(len(same)) * (block[-1] + 1 if len(block) else 1) // max(len(same), 1))):
+    for kind, (series, at, sizes) in enumerate((
+            (shape, block, SHAPE_SIZES), (same, word_block, SHAPE_SIZES), (words, word_block, WORD_SIZES),
+            (data.astype(np.uint64), np.arange(len(data)) // BLOCK, LETTER_SIZES))):
         code = np.full(len(series), kind + 1, np.uint64)
-        for size in SHAPE_SIZES:
-            if len(series) < size:
-                break
+        for size in range(1, min(max(sizes), len(series)) + 1):
             code = code[:len(series) - size + 1] * np.uint64(257) + series[size - 1:]
-            grams.append(code)
-            places.append(at[:len(code)])
+            if size in sizes:
+                grams.append(code)
+                places.append(at[:len(code)])
     if not grams:
         return np.zeros(0, np.int64), np.zeros(0)
     blocks = int(max(p.max() for p in places)) + 1

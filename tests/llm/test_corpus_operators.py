@@ -305,6 +305,15 @@ def test_language_and_quality_on_held_out_rows(spark, data_root):
     assert (got.quality == got.predicted).mean() > 0.95 and got.score.between(0, 1).all()
 
 
+def test_quality_tells_texts_by_their_words():
+    rng = random.Random(3)
+    plain, spam = ([w for w in WORDS if len(w) == 5][i::2] for i in range(2))
+    good = np.arange(600) % 2 == 0
+    texts = [" ".join(rng.choice(plain if ok or rng.random() < 0.7 else spam) for _ in range(60)).capitalize() + "." for ok in good]
+    model = quality.fit_quality([quality.text_features(t) for t in texts[:400]], good[:400])
+    assert ((model.score(texts[400:]) > 0.5) == good[400:]).mean() > 0.95
+
+
 def test_models_on_odd_rows(spark, rows_of):
     docs = rows_of(ODD)
     none = spark.createDataFrame([], "doc_id long, quality int")
