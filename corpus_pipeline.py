@@ -39,7 +39,7 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
-    first = near_duplicate_groups(docs).where("doc_key = group_key").select("doc_key", "text_hash")
+    first = near_duplicate_groups(docs).where("kept").select("doc_key", "text_hash")
     return _by_key(docs, first, "left_semi")
 
 

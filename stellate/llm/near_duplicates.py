@@ -139,12 +139,13 @@ def _likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
-    """The group of each row: ``doc_key``, ``text_hash`` and ``group_key``, the group's smallest id.
+    """The group of each row: ``doc_key``, ``text_hash``, ``group_key`` (the group's smallest id) and ``kept``.
 
     Two documents are linked if the multisets of their five-word shingles have a Jaccard
     similarity of ``least`` or more; groups are what links connect.  Texts with equal bags are
     compared once.  Texts without any word, empty and null ones among them, are grouped only with
-    equal texts.  Rows that repeat an id count as one document.
+    equal texts.  Different texts under one id are documents of their own.  Of each group the text with
+    the smallest id is kept, and of several under that id the one with the smallest hash.
 
     Large groups are joined by comparing each band's members with one of them: first with the one
     that shares bands with most others, which tends to be the text that the others are variants of,
@@ -154,14 +155,16 @@ def near_duplicate_groups(docs: DataFrame, least: float = MIN_SIMILARITY) -> Dat
     """
     signed = materialize(keyed_texts(docs).mapInArrow(
         _bands, "doc_key long, text_hash long, bag long, twin long, bands array<long>"), "signatures")
-    copies = materialize(signed.groupBy("bag", "twin").agg(F.min("doc_key").alias("node"), F.any_value("bands").alias("bands")), "copies")
+    copies = materialize(signed.groupBy("bag", "twin").agg(
+        F.min(F.struct("doc_key", "text_hash")).alias("first"), F.any_value("bands").alias("bands")), "copies")
+    copies = copies.select("bag", "twin", "first", F.xxhash64("first.doc_key", "first.text_hash").alias("node"), "bands")
     banded = copies.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(banded.join(shared, "band"), "bands")
     company = members.groupBy("node").agg((-F.sum("n")).alias("order"))
     members = materialize(members.join(company, "node").select("band", "node", "order"), "bands")
     wanted = members.select("node").distinct()
-    texts = keyed_texts(docs).select(F.col("doc_key").alias("node"), "text")
+    texts = keyed_texts(docs).select(F.xxhash64("doc_key", "text_hash").alias("node"), "text")
     sets = materialize(_likely_among(texts, wanted, "node").join(wanted, "node").mapInArrow(_shingle_sets, "node long, shingles array<int>, sketch array<long>"), "shingles")
 
     links, groups = None, wanted.select("node", F.col("node").alias("component"))
@@ -184,12 +187,14 @@ def near_duplicate_groups(docs: DataFrame, least: float = MIN_SIMILARITY) -> Dat
         found = materialize(_similar(pairs.distinct(), sets, least), "similar")
         links = found if links is None else links.union(found)
         groups = connected_components(links)
-    placed = copies.join(groups, "node", "left").select("bag", "twin", F.coalesce("component", "node").alias("group_key"))
-    return signed.select("doc_key", "text_hash", "bag", "twin").join(placed, ["bag", "twin"]).select("doc_key", "text_hash", "group_key")
+    firsts = groups.join(copies.select("node", "first"), "node").groupBy("component").agg(F.min("first").alias("least"))
+    placed = (copies.select("bag", "twin", "node", "first").join(groups.join(firsts, "component").select("node", "least"), "node", "left")
+              .select("bag", "twin", F.coalesce("least", "first").alias("least")))
+    return signed.select("doc_key", "text_hash", "bag", "twin").join(placed, ["bag", "twin"]).select(
+        "doc_key", "text_hash", F.col("least.doc_key").alias("group_key"), (F.struct("doc_key", "text_hash") == F.col("least")).alias("kept"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it is the one to keep."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))
-    return groups.select(id_value(F.col("doc_key")).alias("doc_id"), id_value(F.col("group_key")).alias("group_id"),
-                         (F.col("doc_key") == F.col("group_key")).alias("kept"))
+    return groups.select(id_value(F.col("doc_key")).alias("doc_id"), id_value(F.col("group_key")).alias("group_id"), "kept")

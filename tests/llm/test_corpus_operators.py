@@ -174,6 +174,15 @@ def test_near_duplicates_match_all_pairs(rows_of):
     assert near_duplicates.near_duplicate_groups(rows_of([])).count() == 0
 
 
+def test_near_duplicates_keep_different_texts_under_one_id(rows_of):
+    x, y, z = prose(100, 1), prose(100, 2), prose(100, 3)
+    rows = [(7, x), (7, y), (3, x + " end"), (9, y + " end"), (None, z), (None, z + " end")]
+    got = near_duplicates.near_duplicate_groups(rows_of(rows)).collect()
+    none = min(r.doc_key for r in got)
+    assert sorted((r.doc_key, r.group_key, r.kept) for r in got) == [
+        (none, none, False), (none, none, True), (3, 3, True), (7, 3, False), (7, 7, True), (9, 7, False)]
+
+
 def test_signatures_estimate_weighted_similarity():
     items = mix(np.arange(1, 401, dtype=np.uint64))
     rng = np.random.default_rng(1)
