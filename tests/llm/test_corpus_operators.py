@@ -319,10 +319,20 @@ def test_quality_tells_texts_by_their_words():
     plain, spam = ([w for w in WORDS if len(w) == 5][i::2] for i in range(2))
     good = np.arange(600) % 2 == 0
     texts = [" ".join(rng.choice(plain if ok or rng.random() < 0.7 else spam) for _ in range(60)).capitalize() + "." for ok in good]
-    model = quality.fit_quality([quality.text_features(t) for t in texts[:400]], good[:400])
+    features = [quality.text_features(t) for t in texts]
+    grams = np.unique(np.concatenate([found for found, _ in features]))
+    model = quality.fit_quality(grams, [quality.known_places(grams, *f) for f in features[:400]], good[:400])
     assert ((model.score(texts[400:]) > 0.5) == good[400:]).mean() > 0.95
 
 
+def test_quality_features_of_a_long_text_count_each_block_once():
+    text = "Good plain words. " * 40_000
+    gram, share = quality.text_features(text)
+    assert (np.diff(gram) > 0).all() and share.max() == 1 and share.min() >= 1 / (len(text) // quality.BLOCK + 1)
+    model = quality.QualityModel(gram, np.ones(len(gram)), np.ones(len(gram)), 0.0, 1.0, 0.0)
+    assert model.score([text, "", None])[0] > 0.5 == model.score([None])[0]
+
+
 def test_models_on_odd_rows(spark, rows_of):
     docs = rows_of(ODD)
     none = spark.createDataFrame([], "doc_id long, quality int")
