@@ -6,6 +6,7 @@ from stellate.operators.constraints import (
     PrimaryKey,
     cascade_delete,
     orphan_count,
+    orphan_counts,
     orphans,
     primary_key_groups,
     primary_key_violation_count,
@@ -36,7 +37,7 @@ __all__ = [
     "DeleteRestricted", "ForeignKey", "Numbered", "dense_number_counted", "surrogate_keys_counted",
     "surrogate_keys_first_seen_counted", "PrimaryKey", "bounded_broadcast", "cascade_delete",
     "dense_number", "distinct_first_seen", "fill_gaps_nearest", "first_of_each", "keep_first",
-    "flag_first", "latest_known", "orphan_count", "orphans", "partition_count",
+    "flag_first", "latest_known", "orphan_count", "orphan_counts", "orphans", "partition_count",
     "primary_key_groups", "primary_key_violation_count", "restrict_delete", "row_index",
     "sort_with_position", "surrogate_keys", "surrogate_keys_first_seen", "table_shapes", "top_k",
 ]

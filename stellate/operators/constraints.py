@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,6 +72,19 @@ def orphan_count(child: DataFrame, parent: DataFrame, columns: Sequence[str], pa
     return orphans(child, parent, columns, parent_columns).agg(F.count(F.lit(1)).cast("long").alias("violations"))
 
 
+def orphan_counts(child: DataFrame, parents: Sequence[tuple[Sequence[str], DataFrame, Sequence[str]]]) -> DataFrame:
+    """One row with the number of orphans of each ``(columns, parent, parent columns)``, as ``_0``, ``_1`` and so on.
+
+    The child is read once, whatever the number of its foreign keys.
+    """
+    marked, counts = child.select(*sorted({c for columns, _, _ in parents for c in columns})), []
+    for n, (columns, parent, parent_columns) in enumerate(parents):
+        keys = parent.select(*[F.col(p).alias(f"_parent_{n}_{i}") for i, p in enumerate(parent_columns)]).distinct().withColumn(f"_found_{n}", F.lit(True))
+        marked = marked.join(keys, reduce(and_, [F.col(c) == F.col(f"_parent_{n}_{i}") for i, c in enumerate(columns)]), "left")
+        counts.append(F.count(F.when(_all_set(columns) & F.col(f"_found_{n}").isNull(), 1)).alias(f"_{n}"))
+    return marked.agg(*counts)
+
+
 def _matching(child: DataFrame, doomed_parent: DataFrame, fk: ForeignKey, how: str) -> DataFrame:
     keys = doomed_parent.select(*[F.col(p).alias(f"_parent_{i}") for i, p in enumerate(fk.parent_columns)]).distinct()
     cond = None

@@ -19,8 +19,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from stellate.operators import (
     ForeignKey,
     PrimaryKey,
+    bounded_broadcast,
     cascade_delete,
-    orphan_count,
+    orphan_counts,
     partition_count,
     primary_key_violation_count,
     restrict_delete,
@@ -30,12 +31,15 @@ from stellate.plans.incidents import clean_incidents
 from stellate.plans.warehouse import (
     FACT_COLUMNS,
     FOREIGN_KEYS,
+    MONTH,
     PRIMARY_KEYS,
     STAGING_TABLES,
     STORED_TABLES,
     WarehouseFrames,
     incident_weather,
+    month_number_of_day,
 )
+from stellate.plans.weather import first_readings
 from stellate.session import run_concurrently
 from stellate.sources.files import read_csv_exports
 from stellate.sources.store import TableStore, Transaction
@@ -58,6 +62,13 @@ REPORT_SCHEMA = StructType([
 COUNT_SCHEMA = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
 
 
+FACT = "fact_table"
+# Incident numbers, as spelled in the exports, of all lines loaded so far, dropped ones included.
+SEEN_TABLE = "_incident_numbers_seen"
+# The first reading of every station hour loaded so far, in parts by month.
+READINGS_TABLE = "_first_readings"
+
+
 class WarehouseIntegrityError(RuntimeError):
     """Raised in strict mode when a key check fails; nothing has been published."""
 
@@ -75,12 +86,13 @@ def constraint_checks(
             F.lit(",".join(pk.columns)).alias("key_columns"),
             F.lit(None).cast("string").alias("referenced_table"), "violations",
         ))
-    for fk in foreign_keys:
-        parts.append(orphan_count(tables[fk.table], tables[fk.parent], fk.columns, fk.parent_columns).select(
-            F.lit(fk.table).alias("table_name"), F.lit("FOREIGN KEY").alias("constraint_type"),
-            F.lit(",".join(fk.columns)).alias("key_columns"),
-            F.lit(fk.parent).alias("referenced_table"), "violations",
-        ))
+    for name in dict.fromkeys(fk.table for fk in foreign_keys):
+        own = [fk for fk in foreign_keys if fk.table == name]
+        counts = orphan_counts(tables[name], [(fk.columns, tables[fk.parent], fk.parent_columns) for fk in own])
+        rows = F.explode(F.array(*[F.struct(
+            F.lit(name).alias("table_name"), F.lit("FOREIGN KEY").alias("constraint_type"), F.lit(",".join(fk.columns)).alias("key_columns"),
+            F.lit(fk.parent).alias("referenced_table"), F.col(f"_{n}").alias("violations")) for n, fk in enumerate(own)]))
+        parts.append(counts.select(rows.alias("_row")).select("_row.*"))
     if not parts:
         return tables[next(iter(tables))].sparkSession.createDataFrame([], CONSTRAINT_SCHEMA)
     out = parts[0]
@@ -99,30 +111,29 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def table_report(spark: SparkSession, tables: Mapping[str, DataFrame]) -> list[tuple]:
-    """Rows of ``REPORT_SCHEMA`` for the given tables (a few rows, collected)."""
-    count_rows, checks = run_concurrently([
-        lambda: row_counts(tables).collect(),
-        lambda: constraint_checks(tables).collect(),
-    ])
-    counts = {r.table_name: r.row_count for r in count_rows}
-    pk = {n: 0 for n in tables}
-    fk = {n: 0 for n in tables}
-    for r in checks:
-        target = pk if r.constraint_type == "PRIMARY KEY" else fk
-        target[r.table_name] = target.get(r.table_name, 0) + int(r.violations)
-    return [(n, int(counts[n]), int(pk[n]), int(fk[n])) for n in tables]
-
-
 def checked_report(tx: Transaction, strict: bool) -> list[tuple]:
-    """The report of the stored tables; in strict mode a key violation is an error."""
-    rows = table_report(tx.spark, {name: tx.read(name) for name in STORED_TABLES})
+    """Rows of ``REPORT_SCHEMA`` for the stored tables; in strict mode a key violation is an error.
+
+    Row counts come from the writes, so the fact is read once for its primary and once for its foreign keys.
+    """
+    broken = {(name, kind): 0 for name in STORED_TABLES for kind in ("PRIMARY KEY", "FOREIGN KEY")}
+    for r in constraint_checks({name: tx.read(name) for name in STORED_TABLES}).collect():
+        broken[r.table_name, r.constraint_type] += r.violations
+    rows = [(name, tx.row_count(name), broken[name, "PRIMARY KEY"], broken[name, "FOREIGN KEY"]) for name in STORED_TABLES]
     bad = [r for r in rows if r[2] or r[3]]
     if strict and bad:
         raise WarehouseIntegrityError("key violations: " + ", ".join(f"{r[0]} (pk {r[2]}, fk {r[3]})" for r in bad))
     return rows
 
 
+def write_fact(tx: Transaction, fact: DataFrame) -> DataFrame:
+    """Store the fact in parts by month, looking up the months of its date keys if it comes without."""
+    if MONTH not in fact.columns:
+        months = bounded_broadcast(tx.read("date_surrogate_table").select("date_surrogate_key", month_number_of_day()), materialize=False)
+        fact = fact.join(months, "date_surrogate_key", "left").select(*FACT_COLUMNS, MONTH)
+    return tx.write(FACT, fact, by=MONTH)
+
+
 def build_warehouse(
     incidents: DataFrame,
     weather: DataFrame,
@@ -135,23 +146,29 @@ def build_warehouse(
 
     ``on_table_written`` is called with each table name after it is written (for
     progress reporting).  See the module docstring for the failure behaviour.
+
+    Beside the tables the store keeps what adding rows later needs: the incident numbers of all lines,
+    and the first reading of every station hour (not with ``smoothed`` labels, which hang on other days).
     """
     spark = incidents.sparkSession
     with store.begin() as tx:
         written: dict[str, DataFrame] = {}
 
         def materialize(name: str, df: DataFrame) -> DataFrame:
-            written[name] = tx.write(name, df)
+            written[name] = write_fact(tx, frames.fact_by_month) if name == FACT else tx.write(name, df)
             if on_table_written:
                 on_table_written(name)
             return written[name]
 
-        frames = WarehouseFrames(incidents, weather, smoothed=smoothed, materialize=materialize)
+        tx.drop(READINGS_TABLE)
+        readings = None if smoothed else tx.write(READINGS_TABLE, first_readings(weather).withColumn(MONTH, month_number_of_day()), by=MONTH)
+        frames = WarehouseFrames(incidents, weather, smoothed=smoothed, materialize=materialize, readings=readings)
         # The four key maps are independent; number them side by side, then write every
         # table that is not yet stored, also side by side.
         frames.prepare_keys()
         pending = [(name, df) for name, df in frames.tables().items() if name not in written]
-        run_concurrently([lambda n=name, d=df: materialize(n, d) for name, df in pending])
+        run_concurrently([lambda: tx.write(SEEN_TABLE, incidents.select("event_id").distinct()),
+                          *[lambda n=name, d=df: materialize(n, d) for name, df in pending]])
         for name in STAGING_TABLES:
             tx.drop(name)
         rows = checked_report(tx, strict)
@@ -216,8 +233,9 @@ def delete_dates(store: TableStore, months: Sequence[tuple[int, int]] = ((2018,
         before = {r.table_name: r.row_count for r in row_counts({n: tables[n] for n in names}).collect()}
         after_tables = cascade_delete(tables, FOREIGN_KEYS, "date_dimension_table", _day_in(months))
         changed = ["date_dimension_table", "date_surrogate_table", "fact_table"]
-        for name in changed:
+        for name in changed[:2]:
             tx.write(name, after_tables[name])
+        write_fact(tx, after_tables[FACT])
         reduced = _without_orphans(tx, changed)
         after = {r.table_name: r.row_count for r in row_counts({n: reduced[n] for n in names}).collect()}
     schema = "table_name string, rows_before bigint, rows_after bigint"
@@ -254,7 +272,7 @@ def delete_events(store: TableStore, condition: Column) -> None:
         tx.write(dimension, after[dimension].select(*tables[dimension].columns))
         tx.write(surrogate, after[surrogate])
         tx.write(f"{fact}__staging", after[fact])
-        tx.write(fact, recount_days(tx.read(f"{fact}__staging")))
+        write_fact(tx, recount_days(tx.read(f"{fact}__staging")))
         tx.drop(f"{fact}__staging")
         _without_orphans(tx, [surrogate, fact])
 

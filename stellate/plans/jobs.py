@@ -703,6 +703,15 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     lines, store = _incidents(spark, folder), new_store(spark)
     early = F.coalesce(F.col("reported_at") < F.lit("2020-01-01 00:00:00").cast("timestamp_ntz"), F.lit(False))
     build.build_warehouse(lines.where(early), _weather(spark, folder), store, strict=False)
-    refresh.remember_incidents(store, lines.where(early))
     refresh.refresh_warehouse(store, lines.where(~early), strict=False)
     return store.read("fact_table")
+
+
+def refresh_warehouse_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Build with the readings up to noon of the last month of 2019, add all others, and return the stored fact."""
+    readings, store = _weather(spark, folder), new_store(spark)
+    late = (F.col("year") == 2019) & (F.col("month") == 12) & (F.col("time") >= "12:00")
+    early = F.coalesce(F.col("year").between(2017, 2019) & ~late, F.lit(False))
+    build.build_warehouse(_incidents(spark, folder), readings.where(early), store, strict=False)
+    refresh.refresh_weather(store, readings.where(~early), strict=False)
+    return store.read("fact_table")

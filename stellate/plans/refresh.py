@@ -1,8 +1,8 @@
-"""Adding newly arrived incident lines to a stored warehouse.
+"""Adding newly arrived incident lines or hourly readings to a stored warehouse.
 
 Stored keys never change: only natural keys that a map lacks are numbered, after its highest key.
-Tables of rows and maps are appended to; the fact is written anew, because new incidents raise the
-counts of days that are stored already.  All changes become visible together.
+Tables of rows and maps are appended to.  The fact is stored by month, and only months with new rows,
+or with days whose weather has changed, are written anew.  All changes become visible together.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stellate.operators import Numbered, dense_number_counted
-from stellate.plans.build import REPORT_SCHEMA, checked_report, recount_days
+from stellate.operators import Numbered, bounded_broadcast, dense_number_counted
+from stellate.plans.build import FACT, READINGS_TABLE, REPORT_SCHEMA, SEEN_TABLE, checked_report, recount_days
 from stellate.plans.incidents import CLEAN_COLUMNS, FILE_ORDER, clean_incidents
 from stellate.plans.warehouse import (
     CLIMATE_COLUMNS,
@@ -24,23 +24,31 @@ from stellate.plans.warehouse import (
     EVENT_COLUMNS,
     FACT_COLUMNS,
     HOOD_COLUMNS,
+    MONTH,
     attach_map,
     climate_days,
     climate_rows,
     incident_weather,
+    month_number_of_day,
 )
-from stellate.plans.weather import DAY_KEY
+from stellate.plans.weather import DAILY_COLUMNS, DAY_KEY, HOUR_KEY, daily_rollup, first_readings
 from stellate.sources import TableStore
 from stellate.sources.store import Transaction
 
-# Incident numbers, as spelled in the exports, of all lines loaded so far, dropped ones included.
-SEEN_TABLE = "incident_numbers_seen"
+TEMPERATURES = ("temperature_mean", "temperature_min", "temperature_max")
+
+
+def _same(keys: Sequence[str], other: str) -> Column:
+    return reduce(and_, [F.col(k).eqNullSafe(F.col(f"{other}{k}")) for k in keys])
+
+
+def _renamed(rows: DataFrame, columns: Sequence[str], prefix: str) -> DataFrame:
+    return rows.select(*[F.col(c).alias(f"{prefix}{c}") for c in columns])
 
 
 def _absent(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys are not stored; nulls are equal."""
-    known = stored.select(*[F.col(k).alias(f"_known_{k}") for k in keys])
-    return rows.join(known, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_known_{k}")) for k in keys]), "left_anti")
+    return rows.join(_renamed(stored, keys, "_known_"), _same(keys, "_known_"), "left_anti")
 
 
 def _number_new(tx: Transaction, name: str, key: str, found: DataFrame, natural: Sequence[str], order: Sequence[str | Column]) -> tuple[Numbered, DataFrame]:
@@ -52,9 +60,9 @@ def _number_new(tx: Transaction, name: str, key: str, found: DataFrame, natural:
     return Numbered(tx.read(name), last + new.rows), new.df
 
 
-def remember_incidents(store: TableStore, lines: DataFrame) -> None:
-    """Note the incident numbers of the lines a warehouse was built from, which refreshing it needs."""
-    store.replace(SEEN_TABLE, lines.select("event_id").distinct())
+def _months(rows: DataFrame) -> list[str]:
+    """The months of some rows, as the names of parts; as many as the calendar has."""
+    return [str(r[0]) for r in rows.select(MONTH).distinct().collect()]
 
 
 def refresh_warehouse(store: TableStore, lines: DataFrame, strict: bool = True) -> DataFrame:
@@ -86,9 +94,63 @@ def refresh_warehouse(store: TableStore, lines: DataFrame, strict: bool = True)
         keyed = attach_map(keyed, climate, DAY_KEY, ("climate_surrogate_key",))
         keyed = attach_map(keyed, hoods, ("hood_id",), ("neighbourhood_surrogate_key",))
         new_rows = keyed.withColumn("crime_number", F.lit(0).cast("long")).select(*FACT_COLUMNS)
-        both = tx.write("fact_table__staging", tx.read("fact_table").unionByName(new_rows))
-        tx.write("fact_table", recount_days(both))
-        tx.drop("fact_table__staging")
+        months = _months(wide.select(month_number_of_day()))
+        touched = tx.write(f"{FACT}__staging", tx.read(FACT, months).unionByName(new_rows))
+        by_key = Numbered(dates.df.select("date_surrogate_key", month_number_of_day()), dates.rows)
+        tx.replace_parts(FACT, attach_map(recount_days(touched), by_key, ("date_surrogate_key",), (MONTH,)), months)
+        tx.drop(f"{FACT}__staging")
         tx.drop("crime_weather_source_table__staging")
         report = checked_report(tx, strict)
     return store.spark.createDataFrame(report, REPORT_SCHEMA)
+
+
+def _add_readings(tx: Transaction, readings: DataFrame) -> DataFrame:
+    """Store the readings of hours that have none yet, and return the new weather of the days they touch.
+
+    Only the months of the arriving readings are read.
+    """
+    late = first_readings(readings).withColumn(MONTH, month_number_of_day())
+    months = _months(late)
+    new = tx.write("_late_readings", _absent(late, tx.read(READINGS_TABLE, months), HOUR_KEY))
+    tx.append(READINGS_TABLE, new)
+    days = bounded_broadcast(_renamed(new.distinct(), DAY_KEY, "_late_").distinct())
+    touched = tx.read(READINGS_TABLE, months).join(days, _same(DAY_KEY, "_late_"), "left_semi")
+    daily = tx.write("_late_days", daily_rollup(touched).select(*DAILY_COLUMNS))
+    tx.drop("_late_readings")
+    return daily
+
+
+def refresh_weather(store: TableStore, readings: DataFrame, strict: bool = True) -> DataFrame:
+    """Add hourly readings to the stored warehouse; returns the per-table report of a build.
+
+    The first reading of a station hour counts, also one of an earlier load, so adding readings again
+    changes nothing.  Days that get new readings are rolled up again from all of theirs; incident days
+    without weather so far get climate keys after the highest, in date order.  A failure, or in strict
+    mode a key violation, leaves the warehouse as it was.  Warehouses with smoothed labels keep no
+    readings and cannot be refreshed.
+    """
+    with store.begin() as tx:
+        if not tx.exists(READINGS_TABLE):
+            raise ValueError("this warehouse was built without keeping its readings")
+        daily = _add_readings(tx, readings)
+        before = _renamed(tx.read("weather_source_table"), DAILY_COLUMNS, "_old_")
+        changed = daily.join(bounded_broadcast(before), _same(DAY_KEY, "_old_"), "left").where(~_same(TEMPERATURES, "_old_"))
+        weather = tx.write("weather_source_table", _absent(tx.read("weather_source_table"), daily, DAY_KEY).unionByName(daily))
+
+        dates = tx.read("date_surrogate_table").select("date_surrogate_key", *DAY_KEY)
+        climate, _ = _number_new(tx, "climate_surrogate_table", "climate_surrogate_key",
+                                 climate_days(weather.join(dates, list(DAY_KEY), "left_semi")), DAY_KEY, CLIMATE_GROUP)
+        tx.write("climate_dimension_table", climate_rows(climate.df.join(weather, list(DAY_KEY))).select(*CLIMATE_COLUMNS))
+
+        corrected = (changed.select(*DAY_KEY, F.struct(*TEMPERATURES).alias("_new"))
+                     .join(climate.df, list(DAY_KEY), "left").withColumnRenamed("climate_surrogate_key", "_new_key"))
+        days = tx.write("_fact_days", dates.join(corrected, list(DAY_KEY), "left").select("date_surrogate_key", month_number_of_day(), "_new", "_new_key"))
+        months = _months(days.where(F.col("_new").isNotNull()))
+        fact, is_new = tx.read(FACT, months).join(bounded_broadcast(days, materialize=False), "date_surrogate_key"), F.col("_new").isNotNull()
+        for column, value in (("climate_surrogate_key", "_new_key"), *[(t, f"_new.{t}") for t in TEMPERATURES]):
+            fact = fact.withColumn(column, F.when(is_new, F.col(value)).otherwise(F.col(column)))
+        tx.replace_parts(FACT, fact, months)
+        tx.drop("_late_days")
+        tx.drop("_fact_days")
+        report = checked_report(tx, strict)
+    return store.spark.createDataFrame(report, REPORT_SCHEMA)

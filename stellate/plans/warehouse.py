@@ -33,7 +33,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stellate.functions import round_half_even, truncate_to_int
@@ -48,7 +48,7 @@ from stellate.operators import (
 )
 from stellate.operators.relational import broadcast_row_limit
 from stellate.plans.incidents import CLEAN_COLUMNS, FILE_ORDER, clean_incidents
-from stellate.plans.weather import DAILY_COLUMNS, DAY_KEY, daily_weather, daily_weather_smoothed
+from stellate.plans.weather import DAILY_COLUMNS, DAY_KEY, daily_rollup, daily_weather, daily_weather_smoothed
 from stellate.session import materialize, run_concurrently
 
 WEATHER_COLUMNS = ("temperature_mean", "temperature_min", "temperature_max", "weather")
@@ -73,6 +73,8 @@ STORED_TABLES = (
     "neighbourhood_dimension_table", "neighbourhood_surrogate_table", "fact_table",
 )
 STAGING_TABLES = ("crime_weather_source_table",)
+# The column that splits the stored fact, and other tables of dated rows, into parts: 201803 is March 2018.
+MONTH = "month_number"
 
 PRIMARY_KEYS = (
     PrimaryKey("fact_table", FACT_KEYS),
@@ -124,6 +126,11 @@ def incident_weather(clean: DataFrame, daily: DataFrame, daily_materialized: boo
     return joined.select(*WIDE_COLUMNS, *extra)
 
 
+def month_number_of_day() -> Column:
+    """``MONTH`` of a row with ``year`` and ``month``."""
+    return (F.col("year") * 100 + F.col("month")).alias(MONTH)
+
+
 def lookup_side(numbered: Numbered, max_rows: int | None = None) -> DataFrame:
     """A numbered key map marked for broadcast when its known row count fits the budget."""
     limit = broadcast_row_limit(numbered.df) if max_rows is None else max_rows
@@ -161,7 +168,8 @@ class WarehouseFrames:
 
     ``materialize(name, df)`` stores the daily weather and the wide table and returns a
     DataFrame reading them back; by default it writes them to the shared checkpoint
-    folder.  ``smoothed`` uses gap-filled daily labels.
+    folder.  ``smoothed`` uses gap-filled daily labels.  ``readings`` may give the first
+    readings of ``weather`` if they are stored already.
     """
 
     def __init__(
@@ -170,16 +178,21 @@ class WarehouseFrames:
         weather: DataFrame,
         smoothed: bool = False,
         materialize: Materialize | None = None,
+        readings: DataFrame | None = None,
     ):
         self.incidents = incidents
         self.weather = weather
         self.smoothed = smoothed
+        self.readings = readings
         self._materialize = materialize or _stage
 
     # -- sources ----------------------------------------------------------------------
     @cached_property
     def daily_weather(self) -> DataFrame:
-        daily = daily_weather_smoothed(self.weather) if self.smoothed else daily_weather(self.weather)
+        if self.readings is not None:
+            daily = daily_rollup(self.readings).select(*DAILY_COLUMNS)
+        else:
+            daily = daily_weather_smoothed(self.weather) if self.smoothed else daily_weather(self.weather)
         return self._materialize("weather_source_table", daily)
 
     @cached_property
@@ -306,7 +319,11 @@ class WarehouseFrames:
 
     @cached_property
     def fact(self) -> DataFrame:
-        """One row per wide row: the four keys, the day's count and unrounded temperatures.
+        return self.fact_by_month.select(*FACT_COLUMNS)
+
+    @cached_property
+    def fact_by_month(self) -> DataFrame:
+        """One row per wide row: the four keys, the day's count and unrounded temperatures; and ``MONTH``.
 
         ``crime_number`` is ``count(date_surrogate_key) OVER (PARTITION BY
         date_surrogate_key)``; it is taken from the day counts computed with the date keys
@@ -319,7 +336,7 @@ class WarehouseFrames:
         keyed = attach_map(keyed, self.neighbourhood_numbered, ("hood_id",), ("neighbourhood_surrogate_key",))
         crime_number = F.when(F.col("date_surrogate_key").isNull(), F.lit(0)).otherwise(F.col("crime_number"))
         return keyed.select(*FACT_KEYS, crime_number.cast("long").alias("crime_number"),
-                            "temperature_mean", "temperature_min", "temperature_max")
+                            "temperature_mean", "temperature_min", "temperature_max", month_number_of_day())
 
     def tables(self) -> dict[str, DataFrame]:
         """The thirteen stored tables, by name."""

@@ -21,16 +21,6 @@ FILE_ORDER = ("source_file", "line_number")
 HOUR_KEY = ("climate_id", "year", "month", "day", "time")
 DAY_KEY = ("year", "month", "day")
 
-# The descriptive columns of an hourly station file that the daily rollup does not use
-# (climate_id only as part of the hour key).
-DESCRIPTIVE_COLUMNS = (
-    "longitude_x", "latitude_y", "station_name", "climate_id", "date_time",
-    "dew_point_temp_c", "rel_hum_pct", "wind_dir_10s_deg", "wind_spd_kmh",
-    "visibility_km", "stn_press_kpa", "hmdx", "wind_chill",
-    "temp_flag", "dew_point_temp_flag", "rel_hum_flag", "wind_dir_flag", "wind_spd_flag",
-    "visibility_flag", "stn_press_flag", "hmdx_flag", "wind_chill_flag",
-)
-
 # The columns of an hourly station file, with their types.
 EXPORT_SCHEMA = (
     "longitude_x double, latitude_y double, station_name string, climate_id string, date_time string, "
@@ -41,8 +31,11 @@ EXPORT_SCHEMA = (
     "hmdx int, hmdx_flag string, wind_chill int, wind_chill_flag string, weather string"
 )
 
-# The columns left after dropping the descriptive ones, in order.
+# The columns that the daily rollup uses, in order.
 READING_COLUMNS = ("year", "month", "day", "time", "temp_c", "weather", "source_file", "line_number")
+# All others describe the station or measure something else (climate_id counts only as part of the hour key).
+DESCRIPTIVE_COLUMNS = tuple(
+    name for name, _ in (column.split() for column in EXPORT_SCHEMA.split(", ")) if name not in READING_COLUMNS)
 
 # Label of an hour without observed conditions in the daily rollup.
 NORMAL_LABEL = "normal"
@@ -59,6 +52,16 @@ def dedup_hourly_readings(raw: DataFrame) -> DataFrame:
     return keep_first(raw, list(HOUR_KEY), FILE_ORDER)
 
 
+def first_readings(raw: DataFrame) -> DataFrame:
+    """Temperature and label of every station hour, from its first line in file order.
+
+    Rejects input that lacks any of the descriptive columns: a station file without its
+    full layout is not a station file that the daily rollup understands.
+    """
+    require_columns(raw, [*DESCRIPTIVE_COLUMNS, *READING_COLUMNS])
+    return dedup_hourly_readings(raw).select(*HOUR_KEY, "temp_c", "weather")
+
+
 def daily_rollup(
     readings: DataFrame,
     keys: Sequence[str] = DAY_KEY,
@@ -93,13 +96,8 @@ def daily_rollup(
 
 
 def daily_weather(raw: DataFrame, null_label: str = NORMAL_LABEL) -> DataFrame:
-    """One city-wide row per day over all stations (``DAILY_COLUMNS``).
-
-    Rejects input that lacks any of the descriptive columns: a station file without its
-    full layout is not a station file this rollup understands.
-    """
-    require_columns(raw, [*DESCRIPTIVE_COLUMNS, *READING_COLUMNS])
-    return daily_rollup(dedup_hourly_readings(raw), DAY_KEY, null_label).select(*DAILY_COLUMNS)
+    """One city-wide row per day over all stations (``DAILY_COLUMNS``), from the ``first_readings``."""
+    return daily_rollup(first_readings(raw), DAY_KEY, null_label).select(*DAILY_COLUMNS)
 
 
 def daily_weather_smoothed(raw: DataFrame, max_distance: int = FILL_DISTANCE) -> DataFrame:
