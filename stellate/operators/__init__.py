@@ -26,6 +26,7 @@ from stellate.operators.keys import (
 from stellate.operators.relational import (
     bounded_broadcast,
     distinct_first_seen,
+    fingerprint,
     partition_count,
     sort_with_position,
     table_shapes,
@@ -37,7 +38,7 @@ __all__ = [
     "DeleteRestricted", "ForeignKey", "Numbered", "dense_number_counted", "surrogate_keys_counted",
     "surrogate_keys_first_seen_counted", "PrimaryKey", "bounded_broadcast", "cascade_delete",
     "dense_number", "distinct_first_seen", "fill_gaps_nearest", "first_of_each", "keep_first",
-    "flag_first", "latest_known", "orphan_count", "orphan_counts", "orphans", "partition_count",
+    "fingerprint", "flag_first", "latest_known", "orphan_count", "orphan_counts", "orphans", "partition_count",
     "primary_key_groups", "primary_key_violation_count", "restrict_delete", "row_index",
     "sort_with_position", "surrogate_keys", "surrogate_keys_first_seen", "table_shapes", "top_k",
 ]

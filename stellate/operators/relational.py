@@ -115,3 +115,13 @@ def distinct_first_seen(df: DataFrame, column: str, order_by: Sequence[str], pos
     firsts = df.groupBy(column).agg(F.min(F.struct(*[F.col(c) for c in order_by])).alias("_first"))
     flat = firsts.select(column, *[F.col(f"_first.{c}").alias(f"first_{c}") for c in order_by])
     return dense_number(flat, [f"first_{c}" for c in order_by] + [column], position)
+
+
+def fingerprint(df: DataFrame) -> str:
+    """A text that changes with any changed, added, removed or repeated row, but not with the order of rows.
+
+    Sums of two 64-bit hashes per row, which Spark adds up in any order.
+    """
+    cells = [c for name in df.columns for c in (F.col(f"`{name}`").isNull(), F.col(f"`{name}`"))]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *cells).cast("decimal(38,0)")) for seed in (1, 2)]
+    return "/".join(map(str, df.agg(F.count(F.lit(1)), *sums).first()))

@@ -21,6 +21,7 @@ from stellate.operators import (
     PrimaryKey,
     bounded_broadcast,
     cascade_delete,
+    fingerprint,
     orphan_counts,
     partition_count,
     primary_key_violation_count,
@@ -31,6 +32,7 @@ from stellate.plans.incidents import clean_incidents
 from stellate.plans.warehouse import (
     FACT_COLUMNS,
     FOREIGN_KEYS,
+    INCIDENT_TABLES,
     MONTH,
     PRIMARY_KEYS,
     STAGING_TABLES,
@@ -141,6 +143,7 @@ def build_warehouse(
     strict: bool = True,
     smoothed: bool = False,
     on_table_written: Callable[[str], None] | None = None,
+    keep_unchanged: bool = False,
 ) -> DataFrame:
     """Build and publish the thirteen warehouse tables; returns the per-table report.
 
@@ -149,9 +152,14 @@ def build_warehouse(
 
     Beside the tables the store keeps what adding rows later needs: the incident numbers of all lines,
     and the first reading of every station hour (not with ``smoothed`` labels, which hang on other days).
+
+    With ``keep_unchanged`` each input is read once more for its ``fingerprint``, and tables that an
+    earlier such build made from the same rows stay as they are.
     """
     spark = incidents.sparkSession
+    origins = _origins(incidents, weather, smoothed) if keep_unchanged else {}
     with store.begin() as tx:
+        kept = {name for name in origins if tx.origin(name) == origins[name]}
         written: dict[str, DataFrame] = {}
 
         def materialize(name: str, df: DataFrame) -> DataFrame:
@@ -160,21 +168,45 @@ def build_warehouse(
                 on_table_written(name)
             return written[name]
 
-        tx.drop(READINGS_TABLE)
-        readings = None if smoothed else tx.write(READINGS_TABLE, first_readings(weather).withColumn(MONTH, month_number_of_day()), by=MONTH)
+        readings = None
+        if "weather_source_table" not in kept:
+            tx.drop(READINGS_TABLE)
+            readings = None if smoothed else tx.write(READINGS_TABLE, first_readings(weather).withColumn(MONTH, month_number_of_day()), by=MONTH)
         frames = WarehouseFrames(incidents, weather, smoothed=smoothed, materialize=materialize, readings=readings)
-        # The four key maps are independent; number them side by side, then write every
-        # table that is not yet stored, also side by side.
-        frames.prepare_keys()
-        pending = [(name, df) for name, df in frames.tables().items() if name not in written]
-        run_concurrently([lambda: tx.write(SEEN_TABLE, incidents.select("event_id").distinct()),
-                          *[lambda n=name, d=df: materialize(n, d) for name, df in pending]])
+        if "weather_source_table" in kept:
+            frames.daily_weather = tx.read("weather_source_table")
+        if kept >= set(INCIDENT_TABLES):
+            frames.take_incidents(tx.read, tx.row_count)
+        if len(kept) < len(STORED_TABLES):
+            # The four key maps are independent; number them side by side, then write every
+            # table that is not yet stored, also side by side.
+            frames.prepare_keys()
+            pending = [(name, df) for name, df in frames.tables().items() if name not in written and name not in kept]
+            run_concurrently([lambda: tx.write(SEEN_TABLE, incidents.select("event_id").distinct()),
+                              *[lambda n=name, d=df: materialize(n, d) for name, df in pending]])
+        for name, origin in origins.items():
+            tx.note_origin(name, origin)
         for name in STAGING_TABLES:
             tx.drop(name)
         rows = checked_report(tx, strict)
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def _origins(incidents: DataFrame, weather: DataFrame, smoothed: bool) -> dict[str, str]:
+    """What each stored table is made from, as fingerprints of the input tables that decide its rows."""
+    crimes, readings = run_concurrently([lambda: fingerprint(incidents), lambda: fingerprint(weather)])
+    readings += " smoothed" if smoothed else ""
+    return {name: crimes if name in INCIDENT_TABLES else readings if name == "weather_source_table" else f"{crimes} {readings}"
+            for name in STORED_TABLES}
+
+
+def rebuild_warehouse(incidents: DataFrame, weather: DataFrame, store: TableStore, strict: bool = True) -> DataFrame:
+    """Build again, computing only tables whose input has changed: ``table_name``, ``row_count`` and ``written``."""
+    names: list[str] = []
+    report = build_warehouse(incidents, weather, store, strict=strict, on_table_written=names.append, keep_unchanged=True)
+    return report.select("table_name", "row_count", F.col("table_name").isin(names).alias("written"))
+
+
 def build_warehouse_from_csv(
     spark: SparkSession, incident_files: str, weather_files: str, store: TableStore, strict: bool = True
 ) -> DataFrame:

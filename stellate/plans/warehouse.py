@@ -72,6 +72,8 @@ STORED_TABLES = (
     "crime_event_surrogate_table", "climate_dimension_table", "climate_surrogate_table",
     "neighbourhood_dimension_table", "neighbourhood_surrogate_table", "fact_table",
 )
+# Tables that the incidents alone decide; the others hang on the weather, and all but one of them on both.
+INCIDENT_TABLES = tuple(name for name in STORED_TABLES if name != "fact_table" and not name.startswith(("weather", "climate")))
 STAGING_TABLES = ("crime_weather_source_table",)
 # The column that splits the stored fact, and other tables of dated rows, into parts: 201803 is March 2018.
 MONTH = "month_number"
@@ -195,9 +197,17 @@ class WarehouseFrames:
             daily = daily_weather_smoothed(self.weather) if self.smoothed else daily_weather(self.weather)
         return self._materialize("weather_source_table", daily)
 
+    def take_incidents(self, read: Callable[[str], DataFrame], rows: Callable[[str], int]) -> None:
+        """Use the stored incident tables in place of deriving them; given how to read and count a table."""
+        self.clean_ordered = read("crime_source_table")
+        for field, name in (("event_numbered", "crime_event"), ("neighbourhood_numbered", "neighbourhood")):
+            setattr(self, field, Numbered(read(f"{name}_surrogate_table"), rows(f"{name}_surrogate_table")))
+
     @cached_property
     def wide_ordered(self) -> DataFrame:
-        clean = clean_incidents(self.incidents, keep_order=True)
+        clean = self.__dict__.get("clean_ordered")
+        if clean is None:
+            clean = clean_incidents(self.incidents, keep_order=True)
         return self._materialize("crime_weather_source_table", incident_weather(clean, self.daily_weather, True))
 
     @cached_property
