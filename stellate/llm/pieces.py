@@ -132,14 +132,15 @@ class PieceCoder:
         alone = self._code(MARK)
         collecting = gc.isenabled()
         gc.disable()  # the many tuples below hold no cycles
-        before, last, paths = "", [""], [b""]
+        # For each prefix of the word: its last piece, where that begins, and its ids.
+        before, last, begins, codes = "", [""], [0], [b""]
         for word, marked in sorted((MARK + w.lstrip(MARK) if w.startswith(MARK) else w, w) for w in words):
             same = 0
             for a, b in zip(before, word):
                 if a != b:
                     break
                 same += 1
-            del last[same + 1:], paths[same + 1:]
+            del last[same + 1:], begins[same + 1:], codes[same + 1:]
             for end in range(same + 1, len(word) + 1):
                 at = start = end - 1
                 piece = word[start]
@@ -149,13 +150,19 @@ class PieceCoder:
                         fit = pairs.get((last[start], piece))
                         if fit or fit is None and fits(last[start], piece):
                             at, found, spelled = start, piece, code
+                            break
                     if not start:
                         break
                     start -= 1
                     piece = word[start:end]
                 last.append(found)
-                paths.append(paths[at] + (spelled or self._code(word[at])))
-            before, path, extra = word, paths[-1], len(marked) - len(word)
+                begins.append(at)
+                codes.append(spelled or self._code(word[at]))
+            parts, end = [], len(word)
+            while end:
+                parts.append(codes[end])
+                end = begins[end]
+            before, path, extra = word, b"".join(parts[::-1]), len(marked) - len(word)
             if extra:
                 path = self._marks(extra + 1) + path[len(alone):] if path.startswith(alone) else self._marks(extra) + path
             out[marked] = path

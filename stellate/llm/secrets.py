@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stellate.llm.rows import ascii_lower, id_key, id_value, keyed_texts
@@ -80,38 +80,38 @@ def _candidates(texts: DataFrame, rules: tuple[SecretRule, ...]) -> DataFrame:
     return met.groupBy("doc_key", "text_hash").agg(F.collect_set("kind").alias("kinds"))
 
 
-def _spans(text: Column, rule: SecretRule, order: int) -> Column:
-    """All counting matches of one rule, with places in code points: what lies between matches gives their starts."""
+def _matches(text: Column, rule: SecretRule, order: int) -> Column:
+    """All matches of one rule: their number, how far each is from the one before, its length, and whether it counts."""
     pattern = F.lit(rule.pattern)
-    between = F.split(text, rule.pattern, -1)
-    found = F.arrays_zip(F.slice(between, 1, F.size(between) - 1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("whole"),
+    found = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("whole"),
                          F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("secret"))
-
-    def add(state: Column, match: Column) -> Column:
-        start = state.at + F.length(match["gap"])
-        end = start + F.length(match["whole"])
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        counts = F.length(match["secret"]) >= rule.least
-        return F.struct(end.alias("at"), F.when(counts, F.concat(state.spans, F.array(span))).otherwise(state.spans).alias("spans"))
-
-    none = F.array().cast("array<struct<start: int, order: int, kind: string, end: int>>")
-    return F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state.spans)
+    return F.transform(found, lambda match, at: F.struct(
+        F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), at.alias("at"), F.length(match["gap"]).alias("gap"),
+        F.length(match["whole"]).alias("length"), (F.length(match["secret"]) >= rule.least).alias("counts")))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
     """Every row's ``doc_key``, ``text_hash`` and ``spans``: matches of all rules by start, then order of rules.
 
     A span has ``start``, ``order``, ``kind`` and ``end`` (exclusive), in code points.  Matches of
-    one rule do not overlap; null texts are empty and have none.
+    one rule do not overlap; null texts are empty and have none.  Places are running sums over the
+    matches of a text, so time grows in proportion to their number.
     """
-    texts = keyed_texts(docs)
-    joined = texts.join(_candidates(texts, rules), ["doc_key", "text_hash"], "left")
-    none = F.array().cast("array<struct<start: int, order: int, kind: string, end: int>>")
+    texts, key = keyed_texts(docs), ["doc_key", "text_hash"]
+    joined = texts.join(_candidates(texts, rules), key, "left")
+    none = F.array().cast("array<struct<order: int, kind: string, at: int, gap: int, length: int, counts: boolean>>")
     each = []
     for order, rule in enumerate(rules):
         asked = F.array_contains("kinds", rule.kind) if required_strings(rule.pattern) else F.lit(True)
-        each.append(F.when(asked & F.col("text").rlike(rule.pattern), _spans(F.col("text"), rule, order)).otherwise(none))
-    return joined.select("doc_key", "text_hash", F.array_sort(F.concat(*each)).alias("spans"))
+        each.append(F.when(asked & F.col("text").rlike(rule.pattern), _matches(F.col("text"), rule, order)).otherwise(none))
+    # Rows that repeat a text under one id find the same matches, which count once.
+    matches = joined.select(*key, F.inline(F.concat(*each))).where("length is not null").repartition(*key).distinct()
+    so_far = Window.partitionBy(*key, "order").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = matches.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far).cast("int")).where("counts")
+    span = F.struct((F.col("end") - F.col("length")).alias("start"), "order", "kind", "end")
+    spans = placed.groupBy(*key).agg(F.array_sort(F.collect_list(span)).alias("spans"))
+    empty = F.array().cast("array<struct<start: int, order: int, kind: string, end: int>>")
+    return texts.select(*key).join(spans, key, "left").select(*key, F.coalesce("spans", empty).alias("spans"))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
