@@ -24,14 +24,15 @@ from stellate.sources import read_table
 MIN_COSINE = 0.9
 SAMPLE_ROWS = 10_000
 CODE_BITS = 64
-CODES = 3
-TABLES = 4
+MOST_CODES = 12
+RECALL = 0.98
+LEAST_PART = 16
 MAX_DISTANCE = 22
 ROUNDS = 30
 
 
 def learn_rotation(sample: np.ndarray, bits: int = CODE_BITS, rounds: int = ROUNDS, seed: int = 0) -> np.ndarray:
-    """A projection of unit vectors whose signs lose as little as possible (iterative quantisation).
+    """A projection of centred vectors whose signs lose as little as possible (iterative quantisation).
 
     Each ``seed`` starts from another turn and ends in another projection.
     """
@@ -47,16 +48,36 @@ def learn_rotation(sample: np.ndarray, bits: int = CODE_BITS, rounds: int = ROUN
     return axes @ turn
 
 
+def codes_needed(cosine: float, part: int, tables: int) -> int:
+    """How many codes let a pair of this cosine meet in some part, off by a bit at most, with the probability ``RECALL``.
+
+    A bit differs as often as the angle between the vectors is a part of half a turn.
+    """
+    differs = np.arccos(np.clip(cosine, 0, 1)) / np.pi
+    meets = (1 - differs) ** part + part * differs * (1 - differs) ** (part - 1)
+    return 1 + int(np.log(1 - RECALL) / np.log1p(-min(meets, RECALL)) / tables)
+
+
 def _usable(column: str) -> Column:
     """Not null, finite in all components and not all zero."""
     finite = F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return F.coalesce(finite & F.exists(column, lambda x: x != 0), F.lit(False))
 
 
-def _coder(rotations: dict[int, np.ndarray]):
+def _unit(vector: list[float]) -> np.ndarray:
+    """The vector at length one; very large and very small components do not overflow."""
+    scaled = np.asarray(vector) / np.abs(vector).max()
+    return scaled / np.sqrt(scaled @ scaled)
+
+
+def _coder(models: dict[int, tuple[np.ndarray, np.ndarray]]):
+    def code(vector: list[float]) -> np.ndarray:
+        mean, rotation = models[len(vector)]
+        return np.packbits((_unit(vector) - mean) @ rotation >= 0).view(np.int64)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = [np.packbits(np.asarray(v) @ rotations[len(v)] >= 0).view(np.int64) for v in batch.column("vector").to_pylist()]
+            codes = [code(v) for v in batch.column("vector").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes, pa.list_(pa.int64()))], [*batch.schema.names, "codes"])
     return run
 
@@ -75,7 +96,7 @@ def _close(least: float):
     return run
 
 
-def near_embeddings(vectors: DataFrame, least: float = MIN_COSINE, tables: int = TABLES) -> DataFrame:
+def near_embeddings(vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
     """Links between vectors whose cosine is ``least`` or more.
 
     Returns ``vec_key``, ``n_links`` (other vectors linked to this one) and ``component_key`` (the
@@ -84,39 +105,45 @@ def near_embeddings(vectors: DataFrame, least: float = MIN_COSINE, tables: int =
     vectors are compared once and counted as often as they occur.
 
     The rotations are learnt from at most ``SAMPLE_ROWS`` vectors; all are indexed.  No pair below
-    ``least`` is returned.  Fewer ``tables`` for each code mean longer parts, for more vectors: a part
-    should have about as many bits as the number of vectors.
+    ``least`` is returned.  The parts of a code by which vectors meet have about as many bits as the number
+    of vectors, so that few meet by chance, and the number of codes follows from the recall wanted.
     """
-    part = CODE_BITS // tables
     rows = vectors.select(id_key("vec_id").alias("vec_key"), F.when(_usable("embedding"), F.col("embedding").cast("array<double>")).alias("vector"))
     hashed = rows.select("vec_key", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")).alias("h1"), F.xxhash64(F.lit(1), "vector").alias("h2"), "vector")
     classes = hashed.where("vector is not null").groupBy("h1", "h2").agg(
         F.min("vec_key").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     classes = materialize(classes, "vectors")
     sample = classes.orderBy("h1", "h2").limit(SAMPLE_ROWS).select("vector").toPandas()["vector"]
-    rotations = {}
-    for size in [r.size for r in classes.select(F.size("vector").alias("size")).distinct().collect()]:
-        own = [v for v in sample if len(v) == size]
-        own = np.stack(own) if own else np.eye(size)
-        own = own / np.abs(own).max(axis=1, keepdims=True)
-        rotations[size] = np.concatenate([learn_rotation(own, seed=seed) for seed in range(CODES)], axis=1)
-    coded = materialize(classes.select("node", "vector").mapInArrow(_coder(rotations), "node long, vector array<double>, codes array<long>"), "codes")
+    own = {size: np.stack([_unit(v) for v in sample if len(v) == size] or [np.zeros(size)])
+           for size in [r.size for r in classes.select(F.size("vector").alias("size")).distinct().collect()]}
+    part = max(LEAST_PART, (classes.count() - 1).bit_length())
+    tables, means, n_codes = max(1, CODE_BITS // part), {}, 1
+    for size, unit in own.items():
+        # Without what all vectors share, a pair at the threshold is further apart.  Where they share so
+        # much that no number of codes would do, most pairs are linked anyway, and nothing is taken off.
+        mean = unit.mean(axis=0)
+        needed = codes_needed((least - mean @ mean) / max(1 - mean @ mean, 1e-9), part, tables)
+        means[size] = mean if needed <= MOST_CODES else np.zeros(size)
+        n_codes = max(n_codes, needed if needed <= MOST_CODES else codes_needed(least, part, tables))
+    models = {size: (means[size], np.concatenate([learn_rotation(vectors - means[size], seed=seed) for seed in range(n_codes)], axis=1))
+              for size, vectors in own.items()}
+    coded = materialize(classes.select("node", "vector").mapInArrow(_coder(models), "node long, vector array<double>, codes array<long>"), "codes")
 
     def piece(code: Column, table: int) -> Column:
         return F.shiftrightunsigned(code, table * part).bitwiseAND((1 << part) - 1)
 
     codes = coded.select("node", "codes", F.size("vector").alias("size"))
-    slots = [(code, table) for code in range(CODES) for table in range(tables)]
+    slots = [(code, table) for code in range(n_codes) for table in range(tables)]
     parts = F.posexplode(F.array(*[piece(F.col("codes")[code], table) for code, table in slots]))
     flips = F.array(F.lit(0).cast("long"), *[F.lit(1 << i).cast("long") for i in range(part)])
     index = codes.select(F.col("node").alias("b"), F.col("codes").alias("others"), "size", parts.alias("slot", "key"))
     probes = codes.select(F.col("node").alias("a"), "codes", "size", parts.alias("slot", "own"))
     probes = probes.select("a", "codes", "size", "slot", F.explode(F.transform(flips, lambda f: F.col("own").bitwiseXOR(f))).alias("key"))
-    differ = [F.col("codes")[code].bitwiseXOR(F.col("others")[code]) for code in range(CODES)]
+    differ = [F.col("codes")[code].bitwiseXOR(F.col("others")[code]) for code in range(n_codes)]
     first = F.coalesce(*[F.when(F.bit_count(piece(differ[code], table)) <= 1, F.lit(slot)) for slot, (code, table) in enumerate(slots)])
     distance = sum((F.bit_count(d) for d in differ), F.lit(0))
     pairs = (probes.join(index, ["size", "slot", "key"]).where("a < b").where(F.col("slot") == first)
-             .where(distance <= CODES * MAX_DISTANCE).select("a", "b"))
+             .where(distance <= n_codes * MAX_DISTANCE).select("a", "b"))
     compared = (pairs.join(coded.select(F.col("node").alias("a"), F.col("vector").alias("x")), "a")
                 .join(coded.select(F.col("node").alias("b"), F.col("vector").alias("y")), "b"))
     links = materialize(compared.select("a", "b", "x", "y").mapInArrow(_close(least), "a long, b long"), "vector-links")

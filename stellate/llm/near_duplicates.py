@@ -145,7 +145,8 @@ def near_duplicate_groups(docs: DataFrame, least: float = MIN_SIMILARITY) -> Dat
     similarity of ``least`` or more; groups are what links connect.  Texts with equal bags are
     compared once.  Texts without any word, empty and null ones among them, are grouped only with
     equal texts.  Different texts under one id are documents of their own.  Of each group the text with
-    the smallest id is kept, and of several under that id the one with the smallest hash.
+    the smallest id is kept, and of several under that id the one with the smallest hash.  Of rows that
+    repeat both id and text one is kept.
 
     Large groups are joined by comparing each band's members with one of them: first with the one
     that shares bands with most others, which tends to be the text that the others are variants of,
@@ -153,10 +154,11 @@ def near_duplicate_groups(docs: DataFrame, least: float = MIN_SIMILARITY) -> Dat
     so no link is lost and a group of near copies does not meet itself; short sketches first rule
     out the pairs that are too far apart to be linked.
     """
-    signed = materialize(keyed_texts(docs).mapInArrow(
-        _bands, "doc_key long, text_hash long, bag long, twin long, bands array<long>"), "signatures")
+    signed = keyed_texts(docs).mapInArrow(_bands, "doc_key long, text_hash long, bag long, twin long, bands array<long>")
+    # The row numbers are stored with the signatures, so they stay as they are.
+    signed = materialize(signed.withColumn("row_number", F.monotonically_increasing_id()), "signatures")
     copies = materialize(signed.groupBy("bag", "twin").agg(
-        F.min(F.struct("doc_key", "text_hash")).alias("first"), F.any_value("bands").alias("bands")), "copies")
+        F.min(F.struct("doc_key", "text_hash", "row_number")).alias("first"), F.any_value("bands").alias("bands")), "copies")
     copies = copies.select("bag", "twin", "first", F.xxhash64("first.doc_key", "first.text_hash").alias("node"), "bands")
     banded = copies.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
@@ -190,8 +192,8 @@ def near_duplicate_groups(docs: DataFrame, least: float = MIN_SIMILARITY) -> Dat
     firsts = groups.join(copies.select("node", "first"), "node").groupBy("component").agg(F.min("first").alias("least"))
     placed = (copies.select("bag", "twin", "node", "first").join(groups.join(firsts, "component").select("node", "least"), "node", "left")
               .select("bag", "twin", F.coalesce("least", "first").alias("least")))
-    return signed.select("doc_key", "text_hash", "bag", "twin").join(placed, ["bag", "twin"]).select(
-        "doc_key", "text_hash", F.col("least.doc_key").alias("group_key"), (F.struct("doc_key", "text_hash") == F.col("least")).alias("kept"))
+    return signed.select("doc_key", "text_hash", "row_number", "bag", "twin").join(placed, ["bag", "twin"]).select(
+        "doc_key", "text_hash", F.col("least.doc_key").alias("group_key"), (F.struct("doc_key", "text_hash", "row_number") == F.col("least")).alias("kept"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -286,6 +286,39 @@ def test_embedding_links_near_the_threshold_are_found(spark):
         assert got.where("n_links > 0").count() > 0.95 * len(vectors)
 
 
+@pytest.mark.parametrize("size", [128, 768])
+def test_embeddings_with_a_common_direction(spark, monkeypatch, size):
+    """Vectors with a median cosine of 0.5: near pairs are found, and few others are compared."""
+    rng = np.random.default_rng(size)
+    x, y, shared = rng.normal(size=(800, size)), rng.normal(size=(800, size)), rng.normal(size=size)
+    x, y, shared = (v / np.linalg.norm(v, axis=-1, keepdims=True) for v in (x, y, shared))
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    own = rng.uniform(0.803, 0.84, (800, 1))
+    vectors = np.concatenate([x, own * x + np.sqrt(1 - own**2) * y / np.linalg.norm(y, axis=1, keepdims=True)]) + shared
+    compared, close = spark.sparkContext.accumulator(0), embeddings._close
+
+    def count(least):
+        def run(batches):
+            for batch in batches:
+                compared.add(len(batch))
+                yield from close(least)([batch])
+        return run
+
+    monkeypatch.setattr(embeddings, "_close", count)
+    got = embeddings.near_embeddings(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>"))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (unit[:800] * unit[800:]).sum(axis=1) >= 0.9
+    assert linked.mean() > 0.5 and np.median(unit[:400] @ unit[400:800].T) > 0.4
+    assert got.where("n_links > 0").count() > 0.9 * 2 * linked.sum()
+    assert compared.value - 800 < 0.01 * len(vectors) ** 2 / 2
+
+
+def test_rows_that_repeat_id_and_text_keep_one(rows_of):
+    text = prose(80, 3)
+    got = near_duplicates.near_duplicate_groups(rows_of([(1, text), (1, text), (2, text), (3, ""), (3, ""), (None, "x"), (None, "x")])).collect()
+    assert len(got) == 7 and sorted(r.group_key for r in got if r.kept)[1:] == [1, 3]
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     texts = rng.integers(97, 110, (5, languages.SPAN)).astype(np.uint8)
