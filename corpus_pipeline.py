@@ -19,10 +19,11 @@ from stellate.session import materialize
 from stellate.sources import read_table
 
 
-def _by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def _by_key(docs: DataFrame, keys: DataFrame, how: str, once: bool = False) -> DataFrame:
     """The rows of ``docs`` whose id and text are (``left_semi``) or are not (``left_anti``) among ``keys``."""
     rows = docs.select(F.struct("*").alias("row"), id_key("doc_id").alias("doc_key"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
-    return rows.join(keys, ["doc_key", "text_hash"], how).select("row.*")
+    found = rows.join(keys, ["doc_key", "text_hash"], how)
+    return (found.dropDuplicates(["doc_key", "text_hash"]) if once else found).select("row.*")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,9 +39,9 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
+    """The document with the smallest id of each group of near duplicates, once if its row is repeated."""
     first = near_duplicate_groups(docs).where("kept").select("doc_key", "text_hash")
-    return _by_key(docs, first, "left_semi")
+    return _by_key(docs, first, "left_semi", once=True)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
