@@ -8,6 +8,7 @@ folder and return what they read back, so the result shows what was stored.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,16 @@ from stellate.operators import (
 from stellate.plans import build, forecast, incidents, refresh, reports, warehouse, weather
 from stellate.plans.warehouse import DAY_KEY, WarehouseFrames
 from stellate.session import materialize, run_concurrently, scratch_folder
-from stellate.sources import TableExistsError, TableStore, parse_csv_lines, read_jdbc_ranges, read_table, write_jdbc
+from stellate.sources import (
+    TableExistsError,
+    TableStore,
+    parse_csv_lines,
+    range_report,
+    read_jdbc_balanced,
+    read_jdbc_ranges,
+    read_table,
+    write_jdbc,
+)
 
 INCIDENTS = "incident_reports"
 WEATHER = "weather_hourly"
@@ -319,15 +329,26 @@ def swap_wide_table(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("crime_weather_source_table")
 
 
+def _database(url: str | None) -> tuple[str, dict[str, str]]:
+    """A database's URL and connection properties; by default a new one in memory that only this process sees."""
+    url = url or f"jdbc:derby:memory:stellate_{uuid.uuid4().hex[:8]};create=true"
+    return url, {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"} if url.startswith("jdbc:derby") else {}
+
+
+def balanced_database_read(spark: SparkSession, folder: str, url: str | None = None, ranges: int = 16) -> DataFrame:
+    """Write all incident lines to a database table and read them back in ranges of incident numbers of similar size."""
+    url, props = _database(url)
+    types = {"createTableColumnTypes": "event_id VARCHAR(100)"}
+    write_jdbc(_incidents(spark, folder), url, "INCIDENT_LINES", properties=props | types)
+    return range_report(read_jdbc_balanced(spark, url, "INCIDENT_LINES", "event_id", ranges, properties=props), "event_id")
+
+
 def jdbc_daily_weather(spark: SparkSession, folder: str, url: str | None = None, partitions: int = 4) -> DataFrame:
     """Write daily weather to a database table and read it back in year ranges.
 
     Without ``url`` an in-memory Derby database private to this process is used.
     """
-    import uuid
-
-    url = url or f"jdbc:derby:memory:stellate_{uuid.uuid4().hex[:8]};create=true"
-    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"} if url.startswith("jdbc:derby") else {}
+    url, props = _database(url)
     daily = weather.daily_weather(_weather(spark, folder))
     write_jdbc(daily, url, "WEATHER_SOURCE_TABLE", properties=props)
     back = read_jdbc_ranges(spark, url, "WEATHER_SOURCE_TABLE", "year", partitions, properties=props)

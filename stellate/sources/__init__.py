@@ -12,7 +12,7 @@ from stellate.sources.files import (
     read_csv_inferred,
     read_text_lines,
 )
-from stellate.sources.jdbc import read_jdbc_ranges, write_jdbc
+from stellate.sources.jdbc import range_report, read_jdbc_balanced, read_jdbc_ranges, write_jdbc
 from stellate.sources.store import (
     ConcurrentCommitError,
     TableExistsError,
@@ -29,6 +29,6 @@ def read_table(spark, folder: str, name: str):
 
 __all__ = [
     "NULL_TOKENS", "ConcurrentCommitError", "TableExistsError", "TableNotFoundError", "TableStore",
-    "Transaction", "bulk_load_csv_files", "column_report", "infer_schema", "load_csv_folder", "parse_csv_lines", "read_text_lines", "read_csv", "read_csv_folder", "read_csv_inferred", "read_jdbc_ranges", "read_table",
+    "Transaction", "bulk_load_csv_files", "column_report", "infer_schema", "load_csv_folder", "parse_csv_lines", "read_text_lines", "read_csv", "read_csv_folder", "read_csv_inferred", "range_report", "read_jdbc_balanced", "read_jdbc_ranges", "read_table",
     "write_jdbc",
 ]
