@@ -27,7 +27,7 @@ MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 _MOST_PAIRS = 1_000_000
 _MOST_WORDS = 300_000
-_TOGETHER = 4_000_000
+_TOGETHER = 1_000_000
 NEVER = float("-inf")
 
 
@@ -195,23 +195,19 @@ def _read(path: str | None) -> bytes:
         return file.read()
 
 
-def _with(df: DataFrame, source: str, target: str, kind: str, convert) -> DataFrame:
-    """``df`` with the column ``target`` made from ``source``, batch by batch."""
+def _with(df: DataFrame, *steps: tuple[str, str, str, Callable[[pa.Array], pa.Array]]) -> DataFrame:
+    """``df`` with a column for each step ``(source, target, type, function)``, all made in one pass, batch by batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, convert(batch.column(source))], [*batch.schema.names, target])
-    fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in df.schema)
-    return df.mapInArrow(run, f"{fields}, `{target}` {kind}")
+            for source, target, _, convert in steps:
+                batch = pa.RecordBatch.from_arrays([*batch.columns, convert(batch.column(source))], [*batch.schema.names, target])
+            yield batch
+    df = df.drop(*[target for _, target, _, _ in steps])
+    fields = [(f.name, f.dataType.simpleString()) for f in df.schema] + [(target, kind) for _, target, kind, _ in steps]
+    return df.mapInArrow(run, ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in fields))
 
 
-def encode_pieces(df: DataFrame, source: str = "text", target: str = "token_ids", model: str | None = None) -> DataFrame:
-    """``df`` with the piece ids of a text column; null and empty texts have none.
-
-    ``model`` is the path of a byte-pair SentencePiece model without normalisation rules; the
-    default is the file that ``default_model`` names.  A column called ``target`` is replaced.
-    """
-    data = _read(model)
-
+def _encoder(data: bytes) -> Callable[[pa.Array], pa.Array]:
     def convert(texts: pa.Array) -> pa.Array:
         ids, some, size = [], [], 0
         for text in texts:
@@ -223,24 +219,39 @@ def encode_pieces(df: DataFrame, source: str = "text", target: str = "token_ids"
         ids += _coder(data).encode(some)
         offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+    return convert
+
 
-    return _with(df.drop(target), source, target, "array<int>", convert)
+def _decoder(data: bytes) -> Callable[[pa.Array], pa.Array]:
+    def convert(ids: pa.Array) -> pa.Array:
+        return pa.array([_coder(data).decode(np.asarray(x.values if x.is_valid else (), np.int64)) for x in ids], pa.string())
+    return convert
+
+
+def encode_pieces(df: DataFrame, source: str = "text", target: str = "token_ids", model: str | None = None) -> DataFrame:
+    """``df`` with the piece ids of a text column; null and empty texts have none.
+
+    ``model`` is the path of a byte-pair SentencePiece model without normalisation rules; the
+    default is the file that ``default_model`` names.  A column called ``target`` is replaced.
+    """
+    return _with(df, (source, target, "array<int>", _encoder(_read(model))))
 
 
 def decode_pieces(df: DataFrame, source: str = "token_ids", target: str = "decoded", model: str | None = None) -> DataFrame:
     """``df`` with the text that a column of piece ids spells; null decodes to an empty text."""
-    data = _read(model)
+    return _with(df, (source, target, "string", _decoder(_read(model))))
 
-    def convert(ids: pa.Array) -> pa.Array:
-        return pa.array([_coder(data).decode(np.asarray(x.values if x.is_valid else (), np.int64)) for x in ids], pa.string())
 
-    return _with(df.drop(target), source, target, "string", convert)
+def encode_and_decode(df: DataFrame, source: str = "text", target: str = "token_ids", decoded: str = "decoded", model: str | None = None) -> DataFrame:
+    """``df`` with the piece ids of a text column and the text that they spell, made side by side in one task."""
+    data = _read(model)
+    return _with(df, (source, target, "array<int>", _encoder(data)), (target, decoded, "string", _decoder(data)))
 
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, with the digest of the text they decode to."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    out = decode_pieces(encode_pieces(docs))
+    out = encode_and_decode(docs)
     return out.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
                       F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
                       (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))

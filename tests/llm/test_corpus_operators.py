@@ -201,6 +201,7 @@ def test_pieces_equal_the_library_and_decode(rows_of):
     for r in out:
         assert r.token_ids == proc.encode(r.text or "") and r.decoded == (r.text or "")
     assert pieces.encode_pieces(rows_of([])).count() == 0
+    assert pieces.encode_and_decode(rows_of(rows)).collect() == out
 
 
 def test_secrets_match_plain_search(rows_of):
