@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stellate.llm.contamination import contaminated_words
 from stellate.llm.lines import drop_repeated_lines
 from stellate.llm.near_duplicates import near_duplicate_groups
-from stellate.llm.pieces import decode_pieces, encode_pieces
+from stellate.llm.pieces import encode_and_decode
 from stellate.llm.quality import KEEP_SCORE, quality_score, train_quality
 from stellate.llm.rows import id_key
 from stellate.session import materialize
@@ -52,7 +52,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with their piece ids, and whether these decode to the same text."""
-    out = decode_pieces(encode_pieces(docs), target="decoded")
+    out = encode_and_decode(docs)
     return out.withColumn("lossless", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded")
 
 
