@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stellate.llm.rows import ascii_lower, id_key, id_value, keyed_texts
+from stellate.llm.rows import ascii_lower, id_value, keyed_texts
 from stellate.sources import read_table
 
 
