@@ -1,20 +1,22 @@
-"""Streaming versions of the daily rollups, exact for any split into micro-batches."""
+"""Daily rollups and incidents with their weather from streams, exact for any split into micro-batches."""
 
 from stellate.streaming.first_arrival import (
     FirstArrivalState,
-    first_arrival_batch,
     first_arrivals,
     start_first_arrival_stream,
     write_partial_batch,
 )
 from stellate.streaming.rollups import (
+    arrived_incident_weather,
     incident_daily_counts,
+    start_incident_arrivals,
     start_incident_daily_counts,
     start_weather_daily_rollup,
     weather_daily_rollup,
 )
 
 __all__ = [
-    "FirstArrivalState", "first_arrival_batch", "first_arrivals", "write_partial_batch", "incident_daily_counts", "start_first_arrival_stream",
+    "arrived_incident_weather", "start_incident_arrivals",
+    "FirstArrivalState", "first_arrivals", "write_partial_batch", "incident_daily_counts", "start_first_arrival_stream",
     "start_incident_daily_counts", "start_weather_daily_rollup", "weather_daily_rollup",
 ]

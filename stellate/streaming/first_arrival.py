@@ -1,46 +1,37 @@
-"""Streaming rollups where the first arrival of each key wins for the whole stream.
+"""Streams in which the first arrival of each key wins, however late a repeat comes.
 
 Structured Streaming's own ``dropDuplicates`` keeps an arbitrary row when a key repeats
-inside one micro-batch, but here the first line in file order must win.  Two ways of
-keeping the "already seen" keys are offered:
-
-* ``state="table"`` (default): each micro-batch is a batch job in ``foreachBatch``.  It
-  keeps the first row per key inside the batch (a window group limit, all on the JVM),
-  drops keys that earlier committed batches stored, and stores its new first arrivals
-  next to its partial aggregate.  A batch reads the key column of all earlier arrivals,
-  so its cost grows with the stream's history; suited to large batches.
-* ``state="store"``: the stream is grouped by key with ``applyInPandasWithState``; each
-  key's new rows arrive together, the earliest is emitted if the key has no state yet,
-  and the state (Spark's checkpointed state store) records it.  A batch costs lookups
-  of its own keys only, at the price of one Python call per key per batch; suited to
-  long-running streams of small batches.
-
-Either way the batch's partial aggregate is written under a fresh attempt folder and
+inside one micro-batch, but here the first line in file order must win.  So the stream is
+grouped by key, and Spark's state store keeps each key's first row.  Every row is marked with
+the time of its micro-batch, which the stream's checkpoint stores and a restart repeats.  A
+key whose first row came in the present batch is new; other keys that the batch holds are
+repeats.  A batch thus costs lookups of its own keys, whatever the length of the history, and
+runs on the JVM alone.  The state grows with the number of keys; for more than fit in
+memory, set Spark's RocksDB state store provider.
+
+What is derived from a batch's first arrivals is written under a fresh attempt folder and
 committed by creating ``_commits/<batch id>``.  A batch replayed after a restart finds
 its marker and writes nothing; an attempt that stopped before committing is ignored by
-every reader.  The final result merges the committed partials, so it is the same for any
+every reader.  Readers merge what all batches derived, so the result is the same for any
 split of the stream into batches.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from stellate.operators import keep_first
 from stellate.session import HadoopFS
 
 Partial = Callable[[DataFrame], DataFrame]
 
 
 class FirstArrivalState:
-    """Committed partial aggregates of one stream, under ``root``."""
+    """What the committed batches of one stream derived from their first arrivals, under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -57,20 +48,9 @@ class FirstArrivalState:
     def committed(self, batch_id: int) -> bool:
         return batch_id in self._commits()
 
-    def _paths(self, kind: str, before: int | None = None) -> list[str]:
-        return [
-            f"{self.root}/{kind}/batch={b}/attempt={a}"
-            for b, a in sorted(self._commits().items())
-            if before is None or b < before
-        ]
-
-    def arrivals(self, before: int | None = None) -> DataFrame | None:
-        """First arrivals stored by committed batches (``state="table"`` only)."""
-        paths = [p for p in self._paths("arrivals", before) if self.fs.exists(p)]
-        return self.spark.read.parquet(*paths) if paths else None
-
     def partials(self) -> DataFrame | None:
-        paths = self._paths("partials")
+        """What all committed batches derived; nothing before the first commit."""
+        paths = [f"{self.root}/partials/batch={b}/attempt={a}" for b, a in sorted(self._commits().items())]
         return self.spark.read.parquet(*paths) if paths else None
 
     def commit(self, batch_id: int, attempt: str) -> None:
@@ -78,7 +58,7 @@ class FirstArrivalState:
 
 
 def write_partial_batch(state: FirstArrivalState, arrivals: DataFrame, batch_id: int, partial: Partial) -> None:
-    """Store and commit the partial aggregate of one batch of first arrivals; replays do nothing."""
+    """Store and commit what ``partial`` derives from one batch of first arrivals; replays do nothing."""
     if state.committed(batch_id):
         return
     attempt = uuid.uuid4().hex[:12]
@@ -86,59 +66,18 @@ def write_partial_batch(state: FirstArrivalState, arrivals: DataFrame, batch_id:
     state.commit(batch_id, attempt)
 
 
-def first_arrival_batch(
-    state: FirstArrivalState,
-    batch: DataFrame,
-    batch_id: int,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    partial: Partial,
-) -> None:
-    """One micro-batch with ``state="table"``: dedup in the batch and against stored arrivals."""
-    if state.committed(batch_id):
-        return
-    firsts = keep_first(batch, list(keys), list(order_by))
-    seen = state.arrivals(before=batch_id)
-    if seen is not None:
-        firsts = firsts.join(seen.select(*keys).distinct(), list(keys), "left_anti")
-    attempt = uuid.uuid4().hex[:12]
-    arrivals_path = f"{state.root}/arrivals/batch={batch_id}/attempt={attempt}"
-    # Store the batch's first arrivals once; later batches read only their key columns.
-    firsts.write.mode("errorifexists").parquet(arrivals_path)
-    stored = state.spark.read.parquet(arrivals_path)
-    partial(stored).write.mode("errorifexists").parquet(f"{state.root}/partials/batch={batch_id}/attempt={attempt}")
-    state.commit(batch_id, attempt)
-
-
-def _first_unseen(order_by: Sequence[str]):
-    order = list(order_by)
-
-    def emit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        if state.exists:
-            return
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        if rows.empty:
-            return
-        state.update((True,))
-        yield rows if len(rows) == 1 else rows.sort_values(order, kind="stable").head(1)
-
-    return emit
-
-
 def first_arrivals(stream: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The streaming rows that are the first arrival of their key over the whole stream.
 
     Within one micro-batch the earliest row by ``order_by`` wins; a key seen in an earlier
-    batch emits nothing, however late its repeats come.
+    batch emits nothing.  Null key parts equal each other.  Write the result in update mode.
     """
-    return stream.groupBy(*keys).applyInPandasWithState(
-        _first_unseen(order_by),
-        outputStructType=stream.schema,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    marked = stream.select(F.struct(*stream.columns).alias("_row"), *keys, F.current_timestamp().alias("_batch"),
+                           *[F.col(c).alias(f"_order_{i}") for i, c in enumerate(order_by)])
+    arrival = F.struct("_batch", *[f"_order_{i}" for i in range(len(order_by))])
+    first = marked.groupBy(*keys).agg(
+        F.min_by("_row", arrival).alias("_first"), F.min("_batch").alias("_since"), F.max("_batch").alias("_latest"))
+    return first.where(F.col("_since") == F.col("_latest")).select("_first.*")
 
 
 def start_first_arrival_stream(
@@ -149,26 +88,12 @@ def start_first_arrival_stream(
     order_by: Sequence[str],
     partial: Partial,
     trigger: dict | None = None,
-    state: str = "table",
 ) -> StreamingQuery:
-    """Start a stream whose first arrivals per key feed committed partial aggregates.
-
-    ``state`` chooses where seen keys are kept (see the module docstring).
-    """
+    """Start a stream that stores what ``partial`` derives from the first arrivals of each batch."""
     store = FirstArrivalState(stream.sparkSession, state_root)
-    if state == "table":
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            first_arrival_batch(store, batch, batch_id, keys, order_by, partial)
-
-        source = stream
-    elif state == "store":
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            write_partial_batch(store, batch, batch_id, partial)
-
-        source = first_arrivals(stream, keys, order_by)
-    else:
-        raise ValueError(f"unknown state mode {state!r}")
-    writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_location)
+    writer = (first_arrivals(stream, keys, order_by).writeStream.outputMode("update")
+              .foreachBatch(lambda batch, batch_id: write_partial_batch(store, batch, batch_id, partial))
+              .option("checkpointLocation", checkpoint_location))
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
