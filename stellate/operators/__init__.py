@@ -13,6 +13,7 @@ from stellate.operators.constraints import (
     restrict_delete,
 )
 from stellate.operators.dedup import first_of_each, flag_first, keep_first
+from stellate.operators.discovery import FoundKey, candidate_keys, discover_keys
 from stellate.operators.keys import (
     Numbered,
     dense_number,
@@ -35,6 +36,7 @@ from stellate.operators.relational import (
 from stellate.operators.series import fill_gaps_nearest, latest_known
 
 __all__ = [
+    "FoundKey", "candidate_keys", "discover_keys",
     "DeleteRestricted", "ForeignKey", "Numbered", "dense_number_counted", "surrogate_keys_counted",
     "surrogate_keys_first_seen_counted", "PrimaryKey", "bounded_broadcast", "cascade_delete",
     "dense_number", "distinct_first_seen", "fill_gaps_nearest", "first_of_each", "keep_first",

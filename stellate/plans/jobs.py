@@ -30,6 +30,7 @@ from stellate.operators import (
     Numbered,
     PrimaryKey,
     bounded_broadcast,
+    discover_keys,
     distinct_first_seen,
     orphan_count,
     orphans,
@@ -41,7 +42,7 @@ from stellate.operators import (
     top_k,
     table_shapes,
 )
-from stellate.plans import build, forecast, incidents, refresh, reports, warehouse, weather
+from stellate.plans import build, forecast, history, incidents, refresh, reports, warehouse, weather
 from stellate.plans.warehouse import DAY_KEY, WarehouseFrames
 from stellate.session import materialize, run_concurrently, scratch_folder
 from stellate.sources import (
@@ -736,3 +737,39 @@ def refresh_warehouse_weather(spark: SparkSession, folder: str) -> DataFrame:
     build.build_warehouse(_incidents(spark, folder), readings.where(early), store, strict=False)
     refresh.refresh_weather(store, readings.where(~early), strict=False)
     return store.read("fact_table")
+
+
+def neighbourhood_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every name a neighbourhood has had with its days.
+
+    Stores the history, and the incidents with the key of the name that held on their day.
+    """
+    store = new_store(spark, "history")
+    clean = materialize(incidents.clean_incidents(_incidents(spark, folder)), "clean-incidents")
+    with store.begin() as tx:
+        periods = tx.write("neighbourhood_history_table", history.neighbourhood_history(clean))
+        tx.write("crime_history_table", history.attach_history(clean, periods))
+    return store.read("neighbourhood_history_table")
+
+
+def incident_weather_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """How many more or fewer incidents each kind of weather brings than season and weekday alone explain."""
+    return reports.incident_weather_effect(incidents.clean_incidents(_incidents(spark, folder)), _daily(spark, folder))
+
+
+def warehouse_keys_from_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Primary and foreign keys of the dimensions and the fact, found from their stored rows alone.
+
+    Measurements (``double`` columns) are not tried.  Only the keys found, a few dozen, pass the driver.
+    """
+    store = _store_checked(spark, folder, lambda f: {
+        "date_dimension": f.date_dimension_keyed,
+        "event_dimension": f.event_dimension_keyed,
+        "climate_dimension": f.climate_dimension_keyed,
+        "neighbourhood_dimension": f.neighbourhood_dimension_keyed,
+        "fact_table": f.fact,
+    })
+    tables = {n: store.read(n) for n in store.names() if n != "key_checks"}
+    found = discover_keys({n: df.drop(*[c for c, kind in df.dtypes if kind == "double"]) for n, df in tables.items()})
+    rows = [("foreign" if k.parent else "primary", k.table, ",".join(k.columns), k.parent, k.violations) for k in found]
+    return spark.createDataFrame(rows, "kind string, table_name string, key_columns string, referenced_table string, violations bigint")

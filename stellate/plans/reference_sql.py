@@ -369,6 +369,38 @@ SELECT climate_id, year, month, day, readings, temperature_mean, temperature_min
   coalesce(known, """ + _LABEL_OFFSETS + """, 'UNKNOWN') AS weather
 FROM k WINDOW w AS (PARTITION BY climate_id ORDER BY year, month, day)""")
 
+_DATE = "try_cast(printf('%04d-%02d-%02d', year, month, day) AS DATE)"
+
+NEIGHBOURHOOD_HISTORY_SQL = ("WITH " + CLEAN_INCIDENTS_CTE + """,
+names AS (SELECT hood_id, neighbourhood_name, """ + _DATE + """ AS d, count(*) AS n FROM clean GROUP BY ALL HAVING d IS NOT NULL),
+days AS (
+  SELECT hood_id, d, first(neighbourhood_name ORDER BY n DESC, neighbourhood_name) AS name, sum(n) AS n FROM names GROUP BY hood_id, d
+),
+marked AS (
+  SELECT *, CASE WHEN row_number() OVER w = 1 OR name IS DISTINCT FROM lag(name) OVER w THEN 1 ELSE 0 END AS starts
+  FROM days WINDOW w AS (PARTITION BY hood_id ORDER BY d)
+),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY hood_id ORDER BY d) AS period FROM marked),
+periods AS (SELECT hood_id, min(name) AS name, min(d) AS valid_from, sum(n) AS n FROM numbered GROUP BY hood_id, period)
+SELECT row_number() OVER (ORDER BY hood_id, valid_from) AS neighbourhood_history_key, hood_id, name AS neighbourhood_name,
+  valid_from, CAST(lead(valid_from) OVER (PARTITION BY hood_id ORDER BY valid_from) - 1 AS DATE) AS valid_to,
+  CAST(n AS BIGINT) AS incidents
+FROM periods""")
+
+INCIDENT_WEATHER_EFFECT_SQL = ("WITH " + CLEAN_INCIDENTS_CTE + ",\n" + DAILY_WEATHER_CTE + """,
+days AS (
+  SELECT weather, d, month(d) AS m, dayofweek(d) AS w FROM (SELECT weather, """ + _DATE + """ AS d FROM daily) WHERE d IS NOT NULL
+),
+grid AS (
+  SELECT days.*, crime_type, coalesce(n, 0) AS n
+  FROM days CROSS JOIN (SELECT DISTINCT crime_type FROM clean)
+  LEFT JOIN (SELECT """ + _DATE + """ AS d, crime_type, count(*) AS n FROM clean GROUP BY ALL) USING (d, crime_type)
+),
+expecting AS (SELECT *, avg(n) OVER (PARTITION BY crime_type, m, w) AS e FROM grid)
+SELECT weather, crime_type, count(*) AS days, CAST(sum(n) AS BIGINT) AS incidents, sum(e) AS expected,
+  CASE WHEN sum(e) > 0 THEN sum(n) / sum(e) END AS ratio
+FROM expecting GROUP BY weather, crime_type""")
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "rename_by_position": CALENDAR_RENAMED_SQL,
@@ -429,4 +461,6 @@ BY_QUERY = {
     "incident_reporting_delay": INCIDENT_REPORTING_DELAY_SQL,
     "neighbourhood_name_conflicts": NEIGHBOURHOOD_NAME_CONFLICTS_SQL,
     "station_daily_weather_smoothed": STATION_DAILY_WEATHER_SMOOTHED_SQL,
+    "neighbourhood_history": NEIGHBOURHOOD_HISTORY_SQL,
+    "incident_weather_effect": INCIDENT_WEATHER_EFFECT_SQL,
 }

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stellate.operators import bounded_broadcast, latest_known
 from stellate.plans.weather import DAILY_COLUMNS, DAY_KEY, daily_rollup
+from stellate.session import materialize
 
 
 def daily_incidents_weather(clean: DataFrame, daily: DataFrame, daily_materialized: bool = False) -> DataFrame:
@@ -194,3 +195,35 @@ def incident_hour_weather(clean_with_hour: DataFrame, readings: DataFrame) -> Da
         "event_id", "crime_type", "hood_id", *DAY_KEY, F.col("occurrence_hour").alias("hour"),
         "latest.temperature", "latest.weather", (F.col("_hour") - F.col("latest._hour")).cast("long").alias("age_hours"),
     )
+
+
+def incident_weather_effect(clean: DataFrame, daily: DataFrame) -> DataFrame:
+    """Incidents per weather label and crime type beside the number that month and weekday alone explain.
+
+    ``daily`` is the stored daily weather; its days count with or without incidents.  A day is expected to have
+    its type's average over all days of the same month of the year and weekday.  Incidents are counted per
+    day and type first, so all that follows is small.
+    """
+    group = ("_month", "_weekday")
+    dated = daily.select("weather", calendar_date().alias("_date")).where("_date IS NOT NULL")
+    days = dated.withColumns({"_month": F.month("_date"), "_weekday": F.weekday("_date")})
+    counts = materialize(clean.groupBy(calendar_date().alias("_date"), "crime_type").agg(F.count(F.lit(1)).alias("_n")), "daily-counts")
+    types = counts.select("crime_type").distinct()
+    seen = counts.join(bounded_broadcast(days, materialize=False), "_date")
+    usual = seen.groupBy("crime_type", *group).agg(F.sum("_n").alias("_group_incidents"))
+    sizes = days.groupBy(*group).agg(F.count(F.lit(1)).alias("_group_days"))
+    labelled = days.groupBy("weather", *group).agg(F.count(F.lit(1)).alias("_days"))
+    share = F.col("_days") * F.col("_group_incidents") / F.col("_group_days")
+    expected = (labelled.join(sizes, list(group)).join(usual, list(group))
+                .groupBy("weather", "crime_type").agg(F.lit(0).cast("long").alias("incidents"), F.sum(share).alias("expected")))
+    happened = seen.groupBy("weather", "crime_type").agg(F.sum("_n").alias("incidents"), F.lit(0.0).alias("expected"))
+    # A row for every label and type, also for those that never met.  Labels and types are a few dozen each.
+    labels = days.groupBy("weather").agg(F.count(F.lit(1)).alias("days")).agg(F.collect_list(F.struct("weather", "days")).alias("_labels"))
+    table = types.select("crime_type", F.inline(labels.scalar()))
+    sums = expected.unionByName(happened).groupBy("weather", "crime_type").agg(
+        F.sum("incidents").alias("incidents"), F.sum("expected").alias("expected"))
+    same = F.col("t.weather").eqNullSafe(F.col("s.weather")) & F.col("t.crime_type").eqNullSafe(F.col("s.crime_type"))
+    incidents, expectation = F.coalesce("s.incidents", F.lit(0)), F.coalesce("s.expected", F.lit(0.0))
+    return table.alias("t").join(sums.alias("s"), same, "left").select(
+        "t.weather", "t.crime_type", "t.days", incidents.cast("long").alias("incidents"), expectation.alias("expected"),
+        F.when(expectation > 0, incidents / expectation).alias("ratio"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -54,6 +55,8 @@ def _norm(v):
         v = v.item()
     if hasattr(v, "to_pydatetime"):
         v = v.to_pydatetime()
+    if type(v) is dt.date:  # DuckDB hands dates to pandas as midnights
+        v = dt.datetime(v.year, v.month, v.day)
     if isinstance(v, float) and v == int(v) and abs(v) < 1e15:
         return float(v)
     return v

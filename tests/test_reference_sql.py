@@ -68,6 +68,8 @@ JOBS = {
     "incident_reporting_delay": jobs.incident_reporting_delay,
     "neighbourhood_name_conflicts": jobs.neighbourhood_name_conflicts,
     "station_daily_weather_smoothed": jobs.station_daily_weather_smoothed,
+    "neighbourhood_history": jobs.neighbourhood_history,
+    "incident_weather_effect": jobs.incident_weather_effect,
 }
 
 
