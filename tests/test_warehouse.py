@@ -148,3 +148,13 @@ def test_build_resumes_after_a_stop(spark, stop_after):
     assert sorted(store.names()) == sorted(build.STORED_TABLES)
     for name in build.STORED_TABLES:
         assert sorted(map(tuple, store.read(name).collect())) == sorted(map(tuple, clean_store.read(name).collect()))
+
+
+def test_only_repeated_incidents_are_made_distinct(spark):
+    shop = ("Shop", 2018, "May", 3, 123, "Thursday")
+    rows = [("GO-7", *shop, "Theft", "5", "Gamma"), ("GO-8", *shop, "Theft", "5", "Gamma"), ("go-8", *shop, "Theft", "5", "Gamma"),
+            ("GO-9", *shop, "Theft", "5", "Gamma"), ("go-9", *shop, "Assault", "5", "Gamma"), (None, *shop, "Theft", "5", "Gamma")]
+    dimension = WarehouseFrames(incidents_df(spark, rows), weather_df(spark)).event_dimension
+    got = sorted((r.event_id or "", r.crime_type) for r in dimension.collect())
+    assert got == [("", "theft"), ("go-7", "theft"), ("go-8", "theft"), ("go-9", "assault"), ("go-9", "theft")]
+    assert "LeftAnti" in dimension._jdf.queryExecution().executedPlan().toString()
