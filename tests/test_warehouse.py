@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stellate.operators import DeleteRestricted, cascade_delete
 from stellate.plans import build, incidents, weather
 from stellate.plans.warehouse import FOREIGN_KEYS, WarehouseFrames
-from stellate.session import scratch_folder
+from stellate.session import run_concurrently, scratch_folder
 from stellate.sources import TableStore
 from tests.rows import incidents_df, weather_df
 
@@ -158,3 +158,15 @@ def test_only_repeated_incidents_are_made_distinct(spark):
     got = sorted((r.event_id or "", r.crime_type) for r in dimension.collect())
     assert got == [("", "theft"), ("go-7", "theft"), ("go-8", "theft"), ("go-9", "assault"), ("go-9", "theft")]
     assert "LeftAnti" in dimension._jdf.queryExecution().executedPlan().toString()
+
+
+def test_no_further_step_begins_after_one_has_failed():
+    begun = []
+
+    def fail():
+        begun.append("failing")
+        raise ValueError("a step failed")
+
+    with pytest.raises(ValueError, match="a step failed"):
+        run_concurrently([fail, lambda: begun.append("later")], max_workers=1)
+    assert begun == ["failing"]
