@@ -22,13 +22,18 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _replaced(c: Column, old: str, new: str) -> Column:
+    return F.replace(c, F.lit(old), F.lit(new))
+
+
 def lowercase_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Lower-case string values in place, letter by letter; nulls stay null and nothing is trimmed.
 
     ``lower`` alone would turn a dotted capital I into two characters and a sigma at a word's end
-    into its final form.
+    into its final form.  Both are rare, and ``replace`` passes a text without them on as it is, while
+    ``translate`` looks up every letter.
     """
-    return df.withColumns({c: F.lower(F.translate(F.col(c), "\u0130\u03a3", "i\u03c3")) for c in columns})
+    return df.withColumns({c: F.lower(_replaced(_replaced(F.col(c), "\u0130", "i"), "\u03a3", "\u03c3")) for c in columns})
 
 
 def map_values(c: str | Column, mapping: Mapping[str, object]) -> Column:
@@ -61,14 +66,13 @@ def strict_cast(c: str | Column, to: str, name: str) -> Column:
     Spark's ANSI cast already rejects junk; this also rejects null and does not depend
     on the session's ANSI setting.
     """
+    # Each expression stands here once: the JVM interprets generated methods that grow too long.
     col = _col(c)
-    converted = col.try_cast(to)
-    return F.when(
-        col.isNull(), F.raise_error(F.lit(f"cannot convert null in column {name} to {to}"))
-    ).when(
-        converted.isNull(),
-        F.raise_error(F.concat(F.lit(f"cannot convert value in column {name} to {to}: "), col.cast("string"))),
-    ).otherwise(converted)
+    problem = F.coalesce(
+        F.concat(F.lit(f"cannot convert value in column {name} to {to}: "), col.cast("string")),
+        F.lit(f"cannot convert null in column {name} to {to}"),
+    )
+    return F.coalesce(col.try_cast(to), F.raise_error(problem).cast(to))
 
 
 def strict_int(c: str | Column, name: str) -> Column:

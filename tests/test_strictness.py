@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructType
 
-from stellate.functions import lowercase_values
+from stellate.functions import lowercase_values, strict_int
 from stellate.operators.constraints import ForeignKey, cascade_delete
 from stellate.plans.incidents import clean_incidents
 from stellate.session import HadoopFS, scratch_folder
@@ -62,3 +62,13 @@ def test_deletes_that_reach_a_table_on_two_paths_leave_no_orphans(spark):
             ForeignKey("c", ("a",), "a", ("id",), "cascade"), ForeignKey("d", ("c",), "c", ("id",), "cascade")]
     left = cascade_delete(tables, keys, "a", F.col("id") == 1)
     assert [r.id for r in left["c"].collect()] == [3] and [r.c for r in left["d"].collect()] == [3]
+
+
+def test_a_strict_conversion_names_the_value_and_is_written_out_once(spark):
+    texts = spark.createDataFrame([("7",)], "t string")
+    converted = texts.where("t <> ''").select(strict_int("t", "t").alias("n"))
+    assert converted.collect()[0].n == 7
+    assert converted._jdf.queryExecution().analyzed().toString().count("try_cast") <= 1
+    for value, problem in (("x", "cannot convert value in column t to int: x"), (None, "cannot convert null in column t to int")):
+        with pytest.raises(Exception, match=problem):
+            spark.createDataFrame([(value,)], "t string").select(strict_int("t", "t")).collect()
