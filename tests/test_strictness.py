@@ -9,6 +9,7 @@ from stellate.operators.constraints import ForeignKey, cascade_delete
 from stellate.plans.incidents import clean_incidents
 from stellate.session import HadoopFS, scratch_folder
 from stellate.sources import parse_csv_lines, read_csv
+from stellate.sources.files import read_csv_exports
 
 
 @pytest.mark.parametrize("column, value", [("hood_id", "'x'"), ("day_of_year", "cast(null as int)")])
@@ -37,6 +38,17 @@ def test_files_with_other_headers_are_refused(spark):
         read_csv(spark, [f"{folder}/1.csv", f"{folder}/2.csv"]).collect()
 
 
+def test_exports_convert_only_the_columns_asked_for_but_refuse_short_records(spark):
+    fs, schema = HadoopFS(spark), StructType().add("x", IntegerType()).add("y", IntegerType())
+    whole, short = scratch_folder(spark, "whole"), scratch_folder(spark, "short")
+    fs.write_text(f"{whole}/1.csv", "X,Y\n1,NA\n3,4\n")
+    fs.write_text(f"{short}/1.csv", "X,Y\n1,2\n3\n")
+    rows = read_csv_exports(spark, whole, schema, columns=["x"])
+    assert sorted(tuple(r) for r in rows.collect()) == [(1, "1.csv", 2), (3, "1.csv", 3)]
+    with pytest.raises(Exception, match="alformed|FAILED_READ_FILE"):
+        read_csv_exports(spark, short, schema, columns=["x"]).collect()
+
+
 def test_a_written_file_is_never_replaced_unasked(spark):
     fs, path = HadoopFS(spark), f"{scratch_folder(spark, 'texts')}/a/one"
     fs.write_text(path, "first")
